@@ -1,0 +1,37 @@
+"""Sequential per-group computations that no built-in window expresses.
+
+Functions here run inside Python workers (``applyInPandas``). They use only
+numpy and pandas and are shipped by value, so executors need no install of
+this package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def ema_recurrence(values: np.ndarray, alpha: float) -> np.ndarray:
+    """e[0] = v[0]; e[i] = alpha * v[i] + (1 - alpha) * e[i - 1]."""
+    out = np.empty(len(values), dtype="float64")
+    prev = 0.0
+    for i, v in enumerate(values):
+        prev = v if i == 0 else alpha * v + (1.0 - alpha) * prev
+        out[i] = prev
+    return out
+
+
+def ema_by_date(alpha: float, value_col: str, out_col: str):
+    """A grouped-map function adding ``out_col``, the EMA of ``value_col`` in date order."""
+
+    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date", kind="stable")
+        values = pdf[value_col].astype("float64").to_numpy()
+        return pdf.assign(**{out_col: ema_recurrence(values, alpha)})
+
+    return apply
