@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickflow.config import INDEX_VN100, new_work_dir
 from tickflow.functions.numbers import price_half_up
@@ -132,3 +133,24 @@ def load_price_board(spark: SparkSession, data_dir: str, out_dir: str | None = N
     path = out_dir or new_work_dir(spark, "price_board")
     append_parquet(rows, path)
     return spark.read.parquet(path).select(*rows.columns)
+
+
+VENDOR_PAGE_SIZE = 10_000
+
+
+def fetch_per_symbol(spark: SparkSession, data_dir: str, partitions: int = 16) -> DataFrame:
+    """Fetch every active symbol's trades in parallel through a paged fetch function.
+
+    The fetch function here pages through the landed trade feed; a deployment
+    passes its vendor client instead. Failures become error rows per symbol.
+    """
+    from tickflow.operators.fetch import fetch_per_symbol as fan_out
+    from tickflow.operators.fetch import paged, parquet_page_reader
+    from tickflow.schemas import TRADE_FEED
+    from tickflow.sources.tables import table_path
+
+    company = read_table(spark, data_dir, "company_store")
+    columns = ["fetch_id", "fetched_at", "time", "price", "volume", "match_type", "id"]
+    fetch = paged(parquet_page_reader(table_path(data_dir, "trade_feed"), columns), VENDOR_PAGE_SIZE)
+    schema = StructType([f for f in TRADE_FEED.fields if f.name in columns])
+    return fan_out(U.active_symbols(company), fetch, schema, partitions)
