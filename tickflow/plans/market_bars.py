@@ -223,3 +223,168 @@ def session_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn(
         "missing_minutes", F.lit(SESSION_MINUTES_PER_DAY) - F.col("bars_in_session")
     ).select("symbol", "date", "bars_in_session", "missing_minutes")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the
+# result of each job above with default parameters; the tests compare with it.
+
+BARS_1M_SQL = """
+SELECT symbol,
+       timezone('UTC', date_trunc('minute', timezone('UTC', time))) AS time,
+       arg_min(price, (time, TRY_CAST(id AS DECIMAL(38,0)), id)) AS open_price,
+       max(price) AS high, min(price) AS low,
+       arg_max(price, (time, TRY_CAST(id AS DECIMAL(38,0)), id)) AS close_price,
+       CAST(sum(volume) AS BIGINT) AS volume
+FROM trade_store
+GROUP BY 1, 2
+"""
+
+BARS_INTRADAY_ROLLUP_SQL = """
+WITH iv(interval, minutes) AS (VALUES ('5m', 5), ('15m', 15), ('30m', 30), ('1H', 60)),
+t AS (
+  SELECT *, epoch_us(time) + 25200000000 AS local_us FROM trade_store
+)
+SELECT iv.interval, symbol,
+       timezone('UTC', make_timestamp(local_us - (local_us % (minutes * CAST(60000000 AS BIGINT))) - 25200000000)) AS time,
+       arg_min(price, (time, TRY_CAST(id AS DECIMAL(38,0)), id)) AS open_price,
+       max(price) AS high, min(price) AS low,
+       arg_max(price, (time, TRY_CAST(id AS DECIMAL(38,0)), id)) AS close_price,
+       CAST(sum(volume) AS BIGINT) AS volume
+FROM t, iv
+GROUP BY 1, 2, 3
+"""
+
+_CALENDAR_BARS_SQL = """
+SELECT symbol, {bucket} AS {name},
+       arg_min(price, (time, TRY_CAST(id AS DECIMAL(38,0)), id)) AS open_price,
+       max(price) AS high, min(price) AS low,
+       arg_max(price, (time, TRY_CAST(id AS DECIMAL(38,0)), id)) AS close_price,
+       CAST(sum(volume) AS BIGINT) AS volume{extra}
+FROM (SELECT *, CAST(timezone('UTC', time) + INTERVAL 7 HOUR AS DATE) AS xdate FROM trade_store) t
+GROUP BY 1, 2
+"""
+
+BARS_DAILY_SQL = _CALENDAR_BARS_SQL.format(
+    bucket="xdate", name="date", extra=",\n       count(*) AS trades"
+)
+BARS_WEEKLY_SQL = _CALENDAR_BARS_SQL.format(
+    bucket="CAST(date_trunc('week', xdate) AS DATE)", name="week_start", extra=""
+)
+BARS_MONTHLY_SQL = _CALENDAR_BARS_SQL.format(
+    bucket="CAST(date_trunc('month', xdate) AS DATE)", name="month_start", extra=""
+)
+
+LATEST_QUOTE_SQL = """
+SELECT symbol, q.time, q.price, q.volume, q.id
+FROM (
+  SELECT symbol,
+         arg_max({'time': time, 'price': price, 'volume': volume, 'id': id},
+                 (time, TRY_CAST(id AS DECIMAL(38,0)), id)) AS q
+  FROM trade_store
+  WHERE time <= TIMESTAMPTZ '2024-04-15 07:00:00+00'
+  GROUP BY symbol
+) s
+"""
+
+NEWEST_PAGE_PER_SYMBOL_SQL = """
+SELECT symbol, CAST(position AS INTEGER) AS position, id, time, price, volume, match_type
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol
+                               ORDER BY time DESC, TRY_CAST(id AS DECIMAL(38,0)) DESC, id DESC) AS position
+  FROM trade_store
+) t
+WHERE position <= 100
+"""
+
+_DELIVERIES_SQL = """
+deliveries AS (
+  SELECT *, timezone('UTC', make_timestamp(time // 1000)) AS bar_time,
+         fetched_at >= timezone('UTC', make_timestamp(time // 1000)) + INTERVAL 1 MINUTE AS closed
+  FROM bar_feed
+)"""
+
+BAR_HISTORY_RANGE_SQL = (
+    "WITH"
+    + _DELIVERIES_SQL
+    + """
+SELECT bar_time AS time, open, high, low, close, volume
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, bar_time ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM deliveries
+  WHERE symbol = 'FJD'
+    AND CAST(timezone('UTC', bar_time) + INTERVAL 7 HOUR AS DATE) BETWEEN DATE '2024-03-11' AND DATE '2024-03-15'
+) t
+WHERE rn = 1
+"""
+)
+
+UPSERT_BAR_HISTORY_SQL = (
+    "WITH"
+    + _DELIVERIES_SQL
+    + """
+SELECT symbol, bar_time AS time,
+       CAST(open AS DECIMAL(18,2)) AS open_price, CAST(high AS DECIMAL(18,2)) AS high,
+       CAST(low AS DECIMAL(18,2)) AS low, CAST(close AS DECIMAL(18,2)) AS close_price,
+       volume, fetched_at, closed
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, bar_time ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM deliveries
+) t
+WHERE rn = 1
+"""
+)
+
+BAR_TRADE_RECONCILIATION_SQL = (
+    "WITH"
+    + _DELIVERIES_SQL
+    + """,
+vendor AS (
+  SELECT symbol, bar_time AS time, open AS v_open, high AS v_high, low AS v_low, close AS v_close, volume AS v_volume
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol, bar_time ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+        FROM deliveries WHERE closed) d
+  WHERE rn = 1
+),
+first_fetch AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, id ORDER BY fetched_at, fetch_id) AS rn
+    FROM trade_feed
+    WHERE price IS NOT NULL AND symbol IN (SELECT DISTINCT symbol FROM bar_feed)
+  ) f WHERE rn = 1
+),
+trades AS (
+  SELECT symbol, timezone('UTC', date_trunc('minute', make_timestamp(time // 1000))) AS time,
+         arg_min(price, (time // 1000, TRY_CAST(id AS DECIMAL(38,0)), id)) AS t_open,
+         max(price) AS t_high, min(price) AS t_low,
+         arg_max(price, (time // 1000, TRY_CAST(id AS DECIMAL(38,0)), id)) AS t_close,
+         CAST(sum(volume) AS BIGINT) AS t_volume
+  FROM first_fetch GROUP BY 1, 2
+)
+SELECT symbol, time,
+       CASE WHEN t.t_volume IS NULL AND t.t_open IS NULL THEN 'vendor_only'
+            WHEN v.v_volume IS NULL AND v.v_open IS NULL THEN 'trades_only'
+            ELSE 'differs' END AS status,
+       v_volume AS vendor_volume, t_volume AS trade_volume
+FROM vendor v FULL OUTER JOIN trades t USING (symbol, time)
+WHERE v.v_open IS DISTINCT FROM t.t_open OR v.v_high IS DISTINCT FROM t.t_high
+   OR v.v_low IS DISTINCT FROM t.t_low OR v.v_close IS DISTINCT FROM t.t_close
+   OR v.v_volume IS DISTINCT FROM t.t_volume
+"""
+)
+
+SESSION_COVERAGE_GAPS_SQL = """
+WITH b AS (
+  SELECT symbol, time // 1000 AS us,
+         CAST(make_timestamp(time // 1000) + INTERVAL 7 HOUR AS DATE) AS date,
+         ((time // 1000 + 25200000000) % 86400000000) // 1000000 AS sod
+  FROM bar_feed
+)
+SELECT symbol, date,
+       count(DISTINCT CASE WHEN (sod >= 9 * 3600 AND sod < 11 * 3600 + 1800)
+                             OR (sod >= 13 * 3600 AND sod < 15 * 3600) THEN us END) AS bars_in_session,
+       270 - count(DISTINCT CASE WHEN (sod >= 9 * 3600 AND sod < 11 * 3600 + 1800)
+                                  OR (sod >= 13 * 3600 AND sod < 15 * 3600) THEN us END) AS missing_minutes
+FROM b
+WHERE isodow(date) <= 5
+GROUP BY 1, 2
+"""
