@@ -6,6 +6,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, rows_of_duck, rows_of_spark
 from tickflow.plans import market_bars as M
+from tickflow.plans import trade_analytics as T
 
 CASES = [
     (M.bars_1m, M.BARS_1M_SQL),
@@ -19,6 +20,20 @@ CASES = [
     (M.upsert_bar_history, M.UPSERT_BAR_HISTORY_SQL),
     (M.bar_trade_reconciliation, M.BAR_TRADE_RECONCILIATION_SQL),
     (M.session_coverage_gaps, M.SESSION_COVERAGE_GAPS_SQL),
+    (T.daily_returns, T.DAILY_RETURNS_SQL),
+    (T.trend_slope, T.TREND_SLOPE_SQL),
+    (T.moving_average_signals, T.MOVING_AVERAGE_SIGNALS_SQL),
+    (T.ema_trend, T.EMA_TREND_SQL),
+    (T.live_vwap, T.LIVE_VWAP_SQL),
+    (T.buy_sell_imbalance, T.BUY_SELL_IMBALANCE_SQL),
+    (T.index_turnover, T.INDEX_TURNOVER_SQL),
+    (T.top_turnover_symbols, T.TOP_TURNOVER_SYMBOLS_SQL),
+    (T.session_trades, T.SESSION_TRADES_SQL),
+    (T.symbol_trades_in_range, T.SYMBOL_TRADES_IN_RANGE_SQL),
+    (T.duplicate_trade_conflicts, T.DUPLICATE_TRADE_CONFLICTS_SQL),
+    (T.trades_after_cursor, T.TRADES_AFTER_CURSOR_SQL),
+    (T.intraday_trades, T.INTRADAY_TRADES_SQL),
+    (T.validate_trade_feed, T.VALIDATE_TRADE_FEED_SQL),
 ]
 
 

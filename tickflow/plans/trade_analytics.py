@@ -341,3 +341,191 @@ def validate_trade_feed(spark: SparkSession, data_dir: str, out_dir: str | None
         out_dir = new_work_dir(spark, "trade_feed_quarantine")
     flagged.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the
+# result of each job above with default parameters; the tests compare with it.
+
+_CLOSES_SQL = """
+closes AS (
+  SELECT symbol, CAST(timezone('UTC', time) + INTERVAL 7 HOUR AS DATE) AS date,
+         arg_max(price, (time, TRY_CAST(id AS DECIMAL(38,0)), id)) AS close_price
+  FROM trade_store GROUP BY 1, 2
+)"""
+
+DAILY_RETURNS_SQL = (
+    "WITH"
+    + _CLOSES_SQL
+    + """
+SELECT symbol, date, close_price,
+       lag(close_price) OVER (PARTITION BY symbol ORDER BY date) AS prev_close,
+       CAST(close_price AS DOUBLE) / CAST(lag(close_price) OVER (PARTITION BY symbol ORDER BY date) AS DOUBLE) - 1
+         AS daily_return
+FROM closes
+"""
+)
+
+TREND_SLOPE_SQL = (
+    "WITH"
+    + _CLOSES_SQL
+    + """
+SELECT symbol, count(*) AS n_days,
+       CASE WHEN count(*) >= 2 THEN regr_slope(CAST(close_price AS DOUBLE), CAST(date - DATE '1970-01-01' AS DOUBLE)) END
+         AS slope
+FROM closes GROUP BY symbol
+"""
+)
+
+MOVING_AVERAGE_SIGNALS_SQL = (
+    "WITH"
+    + _CLOSES_SQL
+    + """,
+s AS (
+  SELECT *,
+    CASE WHEN count(*) OVER w5 >= 5 THEN avg(CAST(close_price AS DOUBLE)) OVER w5 END AS sma_5,
+    CASE WHEN count(*) OVER w20 >= 20 THEN avg(CAST(close_price AS DOUBLE)) OVER w20 END AS sma_20
+  FROM closes
+  WINDOW w5 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+         w20 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+p AS (
+  SELECT *, lag(sma_5) OVER (PARTITION BY symbol ORDER BY date) AS p5,
+            lag(sma_20) OVER (PARTITION BY symbol ORDER BY date) AS p20
+  FROM s
+)
+SELECT symbol, date, close_price, sma_5, sma_20,
+       CASE WHEN p5 <= p20 AND sma_5 > sma_20 THEN 'buy'
+            WHEN p5 >= p20 AND sma_5 < sma_20 THEN 'sell' END AS signal
+FROM p
+"""
+)
+
+EMA_TREND_SQL = (
+    "WITH RECURSIVE"
+    + _CLOSES_SQL
+    + """,
+n AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS k FROM closes),
+e AS (
+  SELECT symbol, date, close_price, k, CAST(close_price AS DOUBLE) AS ema_10 FROM n WHERE k = 1
+  UNION ALL
+  SELECT n.symbol, n.date, n.close_price, n.k,
+         (2.0 / 11) * CAST(n.close_price AS DOUBLE) + (1 - 2.0 / 11) * e.ema_10
+  FROM e JOIN n ON n.symbol = e.symbol AND n.k = e.k + 1
+)
+SELECT symbol, date, close_price, ema_10 FROM e
+"""
+)
+
+LIVE_VWAP_SQL = """
+SELECT id, symbol, time,
+       CAST(sum(volume) OVER w AS BIGINT) AS cum_volume,
+       CAST(sum(price * volume) OVER w AS DOUBLE) / CAST(sum(volume) OVER w AS DOUBLE) AS vwap
+FROM trade_store
+WINDOW w AS (PARTITION BY symbol, CAST(timezone('UTC', time) + INTERVAL 7 HOUR AS DATE)
+             ORDER BY time, TRY_CAST(id AS DECIMAL(38,0)), id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+BUY_SELL_IMBALANCE_SQL = """
+SELECT symbol, date, buy_volume, sell_volume, other_volume,
+       CASE WHEN buy_volume + sell_volume <> 0
+            THEN CAST(buy_volume - sell_volume AS DOUBLE) / (buy_volume + sell_volume) END AS imbalance
+FROM (
+  SELECT symbol, CAST(timezone('UTC', time) + INTERVAL 7 HOUR AS DATE) AS date,
+         CAST(sum(CASE WHEN match_type = 'Buy' THEN volume ELSE 0 END) AS BIGINT) AS buy_volume,
+         CAST(sum(CASE WHEN match_type = 'Sell' THEN volume ELSE 0 END) AS BIGINT) AS sell_volume,
+         CAST(sum(CASE WHEN match_type IN ('Buy', 'Sell') THEN 0 ELSE volume END) AS BIGINT) AS other_volume
+  FROM trade_store GROUP BY 1, 2
+) t
+"""
+
+INDEX_TURNOVER_SQL = """
+WITH t AS (SELECT *, CAST(timezone('UTC', time) + INTERVAL 7 HOUR AS DATE) AS date FROM trade_store),
+m AS (SELECT DISTINCT as_of, symbol FROM group_members WHERE group_symbol = 'VN100'),
+d AS (
+  SELECT date, (SELECT max(as_of) FROM m WHERE m.as_of <= dd.date) AS as_of
+  FROM (SELECT DISTINCT date FROM t) dd
+)
+SELECT d.date,
+       count(DISTINCT t.symbol) AS members_traded,
+       CAST(coalesce(sum(t.volume), 0) AS BIGINT) AS volume,
+       CAST(coalesce(sum(t.price * t.volume), 0) AS DECIMAL(38,2)) AS turnover
+FROM d
+LEFT JOIN t ON t.date = d.date AND t.symbol IN (SELECT symbol FROM m WHERE m.as_of = d.as_of)
+WHERE d.as_of IS NOT NULL
+GROUP BY d.date
+"""
+
+TOP_TURNOVER_SYMBOLS_SQL = """
+SELECT date, CAST(rank AS INTEGER) AS rank, symbol, turnover FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY turnover DESC, symbol) AS rank
+  FROM (
+    SELECT CAST(timezone('UTC', time) + INTERVAL 7 HOUR AS DATE) AS date, symbol,
+           CAST(sum(price * volume) AS DECIMAL(38,2)) AS turnover
+    FROM trade_store GROUP BY 1, 2
+  ) a
+) r WHERE rank <= 10
+"""
+
+SESSION_TRADES_SQL = """
+SELECT id, time, price, volume, match_type, symbol, last_modified FROM (
+  SELECT *, timezone('UTC', time) + INTERVAL 7 HOUR AS lt FROM trade_store
+) t
+WHERE isodow(lt) <= 5
+  AND ((CAST(lt AS TIME) >= TIME '09:00:00' AND CAST(lt AS TIME) < TIME '11:30:00')
+    OR (CAST(lt AS TIME) >= TIME '13:00:00' AND CAST(lt AS TIME) < TIME '15:00:00'))
+"""
+
+SYMBOL_TRADES_IN_RANGE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY time DESC, TRY_CAST(id AS DECIMAL(38,0)) DESC, id DESC) AS INTEGER) AS position,
+       id, time, price, volume, match_type
+FROM trade_store
+WHERE symbol = 'FJD' AND time >= TIMESTAMPTZ '2024-03-11 02:00:00+00' AND time < TIMESTAMPTZ '2024-03-20 08:00:00+00'
+"""
+
+DUPLICATE_TRADE_CONFLICTS_SQL = """
+SELECT id, sum(n) AS n_rows, count(*) AS n_versions, list_sort(list(DISTINCT symbol)) AS symbols
+FROM (SELECT id, symbol, time, price, volume, match_type, count(*) AS n
+      FROM trade_feed GROUP BY ALL) v
+GROUP BY id
+HAVING count(*) > 1
+"""
+
+TRADES_AFTER_CURSOR_SQL = """
+WITH c AS (SELECT symbol, max(time) AS cursor FROM trade_store GROUP BY symbol),
+f AS (
+  SELECT f.*, timezone('UTC', make_timestamp(f.time // 1000)) AS ts
+  FROM trade_feed f LEFT JOIN c USING (symbol)
+  WHERE c.cursor IS NULL OR timezone('UTC', make_timestamp(f.time // 1000)) > c.cursor
+)
+SELECT symbol, id, ts AS time, price, volume, match_type FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, id ORDER BY fetched_at, fetch_id) AS rn FROM f
+) t WHERE rn = 1
+"""
+
+INTRADAY_TRADES_SQL = """
+SELECT timezone('UTC', make_timestamp(time // 1000)) AS time, price, volume, match_type, id FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, fetch_id) AS rn
+  FROM trade_feed
+  WHERE symbol = 'FJD' AND CAST(make_timestamp(time // 1000) + INTERVAL 7 HOUR AS DATE) = DATE '2024-03-12'
+) t WHERE rn = 1
+"""
+
+VALIDATE_TRADE_FEED_SQL = """
+WITH f AS (SELECT DISTINCT ON (fetch_id, id) * FROM trade_feed),
+ids AS (SELECT id FROM trade_feed GROUP BY id HAVING count(DISTINCT symbol) > 1),
+r AS (
+  SELECT fetch_id, id, symbol,
+         list_sort(list_filter([
+           CASE WHEN price IS NULL THEN 'null_price' END,
+           CASE WHEN symbol NOT IN (SELECT symbol FROM company_store) THEN 'unknown_symbol' END,
+           CASE WHEN id IN (SELECT id FROM ids) THEN 'id_conflict' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM f
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+APPROX_TRADE_SIZE_COUNTS_SQL = """
+SELECT symbol, count(*) AS n_trades FROM trade_store GROUP BY symbol
+"""
