@@ -44,7 +44,8 @@ def rows_of_spark(df, columns) -> list[tuple]:
 
 
 def rows_of_duck(con, sql: str, columns) -> list[tuple]:
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q")
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {quoted} FROM ({sql}) q")
     return [tuple(_norm(x) for x in row) for row in rel.fetchall()]
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows, rows_of_duck, rows_of_spark
+from tickflow.plans import change_log as C
 from tickflow.plans import market_bars as M
+from tickflow.plans import trade_lake as L
 from tickflow.plans import trade_analytics as T
 
 CASES = [
@@ -34,6 +36,20 @@ CASES = [
     (T.trades_after_cursor, T.TRADES_AFTER_CURSOR_SQL),
     (T.intraday_trades, T.INTRADAY_TRADES_SQL),
     (T.validate_trade_feed, T.VALIDATE_TRADE_FEED_SQL),
+    (C.decode_envelopes, C.DECODE_ENVELOPES_SQL),
+    (C.decode_wrapped_envelopes, C.DECODE_WRAPPED_ENVELOPES_SQL),
+    (C.quarantine_envelopes, C.QUARANTINE_ENVELOPES_SQL),
+    (C.latest_per_key, C.LATEST_PER_KEY_SQL),
+    (C.current_trade_state, C.CURRENT_TRADE_STATE_SQL),
+    (C.apply_changes_to_store, C.APPLY_CHANGES_TO_STORE_SQL),
+    (C.recent_trades_from_log, C.RECENT_TRADES_FROM_LOG_SQL),
+    (C.audit_deletes, C.AUDIT_DELETES_SQL),
+    (C.change_lag_report, C.CHANGE_LAG_REPORT_SQL),
+    (C.route_changes, C.ROUTE_CHANGES_SQL),
+    (L.parse_lake_times, L.PARSE_LAKE_TIMES_SQL),
+    (L.compact_lake, L.COMPACT_LAKE_SQL),
+    (L.recent_trades, L.RECENT_TRADES_SQL),
+    (L.streamed_rows_in_range, L.STREAMED_ROWS_IN_RANGE_SQL),
 ]
 
 

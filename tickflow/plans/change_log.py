@@ -149,3 +149,178 @@ def route_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None
     routed.write.mode("overwrite").partitionBy("table").parquet(out_dir)
     back = spark.read.parquet(out_dir)
     return back.select("table", "partition", "offset", "key", "value", "timestamp")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the
+# result of each job above; the tests compare with it.
+
+_PARSED_SQL = """
+rec AS (
+  SELECT partition, "offset", timestamp, key, decode(value) AS raw
+  FROM cdc_records
+  WHERE topic = 'stock.public.matching_trans' AND value IS NOT NULL
+),
+parsed AS (
+  SELECT *,
+    CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN
+      CASE WHEN json_type(raw, '$.payload') = 'OBJECT' THEN json_extract(raw, '$.payload') ELSE CAST(raw AS JSON) END
+    END AS env
+  FROM rec
+),
+checked AS (
+  SELECT *, json_extract_string(env, '$.op') AS op,
+         coalesce(json_extract_string(env, '$.op') IN ('c', 'r', 'u', 'd'), false) AS valid
+  FROM parsed
+)"""
+
+_DECODED_SQL = (
+    _PARSED_SQL
+    + """,
+typed AS (
+  SELECT *,
+    json_type(env, '$.after.time') AS time_type, json_extract_string(env, '$.after.time') AS time_text,
+    json_type(env, '$.after.price') AS price_type, json_extract_string(env, '$.after.price') AS price_text,
+    TRY(from_base64(json_extract_string(env, '$.after.price'))) AS price_bytes
+  FROM checked WHERE valid
+),
+decoded AS (
+  SELECT partition, "offset", timestamp, op,
+    coalesce(json_extract_string(env, '$.after.id'), json_extract_string(env, '$.before.id'),
+             json_extract_string(decode(key), '$.id')) AS row_key,
+    json_extract_string(env, '$.after.symbol') AS symbol,
+    CASE WHEN time_type = 'VARCHAR' THEN TRY_CAST(time_text AS TIMESTAMPTZ)
+         WHEN time_type IN ('UBIGINT', 'BIGINT') THEN timezone('UTC', make_timestamp(CAST(time_text AS BIGINT)))
+    END AS time,
+    CASE WHEN price_type IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(price_text AS DECIMAL(18,2))
+         WHEN price_type = 'VARCHAR' THEN coalesce(
+           TRY_CAST(price_text AS DECIMAL(18,2)),
+           CASE WHEN octet_length(price_bytes) BETWEEN 1 AND 8 THEN CAST(
+             CAST(CAST('0x' || hex(price_bytes) AS HUGEINT)
+                  - CASE WHEN substr(hex(price_bytes), 1, 1) >= '8'
+                         THEN CAST(1 AS HUGEINT) << (8 * octet_length(price_bytes)) ELSE 0 END
+                  AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) END)
+    END AS price,
+    CAST(json_extract_string(env, '$.after.volume') AS BIGINT) AS volume,
+    json_extract_string(env, '$.after.match_type') AS match_type,
+    json_extract_string(env, '$.after.id') AS id,
+    timezone('UTC', make_timestamp(CAST(json_extract_string(env, '$.after.last_modified') AS BIGINT)))
+      AS last_modified
+  FROM typed
+)"""
+)
+
+DECODE_ENVELOPES_SQL = (
+    "WITH"
+    + _DECODED_SQL
+    + """
+SELECT partition, "offset", timestamp, op, row_key, symbol, time, price, volume, match_type, id FROM decoded
+"""
+)
+
+DECODE_WRAPPED_ENVELOPES_SQL = (
+    "WITH"
+    + _PARSED_SQL
+    + """
+SELECT partition, "offset", op, json_extract_string(env, '$.after.symbol') AS symbol,
+       CASE WHEN json_type(env, '$.after.price') = 'VARCHAR' THEN json_extract_string(env, '$.after.price')
+            WHEN json_type(env, '$.after.price') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')
+            THEN regexp_extract(raw, '"after"\\s*:\\s*\\{[^{}]*?"price"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+       END AS price_text
+FROM checked WHERE valid
+"""
+)
+
+QUARANTINE_ENVELOPES_SQL = (
+    "WITH"
+    + _PARSED_SQL
+    + """
+SELECT partition, "offset", timestamp, raw FROM checked WHERE NOT valid
+"""
+)
+
+LATEST_PER_KEY_SQL = (
+    "WITH"
+    + _DECODED_SQL
+    + """
+SELECT symbol, time, price, volume, match_type, id FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY time DESC NULLS LAST, "offset" DESC) AS rn
+  FROM decoded WHERE op IN ('c', 'r', 'u') AND id IS NOT NULL
+) t WHERE rn = 1
+"""
+)
+
+CURRENT_TRADE_STATE_SQL = (
+    "WITH"
+    + _DECODED_SQL
+    + """
+SELECT symbol, time, price, volume, match_type, id FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY "offset" DESC, partition DESC) AS rn
+  FROM decoded WHERE row_key IS NOT NULL
+) t WHERE rn = 1 AND op <> 'd'
+"""
+)
+
+APPLY_CHANGES_TO_STORE_SQL = (
+    "WITH"
+    + _DECODED_SQL
+    + """,
+last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY "offset" DESC, partition DESC) AS rn
+    FROM decoded WHERE row_key IS NOT NULL
+  ) t WHERE rn = 1
+)
+SELECT id, time, price, volume, match_type, symbol, last_modified
+FROM trade_store WHERE id NOT IN (SELECT row_key FROM last)
+UNION ALL
+SELECT row_key AS id, time, price, volume, match_type, symbol, last_modified FROM last WHERE op <> 'd'
+"""
+)
+
+RECENT_TRADES_FROM_LOG_SQL = (
+    "WITH"
+    + _DECODED_SQL
+    + """,
+compacted AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY time DESC NULLS LAST, "offset" DESC) AS rn
+    FROM decoded WHERE op IN ('c', 'r', 'u') AND id IS NOT NULL
+  ) t WHERE rn = 1
+)
+SELECT CAST(rank AS INTEGER) AS rank, symbol, time, price, volume, match_type, id FROM (
+  SELECT *, row_number() OVER (ORDER BY time DESC NULLS LAST, TRY_CAST(id AS DECIMAL(38,0)) DESC NULLS LAST, id DESC)
+    AS rank FROM compacted
+) r WHERE rank <= 20
+"""
+)
+
+AUDIT_DELETES_SQL = (
+    "WITH"
+    + _PARSED_SQL
+    + """
+SELECT coalesce(json_extract_string(env, '$.before.id'), json_extract_string(decode(key), '$.id')) AS row_key,
+       partition, "offset", timestamp,
+       CAST(row_number() OVER (ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS INTEGER) AS position
+FROM checked WHERE valid AND op = 'd'
+"""
+)
+
+CHANGE_LAG_REPORT_SQL = (
+    "WITH"
+    + _DECODED_SQL
+    + """
+SELECT CAST(timezone('UTC', time) + INTERVAL 7 HOUR AS DATE) AS date,
+       count(*) AS n_records,
+       count(*) FILTER (WHERE (epoch_us(timestamp) - epoch_us(time)) / 1e6 > 3600) AS late_records,
+       max((epoch_us(timestamp) - epoch_us(time)) / 1e6) AS max_lag_seconds
+FROM decoded WHERE op = 'c' AND time IS NOT NULL
+GROUP BY 1
+"""
+)
+
+ROUTE_CHANGES_SQL = """
+SELECT split_part(topic, '.', 3) AS "table", partition, "offset", key, value, timestamp
+FROM cdc_records
+WHERE topic IN ('stock.public.matching_trans', 'stock.public.ohlcvt_history', 'stock.public.price_board')
+"""
