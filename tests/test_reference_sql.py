@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows, rows_of_duck, rows_of_spark
+from tickflow.plans import board as B
 from tickflow.plans import change_log as C
+from tickflow.plans import companies as K
+from tickflow.plans import loads as D
 from tickflow.plans import market_bars as M
 from tickflow.plans import trade_lake as L
 from tickflow.plans import trade_analytics as T
@@ -50,8 +53,40 @@ CASES = [
     (L.compact_lake, L.COMPACT_LAKE_SQL),
     (L.recent_trades, L.RECENT_TRADES_SQL),
     (L.streamed_rows_in_range, L.STREAMED_ROWS_IN_RANGE_SQL),
+    (K.active_symbols, K.ACTIVE_SYMBOLS_SQL),
+    (K.active_index_symbols, K.ACTIVE_INDEX_SYMBOLS_SQL),
+    (K.untagged_companies, K.UNTAGGED_COMPANIES_SQL),
+    (K.current_listing, K.CURRENT_LISTING_SQL),
+    (K.index_members_of_group, K.INDEX_MEMBERS_OF_GROUP_SQL),
+    (K.index_joiners_leavers, K.INDEX_JOINERS_LEAVERS_SQL),
+    (K.tag_index_members, K.TAG_INDEX_MEMBERS_SQL),
+    (K.tag_index_members_clear_leavers, K.TAG_INDEX_MEMBERS_CLEAR_LEAVERS_SQL),
+    (K.capture_listing_changes, K.CAPTURE_LISTING_CHANGES_SQL),
+    (K.company_history, K.COMPANY_HISTORY_SQL),
+    (K.load_companies, K.LOAD_COMPANIES_SQL),
+    (K.export_companies, K.EXPORT_COMPANIES_SQL),
+    (K.csv_roundtrip_companies, K.CSV_ROUNDTRIP_COMPANIES_SQL),
+    (K.clear_company_table, K.CLEAR_COMPANY_TABLE_SQL),
+    (D.load_bars, D.LOAD_BARS_SQL),
+    (D.flatten_board, D.FLATTEN_BOARD_SQL),
+    (D.load_price_board, D.LOAD_PRICE_BOARD_SQL),
+    (B.board_spread_stats, B.BOARD_SPREAD_STATS_SQL),
+    (B.price_limit_hits, B.PRICE_LIMIT_HITS_SQL),
 ]
 
+# Jobs whose stamp column is the load's clock: compared on every other column.
+STAMPED = [
+    (D.load_trades, D.LOAD_TRADES_SQL, "last_modified"),
+    (D.insert_if_absent_by_symbol_id, D.INSERT_IF_ABSENT_BY_SYMBOL_ID_SQL, "last_modified"),
+]
+
+
+@pytest.mark.parametrize("job,sql,stamp", STAMPED, ids=[c[0].__name__ for c in STAMPED])
+def test_stamped_jobs_match_reference_sql(spark, sf_dir, duck, job, sql, stamp):
+    df = job(spark, sf_dir)
+    cols = [c for c in df.columns if c != stamp]
+    assert_same_rows(rows_of_spark(df, cols), rows_of_duck(duck, sql, cols), job.__name__)
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf_dir, duck, job, sql):

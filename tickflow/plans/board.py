@@ -40,3 +40,28 @@ def price_limit_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(p >= F.col("listing.ceiling"), 1)).alias("at_ceiling"),
         F.count(F.when(p <= F.col("listing.floor"), 1)).alias("at_floor"),
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the
+# result of each job above; the tests compare with it.
+
+BOARD_SPREAD_STATS_SQL = """
+WITH b AS (SELECT DISTINCT * FROM board_snapshots)
+SELECT listing.symbol AS symbol, CAST(timezone('UTC', fetched_at) + INTERVAL 7 HOUR AS DATE) AS date,
+       count(*) AS n_snapshots,
+       count(*) FILTER (WHERE bid_ask.bid_1_price IS NOT NULL AND bid_ask.ask_1_price IS NOT NULL) AS n_quoted,
+       avg((bid_ask.ask_1_price - bid_ask.bid_1_price) / ((bid_ask.ask_1_price + bid_ask.bid_1_price) / 2) * 10000)
+         FILTER (WHERE bid_ask.bid_1_price IS NOT NULL AND bid_ask.ask_1_price IS NOT NULL) AS avg_spread_bps
+FROM b GROUP BY 1, 2
+"""
+
+PRICE_LIMIT_HITS_SQL = """
+WITH b AS (SELECT DISTINCT * FROM board_snapshots)
+SELECT listing.symbol AS symbol, CAST(timezone('UTC', fetched_at) + INTERVAL 7 HOUR AS DATE) AS date,
+       count(*) AS n_snapshots,
+       count(*) FILTER (WHERE match.price >= listing.ceiling) AS at_ceiling,
+       count(*) FILTER (WHERE match.price <= listing.floor) AS at_floor
+FROM b WHERE match IS NOT NULL AND match.price IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -174,7 +174,7 @@ checked AS (
   FROM parsed
 )"""
 
-_DECODED_SQL = (
+DECODED_LOG_SQL = (
     _PARSED_SQL
     + """,
 typed AS (
@@ -212,7 +212,7 @@ decoded AS (
 
 DECODE_ENVELOPES_SQL = (
     "WITH"
-    + _DECODED_SQL
+    + DECODED_LOG_SQL
     + """
 SELECT partition, "offset", timestamp, op, row_key, symbol, time, price, volume, match_type, id FROM decoded
 """
@@ -241,7 +241,7 @@ SELECT partition, "offset", timestamp, raw FROM checked WHERE NOT valid
 
 LATEST_PER_KEY_SQL = (
     "WITH"
-    + _DECODED_SQL
+    + DECODED_LOG_SQL
     + """
 SELECT symbol, time, price, volume, match_type, id FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY time DESC NULLS LAST, "offset" DESC) AS rn
@@ -252,7 +252,7 @@ SELECT symbol, time, price, volume, match_type, id FROM (
 
 CURRENT_TRADE_STATE_SQL = (
     "WITH"
-    + _DECODED_SQL
+    + DECODED_LOG_SQL
     + """
 SELECT symbol, time, price, volume, match_type, id FROM (
   SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY "offset" DESC, partition DESC) AS rn
@@ -263,7 +263,7 @@ SELECT symbol, time, price, volume, match_type, id FROM (
 
 APPLY_CHANGES_TO_STORE_SQL = (
     "WITH"
-    + _DECODED_SQL
+    + DECODED_LOG_SQL
     + """,
 last AS (
   SELECT * FROM (
@@ -280,7 +280,7 @@ SELECT row_key AS id, time, price, volume, match_type, symbol, last_modified FRO
 
 RECENT_TRADES_FROM_LOG_SQL = (
     "WITH"
-    + _DECODED_SQL
+    + DECODED_LOG_SQL
     + """,
 compacted AS (
   SELECT * FROM (
@@ -308,7 +308,7 @@ FROM checked WHERE valid AND op = 'd'
 
 CHANGE_LAG_REPORT_SQL = (
     "WITH"
-    + _DECODED_SQL
+    + DECODED_LOG_SQL
     + """
 SELECT CAST(timezone('UTC', time) + INTERVAL 7 HOUR AS DATE) AS date,
        count(*) AS n_records,

@@ -199,3 +199,139 @@ def clear_company_table(spark: SparkSession, data_dir: str, out_dir: str | None
     _company(spark, data_dir).select(*COMPANY_COLUMNS).write.mode("overwrite").parquet(path)
     clear_table(spark, path, COMPANY)
     return spark.read.schema(COMPANY).parquet(path)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the
+# result of each job above with default parameters; the tests compare with it.
+
+ACTIVE_SYMBOLS_SQL = """
+SELECT DISTINCT symbol FROM company_store WHERE exchange IS NOT NULL AND exchange <> 'DELISTED'
+"""
+
+ACTIVE_INDEX_SYMBOLS_SQL = """
+SELECT DISTINCT symbol FROM company_store
+WHERE exchange IS NOT NULL AND exchange <> 'DELISTED' AND group_symbol = 'VN100'
+"""
+
+UNTAGGED_COMPANIES_SQL = """
+SELECT symbol, exchange FROM company_store WHERE group_symbol IS NULL
+"""
+
+CURRENT_LISTING_SQL = """
+SELECT DISTINCT ON (symbol) symbol, exchange, type, organ_short_name, organ_name
+FROM listing_feed WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_feed)
+"""
+
+INDEX_MEMBERS_OF_GROUP_SQL = """
+SELECT DISTINCT group_symbol, symbol FROM group_members
+WHERE group_symbol = 'VN100' AND as_of = (SELECT max(as_of) FROM group_members WHERE group_symbol = 'VN100')
+"""
+
+INDEX_JOINERS_LEAVERS_SQL = """
+WITH m AS (SELECT DISTINCT group_symbol, as_of, symbol FROM group_members),
+d AS (
+  SELECT group_symbol, as_of, lag(as_of) OVER (PARTITION BY group_symbol ORDER BY as_of) AS prev
+  FROM (SELECT DISTINCT group_symbol, as_of FROM m) x
+)
+SELECT d.group_symbol, d.as_of, n.symbol, 'joined' AS change
+FROM d JOIN m n ON n.group_symbol = d.group_symbol AND n.as_of = d.as_of
+WHERE d.prev IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM m o WHERE o.group_symbol = d.group_symbol AND o.as_of = d.prev AND o.symbol = n.symbol)
+UNION ALL
+SELECT d.group_symbol, d.as_of, o.symbol, 'left' AS change
+FROM d JOIN m o ON o.group_symbol = d.group_symbol AND o.as_of = d.prev
+WHERE NOT EXISTS (
+  SELECT 1 FROM m n WHERE n.group_symbol = d.group_symbol AND n.as_of = d.as_of AND n.symbol = o.symbol)
+"""
+
+_MEMBERS_SQL = """
+SELECT DISTINCT symbol FROM group_members
+WHERE group_symbol = 'VN100' AND as_of = (SELECT max(as_of) FROM group_members WHERE group_symbol = 'VN100')
+"""
+
+TAG_INDEX_MEMBERS_SQL = f"""
+SELECT symbol, exchange, type, organ_short_name, organ_name,
+       CASE WHEN symbol IN ({_MEMBERS_SQL}) THEN 'VN100' ELSE group_symbol END AS group_symbol
+FROM company_store
+"""
+
+TAG_INDEX_MEMBERS_CLEAR_LEAVERS_SQL = f"""
+SELECT symbol, exchange, type, organ_short_name, organ_name,
+       CASE WHEN symbol IN ({_MEMBERS_SQL}) THEN 'VN100'
+            WHEN group_symbol = 'VN100' THEN NULL ELSE group_symbol END AS group_symbol
+FROM company_store
+"""
+
+CAPTURE_LISTING_CHANGES_SQL = """
+WITH s AS (SELECT DISTINCT ON (snapshot_date, symbol) * FROM listing_feed),
+d AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev
+      FROM (SELECT DISTINCT snapshot_date FROM s) x),
+n AS (SELECT s.* FROM s JOIN d USING (snapshot_date) WHERE d.prev IS NOT NULL),
+o AS (SELECT d.snapshot_date, s.symbol, s.exchange, s.type, s.organ_short_name, s.organ_name
+      FROM s JOIN d ON s.snapshot_date = d.prev)
+SELECT coalesce(n.snapshot_date, o.snapshot_date) AS snapshot_date, coalesce(n.symbol, o.symbol) AS symbol,
+       CASE WHEN o.symbol IS NULL THEN 'c' WHEN n.symbol IS NULL THEN 'd' ELSE 'u' END AS op,
+       n.exchange, n.type, n.organ_short_name, n.organ_name
+FROM n FULL OUTER JOIN o ON n.snapshot_date = o.snapshot_date AND n.symbol = o.symbol
+WHERE o.symbol IS NULL OR n.symbol IS NULL
+   OR n.exchange IS DISTINCT FROM o.exchange OR n.type IS DISTINCT FROM o.type
+   OR n.organ_short_name IS DISTINCT FROM o.organ_short_name OR n.organ_name IS DISTINCT FROM o.organ_name
+"""
+
+COMPANY_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT ON (snapshot_date, symbol) * FROM listing_feed),
+d AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS seq
+      FROM (SELECT DISTINCT snapshot_date FROM s) x),
+r AS (
+  SELECT s.*, d.seq,
+         lag(d.seq) OVER w AS prev_seq,
+         lag(exchange) OVER w AS p_exchange, lag(type) OVER w AS p_type,
+         lag(organ_short_name) OVER w AS p_short, lag(organ_name) OVER w AS p_name
+  FROM s JOIN d USING (snapshot_date)
+  WINDOW w AS (PARTITION BY symbol ORDER BY d.seq)
+),
+v AS (
+  SELECT *, sum(CASE WHEN prev_seq IS NULL OR prev_seq <> seq - 1
+                      OR exchange IS DISTINCT FROM p_exchange OR type IS DISTINCT FROM p_type
+                      OR organ_short_name IS DISTINCT FROM p_short OR organ_name IS DISTINCT FROM p_name
+                     THEN 1 ELSE 0 END) OVER (PARTITION BY symbol ORDER BY seq) AS version
+  FROM r
+),
+g AS (
+  SELECT symbol, version, min(seq) AS first_seq, max(seq) AS last_seq,
+         arg_min(exchange, seq) AS exchange, arg_min(type, seq) AS type,
+         arg_min(organ_short_name, seq) AS organ_short_name, arg_min(organ_name, seq) AS organ_name
+  FROM v GROUP BY symbol, version
+)
+SELECT g.symbol, f.snapshot_date AS valid_from, e.snapshot_date AS valid_to,
+       g.exchange, g.type, g.organ_short_name, g.organ_name, e.snapshot_date IS NULL AS is_current
+FROM g JOIN d f ON f.seq = g.first_seq LEFT JOIN d e ON e.seq = g.last_seq + 1
+"""
+
+LOAD_COMPANIES_SQL = """
+WITH s AS (SELECT DISTINCT ON (snapshot_date, symbol) * FROM listing_feed),
+first_seen AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY snapshot_date) AS rn FROM s) t
+  WHERE rn = 1
+)
+SELECT symbol, exchange, type, organ_short_name, organ_name, group_symbol FROM company_store
+UNION ALL
+SELECT symbol, exchange, type, organ_short_name, organ_name, NULL AS group_symbol FROM first_seen
+WHERE symbol NOT IN (SELECT symbol FROM company_store)
+"""
+
+EXPORT_COMPANIES_SQL = """
+SELECT symbol, exchange, type, organ_short_name, organ_name, group_symbol FROM company_store WHERE exchange = 'HSX'
+"""
+
+CSV_ROUNDTRIP_COMPANIES_SQL = """
+SELECT symbol, nullif(exchange, '') AS exchange, nullif(type, '') AS type,
+       nullif(organ_short_name, '') AS organ_short_name, nullif(organ_name, '') AS organ_name,
+       nullif(group_symbol, '') AS group_symbol
+FROM company_store
+"""
+
+CLEAR_COMPANY_TABLE_SQL = """
+SELECT symbol, exchange, type, organ_short_name, organ_name, group_symbol FROM company_store WHERE false
+"""

@@ -25,7 +25,11 @@ from tickflow.sinks.files import append_parquet, write_new_version
 from tickflow.sources.tables import read_table
 
 BAR_HISTORY_COLUMNS = tuple(f.name for f in BAR_HISTORY.fields)
-FIRST_FETCH = (F.col("fetched_at").asc(), F.col("fetch_id").asc())
+
+
+def first_fetch_order() -> list[Column]:
+    """Earliest fetched_at first, then the smaller fetch_id."""
+    return [F.col("fetched_at").asc(), F.col("fetch_id").asc()]
 
 
 def load_clock(now: dt.datetime | None = None) -> Column:
@@ -53,7 +57,7 @@ def load_trade_batch(store: DataFrame, candidates: DataFrame, keys=("id",)) -> D
     target = store.select(*TRADE_STORE_COLUMNS).withColumns(
         {"fetched_at": F.lit(None).cast("timestamp"), "fetch_id": F.lit(None).cast("bigint")}
     )
-    _, table = insert_if_absent(target, candidates, list(keys), list(FIRST_FETCH))
+    _, table = insert_if_absent(target, candidates, list(keys), first_fetch_order())
     return table.select(*TRADE_STORE_COLUMNS)
 
 
@@ -105,7 +109,7 @@ def load_bar_batch(history: DataFrame, candidates: DataFrame) -> DataFrame:
     target = history.select(*BAR_HISTORY_COLUMNS).withColumns(
         {"fetched_at": F.lit(None).cast("timestamp"), "fetch_id": F.lit(None).cast("bigint")}
     )
-    _, table = insert_if_absent(target, candidates, ["symbol", "time"], list(FIRST_FETCH))
+    _, table = insert_if_absent(target, candidates, ["symbol", "time"], first_fetch_order())
     return table.select(*BAR_HISTORY_COLUMNS)
 
 
@@ -154,3 +158,74 @@ def fetch_per_symbol(spark: SparkSession, data_dir: str, partitions: int = 16) -
     fetch = paged(parquet_page_reader(table_path(data_dir, "trade_feed"), columns), VENDOR_PAGE_SIZE)
     schema = StructType([f for f in TRADE_FEED.fields if f.name in columns])
     return fan_out(U.active_symbols(company), fetch, schema, partitions)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the
+# result of each job above; last_modified of newly loaded trades is the load's
+# clock, so the trade-load SQL leaves it out.
+
+_TRADE_LOAD_SQL = """
+WITH cand AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY fetched_at, fetch_id) AS rn
+    FROM trade_feed {where}
+  ) t WHERE rn = 1
+)
+SELECT id, time, price, volume, match_type, symbol FROM trade_store
+UNION ALL
+SELECT id, timezone('UTC', make_timestamp(time // 1000)) AS time, CAST(price AS DECIMAL(18,2)) AS price,
+       volume, match_type, symbol
+FROM cand WHERE ({keys}) NOT IN (SELECT ({keys}) FROM trade_store)
+"""
+
+LOAD_TRADES_SQL = _TRADE_LOAD_SQL.format(
+    keys="id",
+    where="WHERE symbol IN (SELECT symbol FROM company_store WHERE exchange IS NOT NULL AND exchange <> 'DELISTED')",
+)
+
+INSERT_IF_ABSENT_BY_SYMBOL_ID_SQL = _TRADE_LOAD_SQL.format(keys="symbol, id", where="")
+
+LOAD_BARS_SQL = """
+WITH u AS (SELECT symbol FROM company_store
+           WHERE group_symbol = 'VN100' AND exchange IS NOT NULL AND exchange <> 'DELISTED'),
+b AS (
+  SELECT *, timezone('UTC', make_timestamp(time // 1000)) AS bar_time FROM bar_feed
+  WHERE symbol IN (SELECT symbol FROM u)
+),
+c AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, bar_time ORDER BY fetched_at, fetch_id) AS rn
+  FROM b WHERE fetched_at >= bar_time + INTERVAL 1 MINUTE
+)
+SELECT symbol, bar_time AS time, CAST(open AS DECIMAL(18,2)) AS open_price, CAST(high AS DECIMAL(18,2)) AS high,
+       CAST(low AS DECIMAL(18,2)) AS low, CAST(close AS DECIMAL(18,2)) AS close_price, volume
+FROM c WHERE rn = 1
+"""
+
+FLATTEN_BOARD_SQL = """
+SELECT fetch_id, fetched_at,
+  listing.symbol AS listing_symbol, listing.exchange AS listing_exchange, listing.ceiling AS listing_ceiling,
+  listing.floor AS listing_floor, listing.ref_price AS listing_ref_price, listing.status AS listing_status,
+  match.price AS match_price, match.volume AS match_volume, match.accumulated_volume AS match_accumulated_volume,
+  match.accumulated_value AS match_accumulated_value, match.high AS match_high, match.low AS match_low,
+  match.time AS match_time,
+  bid_ask.bid_1_price AS bid_ask_bid_1_price, bid_ask.bid_1_volume AS bid_ask_bid_1_volume,
+  bid_ask.bid_2_price AS bid_ask_bid_2_price, bid_ask.bid_2_volume AS bid_ask_bid_2_volume,
+  bid_ask.bid_3_price AS bid_ask_bid_3_price, bid_ask.bid_3_volume AS bid_ask_bid_3_volume,
+  bid_ask.ask_1_price AS bid_ask_ask_1_price, bid_ask.ask_1_volume AS bid_ask_ask_1_volume,
+  bid_ask.ask_2_price AS bid_ask_ask_2_price, bid_ask.ask_2_volume AS bid_ask_ask_2_volume,
+  bid_ask.ask_3_price AS bid_ask_ask_3_price, bid_ask.ask_3_volume AS bid_ask_ask_3_volume,
+  "foreign".buy_volume AS foreign_buy_volume, "foreign".sell_volume AS foreign_sell_volume,
+  "foreign".room AS foreign_room
+FROM board_snapshots
+"""
+
+LOAD_PRICE_BOARD_SQL = """
+SELECT fetched_at, listing.symbol AS listing_symbol, listing.ceiling AS listing_ceiling,
+       listing.floor AS listing_floor, listing.ref_price AS listing_ref_price, match.price AS match_price,
+       match.volume AS match_volume, match.accumulated_volume AS match_accumulated_volume,
+       match.time AS match_time, bid_ask.bid_1_price AS bid_ask_bid_1_price,
+       bid_ask.ask_1_price AS bid_ask_ask_1_price
+FROM board_snapshots
+WHERE listing.symbol IN (SELECT symbol FROM company_store WHERE exchange IS NOT NULL AND exchange <> 'DELISTED')
+"""

@@ -98,3 +98,15 @@ def lake_to_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
         on_rows=lambda b, n: counts.append((b, n)),
     )
     return read_batches(spark, f"{base}/table", WAREHOUSE_TRADES)
+
+
+# Reference SQL (DuckDB dialect) for the warehouse table; last_modified is the
+# delivery time and is left out.
+LAKE_TO_WAREHOUSE_SQL = """
+SELECT DISTINCT symbol,
+  CASE WHEN regexp_full_match(time, '[0-9]+') THEN timezone('UTC', make_timestamp(CAST(time AS BIGINT)))
+       WHEN regexp_full_match(time, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:?\\d{2})')
+       THEN TRY_CAST(time AS TIMESTAMPTZ) END AS time,
+  price, volume, id
+FROM trade_lake WHERE op IN ('c', 'r', 'u') AND id IS NOT NULL
+"""

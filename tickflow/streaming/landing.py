@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickflow.config import TRADE_TOPIC, new_work_dir
 from tickflow.functions.envelope import decoded_trade_columns
 from tickflow.operators.changes import parse_records
+from tickflow.plans.change_log import DECODED_LOG_SQL
 from tickflow.sinks.batches import read_batches, write_batch
 from tickflow.schemas import PRICE
 from tickflow.sources.streams import topic_stream
@@ -91,3 +92,14 @@ def stream_progress(spark: SparkSession, data_dir: str, out_dir: str | None = No
     base = out_dir or new_work_dir(spark, "landing")
     q = _land_from_table(spark, data_dir, base)
     return progress_frame(spark, q)
+
+
+# Reference SQL (DuckDB dialect) for the landed lake; insert_time is the landing
+# time and is left out.
+CHANGES_TO_LAKE_SQL = (
+    "WITH"
+    + DECODED_LOG_SQL
+    + """
+SELECT partition, "offset", op, row_key, symbol, time, price, volume, match_type, id FROM decoded
+"""
+)

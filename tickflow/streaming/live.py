@@ -11,6 +11,8 @@ from tickflow.functions.numbers import numeric_id
 from tickflow.functions.time import epoch_nanos_to_timestamp
 from tickflow.operators.changes import apply_changes, decode_trade_changes, quarantine_records
 from tickflow.operators.ranking import latest_per_key
+from tickflow.plans.change_log import APPLY_CHANGES_TO_STORE_SQL
+from tickflow.plans.change_log import DECODED_LOG_SQL
 from tickflow.schemas import TRADE_FEED, TRADE_STORE
 from tickflow.sinks.batches import read_batches, read_latest_version, write_batch
 from tickflow.sources.streams import parquet_stream, topic_stream
@@ -155,3 +157,31 @@ def stream_cdc_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     run_available(writer)
     latest = read_latest_version(spark, f"{base}/table", TRADE_STORE)
     return latest if latest is not None else store
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the
+# final result of the stream jobs above; the tests compare with it.
+
+STREAM_TRADE_DEDUP_SQL = """
+SELECT fetch_id, fetched_at, symbol, timezone('UTC', make_timestamp(time // 1000)) AS time,
+       price, volume, match_type, id
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, fetch_id) AS rn FROM trade_feed) t
+WHERE rn = 1
+"""
+
+STREAM_LATEST_PRICE_SQL = (
+    "WITH"
+    + DECODED_LOG_SQL
+    + """
+SELECT symbol, q.time, q.price, q.id FROM (
+  SELECT symbol, arg_max({'time': time, 'price': price, 'id': id},
+                         (time, TRY_CAST(id AS DECIMAL(38,0)), "offset")) AS q
+  FROM decoded
+  WHERE op IN ('c', 'r', 'u') AND time IS NOT NULL AND price IS NOT NULL
+  GROUP BY symbol
+) s
+"""
+)
+
+STREAM_CDC_UPSERT_SQL = APPLY_CHANGES_TO_STORE_SQL
