@@ -45,9 +45,8 @@ DECODED_COLUMNS = (
 )
 
 
-def envelope_of(raw_text: Column) -> Column:
-    """The change envelope of a record's text: its "payload" object when present, else itself."""
-    rec = F.from_json(raw_text, RECORD_SCHEMA)
+def envelope_of(rec: Column) -> Column:
+    """The change envelope of a parsed record: its "payload" object when present, else itself."""
     return F.when(rec["payload"].isNotNull(), rec["payload"]).otherwise(
         F.struct(rec["before"].alias("before"), rec["after"].alias("after"), rec["op"].alias("op"))
     )
@@ -59,13 +58,22 @@ def is_valid_envelope(env: Column) -> Column:
 
 
 def with_envelope(records: DataFrame) -> DataFrame:
-    """Add ``raw`` (value as UTF-8 text), ``env`` (parsed envelope) and ``key_id``."""
-    return records.withColumn("raw", F.col("value").cast("string")).withColumns(
-        {
-            "env": envelope_of(F.col("raw")),
-            "key_id": F.from_json(F.col("key").cast("string"), KEY_SCHEMA)["id"],
-        }
+    """Add ``raw`` (value as UTF-8 text), ``env`` (parsed envelope) and ``key_id``.
+
+    The JSON is parsed exactly once per record: the parse happens inside a
+    one-element ``inline`` generator, which later filters on the parsed
+    columns cannot be pushed beneath, so the optimizer never copies the
+    parser into a filter or into several projections.
+    """
+    raw = F.col("value").cast("string")
+    parsed = F.struct(
+        raw.alias("raw"),
+        F.from_json(raw, RECORD_SCHEMA).alias("rec"),
+        F.from_json(F.col("key").cast("string"), KEY_SCHEMA)["id"].alias("key_id"),
     )
+    others = [c for c in records.columns if c not in ("raw", "rec", "key_id", "env")]
+    out = records.select(*others, F.inline(F.array(parsed)))
+    return out.withColumn("env", envelope_of(F.col("rec"))).drop("rec")
 
 
 def decoded_trade_columns(env: Column, key_id: Column) -> dict[str, Column]:
