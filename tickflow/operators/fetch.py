@@ -48,7 +48,9 @@ def _fan_out(fetch: Callable[[str], pd.DataFrame], schema: StructType, symbol_co
                     rows[symbol_col] = symbol
                     rows["error"] = None
                 except Exception:
-                    rows = pd.DataFrame({symbol_col: [symbol], "error": [traceback.format_exc(limit=3)]})
+                    rows = pd.DataFrame({n: pd.Series([None], dtype="object") for n in names})
+                    rows[symbol_col] = symbol
+                    rows["error"] = traceback.format_exc(limit=3)
                 yield rows.reindex(columns=names)
 
     return run
