@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows, rows_of_duck, rows_of_spark
-from tickflow.streaming import delivery, landing, live
+from tickflow.plans.change_log import DECODE_WRAPPED_ENVELOPES_SQL
+from tickflow.streaming import delivery, landing, live, preview
 
 CASES = [
     (landing.changes_to_lake, landing.CHANGES_TO_LAKE_SQL, ("insert_time",)),
@@ -13,6 +14,7 @@ CASES = [
     (live.stream_trade_dedup, live.STREAM_TRADE_DEDUP_SQL, ()),
     (live.stream_latest_price, live.STREAM_LATEST_PRICE_SQL, ()),
     (live.stream_cdc_upsert, live.STREAM_CDC_UPSERT_SQL, ()),
+    (preview.decode_wrapped_envelopes, DECODE_WRAPPED_ENVELOPES_SQL, ()),
 ]
 
 

@@ -123,3 +123,8 @@ def iso_utc_text(ts: Column | str) -> Column:
     return F.concat(
         base, F.when(frac != 0, F.format_string(".%06d", frac)).otherwise(F.lit("")), F.lit("Z")
     )
+
+
+def trading_date_text(ts: Column | str) -> Column:
+    """The exchange date of an instant as 'yyyy-MM-dd' text (the vendor's request bound)."""
+    return exchange_date(ts).cast("string")

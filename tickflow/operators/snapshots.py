@@ -116,3 +116,40 @@ def validity_ranges(
     v = versions.join(F.broadcast(starts_d), "__first").withColumn("__end_seq", F.col("__last") + 1)
     v = v.join(F.broadcast(ends), "__end_seq", "left")
     return v.select(*keys, "valid_from", "valid_to", *[F.col("__sig")[c].alias(c) for c in compare])
+
+
+def capture_changes(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], compare: Sequence[str]
+) -> DataFrame:
+    """Row changes turning snapshot ``old`` into ``new``: op 'c', 'u' or 'd' per key.
+
+    Comparing snapshots cannot see a change undone between them; a log reader
+    would. Returns keys, op, ``new_*``/``old_*`` compared columns and the JSON
+    ``envelope`` of each change.
+    """
+    n = new.select(*keys, *compare).withColumn("__n", F.lit(1))
+    o = old.select(*keys, *compare).withColumn("__o", F.lit(1))
+    j = n.alias("n").join(o.alias("o"), on=list(keys), how="full_outer")
+    op = (
+        F.when(F.col("__o").isNull(), F.lit("c"))
+        .when(F.col("__n").isNull(), F.lit("d"))
+        .when(~_same(compare, "n", "o"), F.lit("u"))
+    )
+    out = j.withColumn("op", op).where(F.col("op").isNotNull()).select(
+        *keys,
+        "op",
+        *[F.col(f"n.{c}").alias(f"new_{c}") for c in compare],
+        *[F.col(f"o.{c}").alias(f"old_{c}") for c in compare],
+    )
+    return out.withColumn("envelope", change_envelope(keys, compare))
+
+
+def apply_snapshot_changes(
+    old: DataFrame, changes: DataFrame, keys: Sequence[str], compare: Sequence[str]
+) -> DataFrame:
+    """Apply captured changes to ``old``: deletes and updates replace, inserts add."""
+    kept = old.select(*keys, *compare).join(changes.select(*keys), on=list(keys), how="left_anti")
+    upserts = changes.where(F.col("op") != "d").select(
+        *keys, *[F.col(f"new_{c}").alias(c) for c in compare]
+    )
+    return kept.unionByName(upserts)

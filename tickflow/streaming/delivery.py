@@ -10,19 +10,24 @@ doubled. A JDBC target uses the same anti-join against the rows it holds.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.config import UPSERT_OPS, new_work_dir
 from tickflow.functions.time import parse_trade_time
 from tickflow.schemas import TRADE_LAKE, WAREHOUSE_TRADES
 from tickflow.sinks.batches import read_batches, write_batch
+from tickflow.sinks.jdbc import append_jdbc
+from tickflow.sources.jdbc import read_jdbc
 from tickflow.sources.streams import parquet_stream
 from tickflow.sources.tables import table_path
 from tickflow.streaming.runner import run_available
 
+log = logging.getLogger(__name__)
+
 DELIVERED_KEY = ("symbol", "time", "price", "volume", "id")
 # Columns the warehouse read takes from the lake (op is needed to drop deletes).
 LAKE_READ_COLUMNS = ("symbol", "time", "price", "volume", "id", "op")
@@ -49,39 +54,77 @@ def _null_safe_anti(batch: DataFrame, seen: DataFrame, keys) -> DataFrame:
     return batch.join(seen, cond, "left_anti")
 
 
+class FolderTable:
+    """Warehouse table as per-batch Parquet folders; a replayed batch overwrites its own folder."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def delivered_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return read_batches(spark, self.path, WAREHOUSE_TRADES, before=batch_id)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.path, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_batches(spark, self.path, WAREHOUSE_TRADES)
+
+
+class JdbcTable:
+    """Warehouse table in a database. Rows already present (including those of a
+    partially written earlier attempt) are anti-joined away before appending, so
+    a retried batch completes the write without doubling rows."""
+
+    def __init__(self, url: str, table: str, credentials=None, batch_size: int = 10_000):
+        self.url, self.table, self.credentials, self.batch_size = url, table, credentials, batch_size
+
+    def delivered_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return read_jdbc(spark, self.url, self.table, credentials=self.credentials)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        append_jdbc(df, self.url, self.table, self.credentials, self.batch_size)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_jdbc(spark, self.url, self.table, credentials=self.credentials)
+
+
 def deliver_batch(
     batch: DataFrame,
     batch_id: int,
-    warehouse_dir: str,
+    target,
     on_rows: Callable[[int, int], None] | None = None,
     fail: Callable[[int], None] | None = None,
 ) -> None:
+    """Deliver one micro-batch; its row count is observed during the write, without a second pass."""
     spark = batch.sparkSession
     rows = warehouse_rows(batch).dropDuplicates(list(DELIVERED_KEY))
-    seen = read_batches(spark, warehouse_dir, WAREHOUSE_TRADES, before=batch_id).select(*DELIVERED_KEY)
-    fresh = _null_safe_anti(rows, seen, DELIVERED_KEY).persist()
-    n = fresh.count()
-    if on_rows is not None:
-        on_rows(batch_id, n)
+    seen = target.delivered_before(spark, batch_id).select(*DELIVERED_KEY)
+    fresh = _null_safe_anti(rows, seen, DELIVERED_KEY)
     if fail is not None:
         fail(batch_id)
-    write_batch(fresh, warehouse_dir, batch_id)
-    fresh.unpersist()
+    obs = Observation(f"delivered_{batch_id}")
+    target.write(fresh.observe(obs, F.count(F.lit(1)).alias("rows")), batch_id)
+    if on_rows is not None:
+        on_rows(batch_id, int(obs.get.get("rows", 0)))
 
 
 def deliver_stream(
     spark: SparkSession,
     lake_path: str,
-    warehouse_dir: str,
+    warehouse,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     on_rows: Callable[[int, int], None] | None = None,
     fail: Callable[[int], None] | None = None,
 ):
-    """Run the delivery query over everything in the lake now; returns the finished query."""
+    """Run the delivery query over everything in the lake now; returns the finished query.
+
+    ``warehouse`` is a folder path or a table object (``FolderTable``, ``JdbcTable``).
+    """
+    target = FolderTable(warehouse) if isinstance(warehouse, str) else warehouse
     lake = parquet_stream(spark, lake_path, TRADE_LAKE, max_files_per_trigger).select(*LAKE_READ_COLUMNS)
     writer = lake.writeStream.foreachBatch(
-        lambda df, bid: deliver_batch(df, bid, warehouse_dir, on_rows, fail)
+        lambda df, bid: deliver_batch(df, bid, target, on_rows, fail)
     ).option("checkpointLocation", checkpoint)
     return run_available(writer)
 
@@ -89,13 +132,12 @@ def deliver_stream(
 def lake_to_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forward the lake's rows to a warehouse trade table; returns the table."""
     base = out_dir or new_work_dir(spark, "warehouse")
-    counts: list[tuple[int, int]] = []
     deliver_stream(
         spark,
         table_path(data_dir, "trade_lake"),
         f"{base}/table",
         f"{base}/checkpoint",
-        on_rows=lambda b, n: counts.append((b, n)),
+        on_rows=lambda b, n: log.info("delivered batch %d: %d rows", b, n),
     )
     return read_batches(spark, f"{base}/table", WAREHOUSE_TRADES)
 
