@@ -32,6 +32,12 @@ def integral_div(col: Column | str, n: int) -> Column:
     return F.call_function("div", _c(col), F.lit(n))
 
 
+def floor_div(col: Column | str, n: int) -> Column:
+    """Exact floor division of an integer column by a positive constant."""
+    c = _c(col)
+    return integral_div(c - F.pmod(c, F.lit(n)), n)
+
+
 def epoch_nanos_to_timestamp(col: Column | str) -> Column:
     """Epoch nanoseconds -> timestamp, converted by whole microseconds."""
     return F.timestamp_micros(integral_div(_c(col).cast("bigint"), 1000))
@@ -62,7 +68,7 @@ def exchange_micros(ts: Column | str) -> Column:
 
 def exchange_date(ts: Column | str) -> Column:
     """Calendar date of an instant in exchange time."""
-    return F.date_from_unix_date(F.floor(exchange_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(exchange_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def exchange_micros_of_day(ts: Column | str) -> Column:
@@ -71,7 +77,7 @@ def exchange_micros_of_day(ts: Column | str) -> Column:
 
 
 def exchange_seconds_of_day(ts: Column | str) -> Column:
-    return F.floor(exchange_micros_of_day(ts) / F.lit(MICROS_PER_SECOND)).cast("int")
+    return integral_div(exchange_micros_of_day(ts), MICROS_PER_SECOND).cast("int")
 
 
 def bucket_start(ts: Column | str, minutes: int | Column) -> Column:
@@ -109,15 +115,15 @@ def is_weekday(d: Column | str) -> Column:
 def iso_utc_text(ts: Column | str) -> Column:
     """ISO-8601 UTC text ('2024-03-04T02:01:00Z', fraction only when present), session-zone free."""
     us = F.unix_micros(_c(ts))
-    day = F.floor(us / F.lit(MICROS_PER_DAY)).cast("int")
+    day = floor_div(us, MICROS_PER_DAY).cast("int")
     sod = F.pmod(us, F.lit(MICROS_PER_DAY))
-    secs = F.floor(sod / F.lit(MICROS_PER_SECOND))
+    secs = integral_div(sod, MICROS_PER_SECOND)
     frac = F.pmod(sod, F.lit(MICROS_PER_SECOND))
     base = F.format_string(
         "%sT%02d:%02d:%02d",
         F.date_from_unix_date(day).cast("string"),
-        F.floor(secs / 3600),
-        F.floor(F.pmod(secs, F.lit(3600)) / 60),
+        integral_div(secs, 3600),
+        integral_div(F.pmod(secs, F.lit(3600)), 60),
         F.pmod(secs, F.lit(60)),
     )
     return F.concat(

@@ -13,6 +13,7 @@ from tickflow.functions.time import (
     epoch_nanos_to_timestamp,
     exchange_date,
     exchange_seconds_of_day,
+    integral_div,
     is_weekday,
 )
 from tickflow.operators.ranking import global_row_number, latest_per_key, top_n_per_key
@@ -106,7 +107,7 @@ def live_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     t = t.withColumns(
         {
             "date": exchange_date("time"),
-            "hour": F.floor(exchange_seconds_of_day("time") / 3600).cast("int"),
+            "hour": integral_div(exchange_seconds_of_day("time"), 3600).cast("int"),
             "value": F.col("price") * F.col("volume"),
         }
     )
@@ -159,13 +160,19 @@ def index_turnover(spark: SparkSession, data_dir: str, group: str = INDEX_VN100)
     """Daily traded value of an index's members under the membership in force each day."""
     trades = _store(spark, data_dir).withColumn("date", exchange_date("time"))
     members = read_table(spark, data_dir, "group_members").where(F.col("group_symbol") == group)
-    snaps = members.select("as_of").distinct()
-    dates = trades.select("date").distinct()
-    # One row per trading date with its snapshot: both sides hold one row per day.
+    # Membership in force on each trading date: an as-of lookup done as one
+    # ordered pass over a table with one row per date (trading or snapshot),
+    # where a snapshot taken on a date sorts before that date's trades.
+    snaps = members.select(F.col("as_of").alias("date"), F.col("as_of"), F.lit(0).alias("__k")).distinct()
+    dates = trades.select("date").distinct().select(
+        "date", F.lit(None).cast("date").alias("as_of"), F.lit(1).alias("__k")
+    )
+    upto = Window.orderBy("date", "__k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_force = (
-        dates.join(snaps, snaps["as_of"] <= dates["date"])
-        .groupBy("date")
-        .agg(F.max("as_of").alias("as_of"))
+        snaps.unionByName(dates)
+        .withColumn("as_of", F.last("as_of", ignorenulls=True).over(upto))
+        .where((F.col("__k") == 1) & F.col("as_of").isNotNull())
+        .select("date", "as_of")
     )
     day_members = in_force.join(members.select("as_of", "symbol").distinct(), "as_of").select(
         "date", "symbol"

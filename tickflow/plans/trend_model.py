@@ -68,11 +68,12 @@ def daily_features(trades: DataFrame) -> DataFrame:
 def split_dates(features: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Tag rows 'train' or 'test' by a date cut-off at the given fraction of trading dates."""
     dates = features.select("date").distinct()
-    ranked = dates.withColumn("__p", F.percent_rank().over(Window.orderBy("date")))
-    # One row per trading date: the cut-off is computed on that small table.
-    cut = ranked.where(F.col("__p") <= train_fraction).agg(F.max("date").alias("__cut"))
-    tagged = dates.join(F.broadcast(cut), F.col("date") <= F.col("__cut"), "left").select(
-        "date", F.when(F.col("__cut").isNotNull(), F.lit("train")).otherwise(F.lit("test")).alias("split")
+    # One row per trading date: ranking them needs a single ordered pass.
+    tagged = dates.select(
+        "date",
+        F.when(F.percent_rank().over(Window.orderBy("date")) <= train_fraction, F.lit("train"))
+        .otherwise(F.lit("test"))
+        .alias("split"),
     )
     return features.join(F.broadcast(tagged), "date")
 
