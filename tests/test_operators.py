@@ -95,3 +95,31 @@ def test_trend_model_labels_and_held_out_accuracy(spark, sf_dir):
     assert all(r.date > train_max for r in rows if r.split == "test")
     acc = TM.held_out_accuracy(preds).first()
     assert acc.n > 100 and acc.accuracy >= 0.45
+
+
+def test_distinct_trade_counts_within_bound(spark, sf_dir, duck):
+    from tickflow.plans import trade_analytics as T
+
+    exact = {
+        (s, d): n for s, d, n in duck.execute(T.APPROX_DISTINCT_TRADES_EXACT_SQL).fetchall()
+    }
+    for method in ("exact", "hll"):
+        got = {(r.symbol, r.date): r.distinct_ids for r in T.approx_distinct_trades(spark, sf_dir, method).collect()}
+        assert set(got) == set(exact)
+        worst = max(abs(got[k] / exact[k] - 1) for k in exact)
+        assert worst <= (0.0 if method == "exact" else 0.2)
+
+
+def test_trade_size_quantiles_meet_rank_bound(spark, sf_dir):
+    from tickflow.plans import trade_analytics as T
+
+    vols: dict[str, list[int]] = {}
+    for r in spark.read.parquet(f"{sf_dir}/trade_store.parquet").select("symbol", "volume").collect():
+        vols.setdefault(r.symbol, []).append(r.volume)
+    for r in T.approx_trade_size_quantiles(spark, sf_dir).collect():
+        v = vols[r.symbol]
+        assert r.n_trades == len(v)
+        for q, val in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            smaller = sum(1 for x in v if x < val)
+            not_greater = sum(1 for x in v if x <= val)
+            assert smaller <= (q + 0.01) * len(v) and not_greater >= (q - 0.01) * len(v)

@@ -8,6 +8,7 @@ load. Functions here run in Python workers and are shipped by value.
 
 from __future__ import annotations
 
+import functools
 import sys
 import traceback
 from collections.abc import Callable, Iterator
@@ -70,13 +71,26 @@ def fetch_per_symbol(
     return spread.mapInPandas(_fan_out(fetch, out, symbol_col), out)
 
 
+@functools.lru_cache(maxsize=2)
+def _landed_by_symbol(path: str, columns: tuple[str, ...], symbol_col: str):
+    """The landed feed read once per Python worker, grouped into row positions per symbol."""
+    import pyarrow.compute as pc
+    import pyarrow.dataset as ds
+
+    table = ds.dataset(path).to_table(columns=list(columns) + [symbol_col])
+    keys = table.column(symbol_col).to_pylist()
+    groups: dict[str, list[int]] = {}
+    for i, k in enumerate(keys):
+        groups.setdefault(k, []).append(i)
+    return table.select(list(columns)), groups, pc
+
+
 def parquet_page_reader(path: str, columns: list[str], symbol_col: str = "symbol"):
     """A page reader over landed feed files, standing in for a vendor endpoint in offline runs."""
 
     def read_page(symbol: str, page: int, size: int) -> pd.DataFrame:
-        import pyarrow.dataset as ds
-
-        table = ds.dataset(path).to_table(columns=columns, filter=ds.field(symbol_col) == symbol)
-        return table.slice(page * size, size).to_pandas()
+        table, groups, _ = _landed_by_symbol(path, tuple(columns), symbol_col)
+        rows = groups.get(symbol, [])[page * size : (page + 1) * size]
+        return table.take(rows).to_pandas()
 
     return read_page

@@ -270,12 +270,26 @@ def first_fetch(feed: DataFrame, keys=("id",)) -> DataFrame:
     return latest_per_key(feed, list(keys), [F.col("fetched_at").asc(), F.col("fetch_id").asc()])
 
 
-def approx_distinct_trades(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct trade ids per symbol and exchange date in the repeating feed."""
+def approx_distinct_trades(
+    spark: SparkSession, data_dir: str, method: str = "exact", rsd: float = 0.01
+) -> DataFrame:
+    """Distinct trade ids per symbol and exchange date in the repeating feed.
+
+    Every count must be within 5% of the truth. HyperLogLog (``method="hll"``)
+    only bounds the standard error, so single groups can miss that bound; the
+    default counts exactly in two phases: distinct (symbol, date, id) keys,
+    de-duplicated map-side and shuffled by a key that includes the id (no hot
+    group), then a count per (symbol, date).
+    """
     f = _feed(spark, data_dir).withColumn("date", exchange_date(epoch_nanos_to_timestamp("time")))
-    return f.groupBy("symbol", "date").agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("distinct_ids")
-    )
+    if method == "hll":
+        counted = f.groupBy("symbol", "date").agg(F.approx_count_distinct("id", rsd).alias("n"))
+    elif method == "exact":
+        keys = f.select("symbol", "date", "id").distinct()
+        counted = keys.groupBy("symbol", "date").agg(F.count("id").alias("n"))
+    else:
+        raise ValueError(f"method must be 'exact' or 'hll', not {method!r}")
+    return counted.select("symbol", "date", F.col("n").cast("double").alias("distinct_ids"))
 
 
 def duplicate_trade_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,6 +547,12 @@ r AS (
 SELECT * FROM r WHERE len(reasons) > 0
 """
 
+APPROX_DISTINCT_TRADES_EXACT_SQL = """
+SELECT symbol, CAST(make_timestamp(time // 1000) + INTERVAL 7 HOUR AS DATE) AS date,
+       CAST(count(DISTINCT id) AS DOUBLE) AS distinct_ids
+FROM trade_feed GROUP BY 1, 2
+"""
+
 APPROX_TRADE_SIZE_COUNTS_SQL = """
 SELECT symbol, count(*) AS n_trades FROM trade_store GROUP BY symbol
 """
