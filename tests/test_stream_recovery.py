@@ -63,3 +63,26 @@ def test_landing_equals_batch_pass_across_restarts(spark, small_dir, workdir):
     expect = decode_trade_changes(spark.read.schema(BROKER_RECORD).parquet(src)).drop("timestamp")
     cols = got.columns
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(expect.select(*cols), cols), "lake")
+
+
+def test_upsert_stream_compacts_and_matches_batch_merge(spark, small_dir, workdir):
+    from tickflow.operators.changes import apply_changes, decode_trade_changes
+    from tickflow.streaming import live
+    from tickflow.streaming.runner import run_available
+
+    src = f"{workdir}/records"
+    _split(spark, f"{small_dir}/cdc_records.parquet", src, BROKER_RECORD, 5)
+    store = spark.read.parquet(f"{small_dir}/trade_store.parquet")
+    root = f"{workdir}/upsert"
+    stream = topic_stream(spark, landed_path=src, max_files_per_trigger=1)
+    writer = stream.writeStream.foreachBatch(
+        lambda df, bid: live.upsert_batch(df, bid, store, root, compact_every=2)
+    ).option("checkpointLocation", f"{workdir}/ck")
+    run_available(writer)
+    from tickflow.sinks.batches import list_batches
+
+    assert list_batches(spark, f"{root}/compacted") == [1, 3]
+    got = live.upserted_table(spark, root, store)
+    expect = apply_changes(store, decode_trade_changes(spark.read.parquet(src), with_last_modified=True))
+    cols = got.columns
+    assert_same_rows(rows_of_spark(got, cols), rows_of_spark(expect.select(*cols), cols), "upsert")

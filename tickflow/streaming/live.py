@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from tickflow.config import UPSERT_OPS, new_work_dir
 from tickflow.functions.numbers import numeric_id
@@ -14,7 +22,7 @@ from tickflow.operators.ranking import latest_per_key
 from tickflow.plans.change_log import APPLY_CHANGES_TO_STORE_SQL
 from tickflow.plans.change_log import DECODED_LOG_SQL
 from tickflow.schemas import TRADE_FEED, TRADE_STORE
-from tickflow.sinks.batches import read_batches, read_latest_version, write_batch
+from tickflow.sinks.batches import batch_path, list_batches, read_batches, read_latest_version, write_batch
 from tickflow.sources.streams import parquet_stream, topic_stream
 from tickflow.sources.tables import read_table, table_path
 from tickflow.streaming.runner import run_available
@@ -129,34 +137,92 @@ def stream_bars_1m(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 # ---------------------------------------------------------- table upserts
 
+CHANGE_LOG_SCHEMA = StructType(
+    [
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("timestamp", TimestampType()),
+        StructField("op", StringType()),
+        StructField("row_key", StringType()),
+        StructField("symbol", StringType()),
+        StructField("time", TimestampType()),
+        StructField("price", DecimalType(18, 2)),
+        StructField("volume", LongType()),
+        StructField("match_type", StringType()),
+        StructField("id", StringType()),
+        StructField("last_modified", TimestampType()),
+    ]
+)
+COMPACT_EVERY = 10
+
+
+def _latest_changes(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """Latest change per key among committed batches: the newest compacted change
+    state plus every change logged after it (deletes are kept as changes)."""
+    snaps = [b for b in list_batches(spark, f"{root}/compacted") if before is None or b < before]
+    start = snaps[-1] if snaps else None
+    parts = [] if start is None else [batch_path(f"{root}/compacted", start)]
+    parts += [
+        batch_path(f"{root}/changes", b)
+        for b in list_batches(spark, f"{root}/changes")
+        if (start is None or b > start) and (before is None or b < before)
+    ]
+    if not parts:
+        return spark.createDataFrame([], CHANGE_LOG_SCHEMA)
+    return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(*parts)
+
+
+def compact_change_log(changes: DataFrame) -> DataFrame:
+    """One change per key: the greatest offset decides, as the broker commits them."""
+    return latest_per_key(
+        changes.where(F.col("row_key").isNotNull()),
+        ["row_key"],
+        [F.col("offset").desc(), F.col("partition").desc()],
+    )
+
+
+def upserted_table(spark: SparkSession, root: str, base_table: DataFrame, before: int | None = None) -> DataFrame:
+    """The trade table as of the committed micro-batches (those before ``before``, if given).
+
+    Merge on read: the base table with the compacted change state and every
+    later change applied; per key the greatest offset decides, whatever order
+    the batches arrived in.
+    """
+    return apply_changes(base_table, _latest_changes(spark, root, before))
+
 
-def upsert_batch(batch: DataFrame, batch_id: int, base_table: DataFrame, table_dir: str, quarantine_dir: str) -> None:
-    """Merge one micro-batch of changes into the trade table as a new table version.
+def upsert_batch(
+    batch: DataFrame, batch_id: int, base_table: DataFrame, root: str, compact_every: int = COMPACT_EVERY
+) -> None:
+    """Log one micro-batch of decoded changes; every ``compact_every`` batches, compact the log.
 
-    Version N is derived from version N-1 (or the base table) and batch N only,
-    so a replayed batch rewrites the same version and changes nothing further.
+    A micro-batch writes only its own changes (and quarantined records), so its
+    cost follows the batch size, not the table size; compaction keeps one change
+    per key, bounded by the number of keys ever changed. Every folder is derived
+    from committed batches only, so a replayed batch rewrites the same content.
     """
     spark = batch.sparkSession
     batch = batch.persist()
-    write_batch(quarantine_records(batch), quarantine_dir, batch_id)
-    prev = read_latest_version(spark, table_dir, TRADE_STORE, before=batch_id)
-    current = base_table if prev is None else prev
-    changes = decode_trade_changes(batch, with_last_modified=True)
-    write_batch(apply_changes(current, changes), table_dir, batch_id)
+    write_batch(quarantine_records(batch), f"{root}/quarantine", batch_id)
+    write_batch(decode_trade_changes(batch, with_last_modified=True), f"{root}/changes", batch_id)
     batch.unpersist()
+    if (batch_id + 1) % compact_every == 0:
+        state = compact_change_log(_latest_changes(spark, root, before=batch_id + 1))
+        write_batch(state, f"{root}/compacted", batch_id)
 
 
-def stream_cdc_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_cdc_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Apply the change stream continuously to the trade table: upserts and removals."""
     base = out_dir or new_work_dir(spark, "cdc_upsert")
     store = read_table(spark, data_dir, "trade_store")
     records = topic_stream(spark, landed_path=table_path(data_dir, "cdc_records"), max_files_per_trigger=1)
     writer = records.writeStream.foreachBatch(
-        lambda df, bid: upsert_batch(df, bid, store, f"{base}/table", f"{base}/quarantine")
+        lambda df, bid: upsert_batch(df, bid, store, base, compact_every)
     ).option("checkpointLocation", f"{base}/checkpoint")
     run_available(writer)
-    latest = read_latest_version(spark, f"{base}/table", TRADE_STORE)
-    return latest if latest is not None else store
+    return upserted_table(spark, base, store)
 
 
 # ----------------------------------------------------------------------------
