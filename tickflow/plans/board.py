@@ -19,7 +19,7 @@ def board_spread_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _board(spark, data_dir)
     bid, ask = F.col("bid_ask.bid_1_price"), F.col("bid_ask.ask_1_price")
     quoted = bid.isNotNull() & ask.isNotNull()
-    spread = (ask - bid) / ((ask + bid) / F.lit(2.0)) * F.lit(10_000.0)
+    spread = F.try_divide(ask - bid, (ask + bid) / F.lit(2.0)) * F.lit(10_000.0)
     return b.groupBy(
         F.col("listing.symbol").alias("symbol"), exchange_date("fetched_at").alias("date")
     ).agg(

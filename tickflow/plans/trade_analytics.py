@@ -47,7 +47,7 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
         "date",
         "close_price",
         prev.alias("prev_close"),
-        (F.col("close_price").cast("double") / prev.cast("double") - F.lit(1.0)).alias("daily_return"),
+        (F.try_divide(F.col("close_price").cast("double"), prev.cast("double")) - F.lit(1.0)).alias("daily_return"),
     )
 
 
@@ -139,7 +139,7 @@ def live_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
         "symbol",
         "time",
         cum_volume.alias("cum_volume"),
-        (cum_value.cast("double") / cum_volume.cast("double")).alias("vwap"),
+        F.try_divide(cum_value.cast("double"), cum_volume.cast("double")).alias("vwap"),
     )
 
 

@@ -52,11 +52,11 @@ def daily_features(trades: DataFrame) -> DataFrame:
         "symbol",
         "date",
         "close_price",
-        F.coalesce(close / lag1 - 1, F.lit(0.0)).alias("ret_1d"),
-        F.coalesce(close / lag5 - 1, F.lit(0.0)).alias("ret_5d"),
-        (sma5 / sma20 - 1).alias("sma_ratio"),
-        ((F.col("high") - F.col("low")).cast("double") / close).alias("range_pct"),
-        F.coalesce(F.col("volume").cast("double") / vol5 - 1, F.lit(0.0)).alias("volume_ratio"),
+        F.coalesce(F.try_divide(close, lag1) - 1, F.lit(0.0)).alias("ret_1d"),
+        F.coalesce(F.try_divide(close, lag5) - 1, F.lit(0.0)).alias("ret_5d"),
+        (F.try_divide(sma5, sma20) - 1).alias("sma_ratio"),
+        F.coalesce(F.try_divide((F.col("high") - F.col("low")).cast("double"), close), F.lit(0.0)).alias("range_pct"),
+        F.coalesce(F.try_divide(F.col("volume").cast("double"), vol5) - 1, F.lit(0.0)).alias("volume_ratio"),
         F.when(flow_total > 0, (F.col("buy") - F.col("sell")).cast("double") / flow_total)
         .otherwise(0.0)
         .alias("imbalance"),
