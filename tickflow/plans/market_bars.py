@@ -85,9 +85,17 @@ def newest_page_per_symbol(spark: SparkSession, data_dir: str, page_size: int =
 # ---------------------------------------------------------------- vendor bars
 
 
+def exchange_day_start_nanos(d: dt.date) -> int:
+    """Epoch nanoseconds of exchange-local midnight starting date ``d``."""
+    return ((d - dt.date(1970, 1, 1)).days * 86_400 - 7 * 3600) * 1_000_000_000
+
+
 def bar_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor bar deliveries with the minute start as a timestamp and a ``closed`` flag."""
-    feed = read_table(spark, data_dir, "bar_feed")
+    return with_bar_time(read_table(spark, data_dir, "bar_feed"))
+
+
+def with_bar_time(feed: DataFrame) -> DataFrame:
     t = epoch_nanos_to_timestamp("time")
     return feed.withColumn("time", t).withColumn(
         "closed", F.col("fetched_at") >= F.col("time") + F.expr("INTERVAL 1 MINUTE")
@@ -108,8 +116,15 @@ def bar_history_range(
     end: dt.date = dt.date(2024, 3, 15),
 ) -> DataFrame:
     """One symbol's minute bars between two exchange dates (inclusive), latest delivery each."""
-    d = bar_deliveries(spark, data_dir).where(F.col("symbol") == F.lit(symbol))
-    d = d.where(exchange_date("time").between(F.lit(start), F.lit(end)))
+    # The date range becomes a range on the raw nanosecond column, so the
+    # filter reaches the Parquet scan; times are truncated to microseconds
+    # afterwards, which keeps every bar on the same side of a day boundary.
+    lo = exchange_day_start_nanos(start)
+    hi = exchange_day_start_nanos(end + dt.timedelta(days=1))
+    feed = read_table(spark, data_dir, "bar_feed").where(
+        (F.col("symbol") == F.lit(symbol)) & (F.col("time") >= lo) & (F.col("time") < hi)
+    )
+    d = with_bar_time(feed)
     return _latest_delivery(d).select("time", "open", "high", "low", "close", "volume")
 
 

@@ -99,39 +99,40 @@ def ema_trend(spark: SparkSession, data_dir: str, span: int = EMA_SPAN) -> DataF
 def live_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running volume and VWAP per symbol through each exchange day, one row per trade.
 
-    Trades are windowed per (symbol, date, hour) so one busy symbol-day is split
-    over many tasks; each hour's running sums are then offset by the totals of
-    the earlier hours of the same day, computed on a small per-hour table.
+    Trades are windowed per (symbol, date, minute) so one busy symbol-day is
+    split over many tasks; each minute's running sums are then offset by the
+    totals of the earlier minutes of the same day, computed on a per-minute
+    table (at most 1,440 rows per symbol and day).
     """
     t = _store(spark, data_dir).select("id", "symbol", "time", "price", "volume")
     t = t.withColumns(
         {
             "date": exchange_date("time"),
-            "hour": integral_div(exchange_seconds_of_day("time"), 3600).cast("int"),
+            "chunk": integral_div(exchange_seconds_of_day("time"), 60).cast("int"),
             "value": F.col("price") * F.col("volume"),
         }
     )
     order = [F.col("time"), numeric_id("id"), F.col("id")]
-    running = Window.partitionBy("symbol", "date", "hour").orderBy(*order).rowsBetween(
+    running = Window.partitionBy("symbol", "date", "chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     within = t.withColumns(
         {"cv": F.sum("volume").over(running), "cval": F.sum("value").over(running)}
     )
-    hourly = t.groupBy("symbol", "date", "hour").agg(
-        F.sum("volume").alias("hv"), F.sum("value").alias("hval")
+    per_chunk = t.groupBy("symbol", "date", "chunk").agg(
+        F.sum("volume").alias("cv_total"), F.sum("value").alias("cval_total")
     )
-    before = Window.partitionBy("symbol", "date").orderBy("hour").rowsBetween(
+    before = Window.partitionBy("symbol", "date").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = hourly.select(
+    offsets = per_chunk.select(
         "symbol",
         "date",
-        "hour",
-        F.coalesce(F.sum("hv").over(before), F.lit(0)).alias("ov"),
-        F.coalesce(F.sum("hval").over(before), F.lit(0)).alias("oval"),
+        "chunk",
+        F.coalesce(F.sum("cv_total").over(before), F.lit(0)).alias("ov"),
+        F.coalesce(F.sum("cval_total").over(before), F.lit(0)).alias("oval"),
     )
-    j = within.join(offsets, ["symbol", "date", "hour"])
+    j = within.join(offsets, ["symbol", "date", "chunk"])
     cum_volume = (F.col("cv") + F.col("ov")).cast("bigint")
     cum_value = F.col("cval") + F.col("oval")
     return j.select(
@@ -344,10 +345,14 @@ def validate_trade_feed(spark: SparkSession, data_dir: str, out_dir: str | None
     f = _feed(spark, data_dir).dropDuplicates(["fetch_id", "id"])
     known = read_table(spark, data_dir, "company_store").select("symbol").distinct()
     known = known.withColumn("known", F.lit(True))
-    by_id = Window.partitionBy("id")
-    f = f.join(bounded_broadcast(known), "symbol", "left").withColumn(
-        "conflict", F.min("symbol").over(by_id) != F.max("symbol").over(by_id)
+    # Ids seen under more than one symbol: a partial aggregate per id, so the
+    # many copies of a repeatedly fetched id never gather in one task.
+    conflicts = (
+        f.groupBy("id")
+        .agg((F.min("symbol") != F.max("symbol")).alias("conflict"))
+        .where("conflict")
     )
+    f = f.join(bounded_broadcast(known), "symbol", "left").join(conflicts, "id", "left")
     reasons = F.array_sort(
         F.array_compact(
             F.array(
