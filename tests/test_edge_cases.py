@@ -276,3 +276,20 @@ def test_failing_symbol_yields_error_row(spark):
     assert sorted(r.symbol for r in rows if r.error is None) == ["AAA", "AAA", "CCC", "CCC"]
     errors = [r for r in rows if r.error is not None]
     assert len(errors) == 1 and errors[0].symbol == "BAD" and "vendor refused" in errors[0].error
+
+
+def test_table_loads_append_only_new_rows_and_rerun_adds_nothing(spark, sf_dir, workdir):
+    import os
+
+    now = dt.datetime(2024, 5, 1, tzinfo=UTC)
+    first = D.load_trades(spark, sf_dir, now=now)
+    path = first.inputFiles()[0].rsplit("/", 1)[0]
+    n = first.count()
+    files = len(os.listdir(path.replace("file:", "")))
+    again = D.load_trades(spark, sf_dir, now=dt.datetime(2024, 5, 2, tzinfo=UTC), table_dir=path)
+    assert again.count() == n
+    assert again.where(F.col("last_modified") > F.lit(now)).count() == 0
+    assert len(os.listdir(path.replace("file:", ""))) >= files
+    bars = D.load_bars(spark, sf_dir)
+    bar_path = bars.inputFiles()[0].rsplit("/", 1)[0]
+    assert D.load_bars(spark, sf_dir, table_dir=bar_path).count() == bars.count()

@@ -19,9 +19,9 @@ from tickflow.functions.numbers import price_half_up
 from tickflow.functions.time import epoch_nanos_to_timestamp
 from tickflow.operators import universe as U
 from tickflow.operators.flatten import conform_to_target, flatten_columns
-from tickflow.operators.loads import insert_if_absent
+from tickflow.operators.loads import insert_if_absent, insert_into_table
 from tickflow.schemas import BAR_HISTORY, PRICE_BOARD_TABLE_COLUMNS, TRADE_STORE, TRADE_STORE_COLUMNS
-from tickflow.sinks.files import append_parquet, write_new_version
+from tickflow.sinks.files import append_parquet
 from tickflow.sources.tables import read_table
 
 BAR_HISTORY_COLUMNS = tuple(f.name for f in BAR_HISTORY.fields)
@@ -61,29 +61,44 @@ def load_trade_batch(store: DataFrame, candidates: DataFrame, keys=("id",)) -> D
     return table.select(*TRADE_STORE_COLUMNS)
 
 
-def _write_table(spark: SparkSession, df: DataFrame, name: str, schema, out_dir: str | None) -> DataFrame:
-    path = out_dir or new_work_dir(spark, name)
-    write_new_version(df, path)
-    return spark.read.schema(schema).parquet(path)
+def _table_folder(spark: SparkSession, initial: DataFrame, name: str, table_dir: str | None) -> str:
+    """The table folder to load into: ``table_dir`` if given, else a new folder holding ``initial``."""
+    if table_dir is not None:
+        return table_dir
+    path = new_work_dir(spark, name)
+    initial.write.parquet(path)
+    return path
 
 
-def load_trades(spark: SparkSession, data_dir: str, now: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
-    """Load fetched trades of active symbols, inserting only unseen ids, into a new table version."""
+def load_trades(
+    spark: SparkSession,
+    data_dir: str,
+    now: dt.datetime | None = None,
+    table_dir: str | None = None,
+) -> DataFrame:
+    """Load fetched trades of active symbols, inserting only unseen ids; returns the table.
+
+    With ``table_dir`` the trade table is that Parquet folder and only new rows
+    are appended to it; otherwise a new table folder starts from trade_store.
+    """
     company = read_table(spark, data_dir, "company_store")
     feed = U.restrict_to_universe(read_table(spark, data_dir, "trade_feed"), U.active_symbols(company))
-    table = load_trade_batch(read_table(spark, data_dir, "trade_store"), trade_candidates(feed, now))
-    return _write_table(spark, table, "trade_table", TRADE_STORE, out_dir)
+    path = _table_folder(spark, read_table(spark, data_dir, "trade_store"), "trade_table", table_dir)
+    insert_into_table(path, trade_candidates(feed, now), ["id"], first_fetch_order(), TRADE_STORE)
+    return spark.read.schema(TRADE_STORE).parquet(path)
 
 
 def insert_if_absent_by_symbol_id(
-    spark: SparkSession, data_dir: str, now: dt.datetime | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: dt.datetime | None = None,
+    table_dir: str | None = None,
 ) -> DataFrame:
     """Load fetched trades keyed by (symbol, id): one id under two symbols makes two trades."""
     feed = read_table(spark, data_dir, "trade_feed")
-    table = load_trade_batch(
-        read_table(spark, data_dir, "trade_store"), trade_candidates(feed, now), ("symbol", "id")
-    )
-    return _write_table(spark, table, "trade_table", TRADE_STORE, out_dir)
+    path = _table_folder(spark, read_table(spark, data_dir, "trade_store"), "trade_table", table_dir)
+    insert_into_table(path, trade_candidates(feed, now), ["symbol", "id"], first_fetch_order(), TRADE_STORE)
+    return spark.read.schema(TRADE_STORE).parquet(path)
 
 
 def closed_bar_candidates(bar_feed: DataFrame) -> DataFrame:
@@ -113,14 +128,14 @@ def load_bar_batch(history: DataFrame, candidates: DataFrame) -> DataFrame:
     return table.select(*BAR_HISTORY_COLUMNS)
 
 
-def load_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_bars(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load closed minute bars of active VN100 companies into bar history without duplicates."""
     company = read_table(spark, data_dir, "company_store")
     universe = U.active_index_symbols(company, INDEX_VN100)
     feed = U.restrict_to_universe(read_table(spark, data_dir, "bar_feed"), universe)
-    history = spark.createDataFrame([], BAR_HISTORY)
-    table = load_bar_batch(history, closed_bar_candidates(feed))
-    return _write_table(spark, table, "bar_history", BAR_HISTORY, out_dir)
+    path = _table_folder(spark, spark.createDataFrame([], BAR_HISTORY), "bar_history", table_dir)
+    insert_into_table(path, closed_bar_candidates(feed), ["symbol", "time"], first_fetch_order(), BAR_HISTORY)
+    return spark.read.schema(BAR_HISTORY).parquet(path)
 
 
 def flatten_board(spark: SparkSession, data_dir: str) -> DataFrame:
