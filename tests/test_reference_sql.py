@@ -72,6 +72,8 @@ CASES = [
     (D.load_price_board, D.LOAD_PRICE_BOARD_SQL),
     (B.board_spread_stats, B.BOARD_SPREAD_STATS_SQL),
     (B.price_limit_hits, B.PRICE_LIMIT_HITS_SQL),
+    (B.foreign_flow_daily, B.FOREIGN_FLOW_DAILY_SQL),
+    (B.book_depth_imbalance, B.BOOK_DEPTH_IMBALANCE_SQL),
 ]
 
 # Jobs whose stamp column is the load's clock: compared on every other column.
