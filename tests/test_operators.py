@@ -123,3 +123,29 @@ def test_trade_size_quantiles_meet_rank_bound(spark, sf_dir):
             smaller = sum(1 for x in v if x < val)
             not_greater = sum(1 for x in v if x <= val)
             assert smaller <= (q + 0.01) * len(v) and not_greater >= (q - 0.01) * len(v)
+
+
+def test_ema_fold_equals_full_recurrence_on_long_series(spark):
+    import random
+
+    from tickflow.plans.trade_analytics import ema_column, ema_lookback
+
+    alpha = 2.0 / 11
+    random.seed(7)
+    rows = []
+    for sym, n in (("LONG", 1500), ("SHORT", 3)):
+        price = 100.0
+        for d in range(n):
+            price *= 1 + random.uniform(-0.05, 0.05)
+            rows.append((sym, d, round(price, 2)))
+    df = spark.createDataFrame(rows, "symbol string, d int, close double")
+    got = {
+        (r.symbol, r.d): r.e
+        for r in df.select("symbol", "d", ema_column("close", "d", ["symbol"], alpha).alias("e")).collect()
+    }
+    assert ema_lookback(alpha) < 1500
+    for sym in ("LONG", "SHORT"):
+        prev = None
+        for s, d, c in sorted(r for r in rows if r[0] == sym):
+            prev = c if prev is None else alpha * c + (1 - alpha) * prev
+            assert got[(s, d)] == prev

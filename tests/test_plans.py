@@ -57,7 +57,7 @@ LAZY_JOBS = [
 ]
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
-PYTHON_ALLOWED = {"ema_trend"}
+PYTHON_ALLOWED: set[str] = set()
 
 
 def plan_text(df) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from tickflow.functions.time import (
     is_weekday,
 )
 from tickflow.operators.ranking import global_row_number, latest_per_key, top_n_per_key
-from tickflow.operators.sequential import ema_by_date
 from tickflow.operators.universe import bounded_broadcast
 from tickflow.schemas import TRADE_STORE_COLUMNS, TURNOVER
 from tickflow.sources.tables import read_table
@@ -82,17 +82,37 @@ def moving_average_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 EMA_SPAN = 10
 
 
-def ema_trend(spark: SparkSession, data_dir: str, span: int = EMA_SPAN) -> DataFrame:
-    """Exponential moving average of daily closes by its recurrence, a = 2 / (span + 1).
+def ema_lookback(alpha: float, negligible: float = 1e-30) -> int:
+    """Rows after which a close's weight (1 - alpha)^k is below ``negligible``."""
+    return math.ceil(math.log(negligible) / math.log(1.0 - alpha))
+
 
-    The recurrence is sequential, so each symbol's daily closes (one row per
-    trading day, however many trades) go through a small pandas loop.
+def ema_column(value: str, order: str, keys: list[str], alpha: float) -> "F.Column":
+    """EMA by its recurrence e[0] = v[0], e[i] = alpha * v[i] + (1 - alpha) * e[i - 1].
+
+    Each row folds the recurrence over its last ``ema_lookback`` values with the
+    same operations in the same order. A value that far back weighs less than
+    1e-30 of the result, far below double precision, so once the start value
+    has decayed the doubles agree with the full sequence, and rows near the
+    start of a series see the whole series. The fold runs in the JVM over a
+    bounded frame, whatever the length of the history.
     """
+    n = ema_lookback(alpha)
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-n, Window.currentRow)
+    vals = F.collect_list(F.col(value).cast("double")).over(w)
+    return F.aggregate(
+        F.slice(vals, 2, n + 1),
+        vals[0],
+        lambda acc, x: F.lit(alpha) * x + F.lit(1.0 - alpha) * acc,
+    )
+
+
+def ema_trend(spark: SparkSession, data_dir: str, span: int = EMA_SPAN) -> DataFrame:
+    """Exponential moving average of daily closes by its recurrence, a = 2 / (span + 1)."""
     alpha = 2.0 / (span + 1)
     closes = daily_closes(_store(spark, data_dir))
-    return closes.groupBy("symbol").applyInPandas(
-        ema_by_date(alpha, "close_price", "ema_10"),
-        "symbol string, date date, close_price decimal(18,2), ema_10 double",
+    return closes.select(
+        "symbol", "date", "close_price", ema_column("close_price", "date", ["symbol"], alpha).alias("ema_10")
     )
 
 
