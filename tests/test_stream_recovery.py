@@ -86,3 +86,37 @@ def test_upsert_stream_compacts_and_matches_batch_merge(spark, small_dir, workdi
     expect = apply_changes(store, decode_trade_changes(spark.read.parquet(src), with_last_modified=True))
     cols = got.columns
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(expect.select(*cols), cols), "upsert")
+
+
+def test_trade_dedup_restart_emits_no_id_twice(spark, small_dir, workdir):
+    from tickflow.schemas import TRADE_FEED
+    from tickflow.sources.streams import parquet_stream
+    from tickflow.streaming import live
+    from tickflow.streaming.runner import run_available
+
+    src = f"{workdir}/feed"
+    # Files in fetch order, as polls land.
+    (
+        spark.read.schema(TRADE_FEED).parquet(f"{small_dir}/trade_feed.parquet")
+        .repartitionByRange(4, "fetch_id")
+        .write.parquet(src)
+    )
+    out, ck = f"{workdir}/dedup", f"{workdir}/ck"
+
+    def run(trigger_once: bool):
+        feed = parquet_stream(spark, src, TRADE_FEED, 1)
+        w = feed.writeStream.foreachBatch(lambda df, bid: live.dedup_batch(df, bid, out)).option(
+            "checkpointLocation", ck
+        )
+        if trigger_once:
+            w.trigger(once=True).start().awaitTermination()
+        else:
+            run_available(w)
+
+    run(True)
+    run(False)
+    got = read_batches(spark, out, live.DEDUP_SCHEMA)
+    ids = [r.id for r in got.select("id").collect()]
+    assert len(ids) == len(set(ids))
+    feed = spark.read.schema(TRADE_FEED).parquet(src)
+    assert set(ids) == {r.id for r in feed.select("id").distinct().collect()}
