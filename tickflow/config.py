@@ -56,9 +56,8 @@ def scratch_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor shares"
             )
-        root = tempfile.mkdtemp(prefix="tickflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
