@@ -178,14 +178,22 @@ def buy_sell_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_turnover(spark: SparkSession, data_dir: str, group: str = INDEX_VN100) -> DataFrame:
-    """Daily traded value of an index's members under the membership in force each day."""
-    trades = _store(spark, data_dir).withColumn("date", exchange_date("time"))
+    """Daily traded value of an index's members under the membership in force each day.
+
+    Trades are reduced once, map-side first, to one row per (date, symbol);
+    the membership lookup and the per-date totals then work on that table.
+    """
+    trades = _store(spark, data_dir)
+    per = trades.groupBy(exchange_date("time").alias("date"), "symbol").agg(
+        F.sum("volume").alias("volume"),
+        F.sum(F.col("price") * F.col("volume")).alias("turnover"),
+    )
     members = read_table(spark, data_dir, "group_members").where(F.col("group_symbol") == group)
     # Membership in force on each trading date: an as-of lookup done as one
     # ordered pass over a table with one row per date (trading or snapshot),
     # where a snapshot taken on a date sorts before that date's trades.
     snaps = members.select(F.col("as_of").alias("date"), F.col("as_of"), F.lit(0).alias("__k")).distinct()
-    dates = trades.select("date").distinct().select(
+    dates = per.select("date").distinct().select(
         "date", F.lit(None).cast("date").alias("as_of"), F.lit(1).alias("__k")
     )
     upto = Window.orderBy("date", "__k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -198,11 +206,11 @@ def index_turnover(spark: SparkSession, data_dir: str, group: str = INDEX_VN100)
     day_members = in_force.join(members.select("as_of", "symbol").distinct(), "as_of").select(
         "date", "symbol"
     )
-    traded = trades.join(bounded_broadcast(day_members, 5_000_000), ["date", "symbol"], "left_semi")
+    traded = per.join(day_members, ["date", "symbol"])
     agg = traded.groupBy("date").agg(
-        F.count_distinct("symbol").alias("members_traded"),
+        F.count(F.lit(1)).alias("members_traded"),
         F.sum("volume").alias("volume"),
-        F.sum(F.col("price") * F.col("volume")).cast(TURNOVER).alias("turnover"),
+        F.sum("turnover").cast(TURNOVER).alias("turnover"),
     )
     out = in_force.select("date").join(agg, "date", "left")
     return out.select(
