@@ -8,7 +8,6 @@ load. Functions here run in Python workers and are shipped by value.
 
 from __future__ import annotations
 
-import functools
 import sys
 import traceback
 from collections.abc import Callable, Iterator
@@ -71,26 +70,30 @@ def fetch_per_symbol(
     return spread.mapInPandas(_fan_out(fetch, out, symbol_col), out)
 
 
-@functools.lru_cache(maxsize=2)
-def _landed_by_symbol(path: str, columns: tuple[str, ...], symbol_col: str):
-    """The landed feed read once per Python worker, grouped into row positions per symbol."""
-    import pyarrow.compute as pc
-    import pyarrow.dataset as ds
+def parquet_page_reader(path: str, columns: list[str], symbol_col: str = "symbol"):
+    """A page reader over landed feed files, standing in for a vendor endpoint in offline runs.
 
-    table = ds.dataset(path).to_table(columns=list(columns) + [symbol_col])
-    keys = table.column(symbol_col).to_pylist()
-    groups: dict[str, list[int]] = {}
-    for i, k in enumerate(keys):
-        groups.setdefault(k, []).append(i)
-    return table.select(list(columns)), groups, pc
+    The files are read once per task (the reader is shipped by value with an
+    empty cache) and indexed by symbol; each page is a slice of that index.
+    """
+    cache: dict = {}
 
+    def load():
+        if not cache:
+            import pyarrow.dataset as ds
 
-def parquet_page_reader(path: str, columns: list[str], symbol_col: str = "symbol"):
-    """A page reader over landed feed files, standing in for a vendor endpoint in offline runs."""
+            table = ds.dataset(path).to_table(columns=list(columns) + [symbol_col])
+            groups: dict[str, list[int]] = {}
+            for i, k in enumerate(table.column(symbol_col).to_pylist()):
+                groups.setdefault(k, []).append(i)
+            cache["table"], cache["groups"] = table.select(list(columns)), groups
+        return cache["table"], cache["groups"]
 
     def read_page(symbol: str, page: int, size: int) -> pd.DataFrame:
-        table, groups, _ = _landed_by_symbol(path, tuple(columns), symbol_col)
+        import pyarrow as pa
+
+        table, groups = load()
         rows = groups.get(symbol, [])[page * size : (page + 1) * size]
-        return table.take(rows).to_pandas()
+        return table.take(pa.array(rows, type=pa.int64())).to_pandas()
 
     return read_page
