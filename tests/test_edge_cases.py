@@ -293,3 +293,18 @@ def test_table_loads_append_only_new_rows_and_rerun_adds_nothing(spark, sf_dir,
     bars = D.load_bars(spark, sf_dir)
     bar_path = bars.inputFiles()[0].rsplit("/", 1)[0]
     assert D.load_bars(spark, sf_dir, table_dir=bar_path).count() == bars.count()
+
+
+def test_new_versions_refuse_inputs_and_stream_sinks(spark, workdir):
+    import os
+
+    from tickflow.sinks.files import write_new_version
+
+    df = spark.range(3)
+    with pytest.raises(ValueError):
+        write_new_version(df, f"{workdir}/in", inputs=(f"{workdir}/in",))
+    os.makedirs(f"{workdir}/stream/_spark_metadata")
+    with pytest.raises(ValueError):
+        write_new_version(df, f"{workdir}/stream")
+    write_new_version(df.withColumn("d", F.lit("x")), f"{workdir}/ok", partition_by=["d"])
+    assert os.path.isdir(f"{workdir}/ok/d=x")

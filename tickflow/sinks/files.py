@@ -24,7 +24,9 @@ def _is_stream_sink(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/" + STREAM_METADATA)))
 
 
-def write_new_version(df: DataFrame, path: str, inputs: tuple[str, ...] = ()) -> None:
+def write_new_version(
+    df: DataFrame, path: str, inputs: tuple[str, ...] = (), partition_by: list[str] | None = None
+) -> None:
     """Write ``df`` as a new lake version folder.
 
     Refuses to replace one of the job's own inputs or a folder a streaming query
@@ -36,7 +38,10 @@ def write_new_version(df: DataFrame, path: str, inputs: tuple[str, ...] = ()) ->
         raise ValueError(f"refusing to overwrite an input of the same job: {path}")
     if _is_stream_sink(df.sparkSession, path):
         raise ValueError(f"refusing to overwrite a streaming sink folder: {path}")
-    df.write.mode("overwrite").parquet(path)
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
 
 
 def append_csv(df: DataFrame, path: str) -> None:
