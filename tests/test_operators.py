@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickflow.functions.time import trading_date_text
 from tickflow.operators import columns as X

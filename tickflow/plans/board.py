@@ -47,10 +47,15 @@ def foreign_flow_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The board's foreign counters accumulate through the day, so the day's
     figures are those of its last snapshot carrying them (greatest fetched_at,
-    then greater fetch_id); one partial aggregate per (symbol, date) finds it.
+    then greater fetch_id, then the larger counters, which only grow during a
+    day); one partial aggregate per (symbol, date) finds it.
     """
     b = _board(spark, data_dir).where(F.col("foreign").isNotNull())
-    order = F.struct(F.col("fetched_at"), F.col("fetch_id"))
+    order = F.struct(
+        F.col("fetched_at"),
+        F.col("fetch_id"),
+        *[F.coalesce(F.col(f"foreign.{c}"), F.lit(-1)) for c in ("buy_volume", "sell_volume", "room")],
+    )
     day = b.groupBy(
         F.col("listing.symbol").alias("symbol"), exchange_date("fetched_at").alias("date")
     ).agg(F.max_by(F.col("foreign"), order).alias("f"), F.count(F.lit(1)).alias("n_snapshots"))
@@ -120,7 +125,8 @@ FOREIGN_FLOW_DAILY_SQL = """
 WITH b AS (SELECT DISTINCT * FROM board_snapshots WHERE "foreign" IS NOT NULL),
 d AS (
   SELECT listing.symbol AS symbol, CAST(timezone('UTC', fetched_at) + INTERVAL 7 HOUR AS DATE) AS date,
-         arg_max("foreign", (fetched_at, fetch_id)) AS f, count(*) AS n_snapshots
+         arg_max("foreign", (fetched_at, fetch_id, coalesce("foreign".buy_volume, -1),
+                                     coalesce("foreign".sell_volume, -1), coalesce("foreign".room, -1))) AS f, count(*) AS n_snapshots
   FROM b GROUP BY 1, 2
 )
 SELECT symbol, date, f.buy_volume AS foreign_buy_volume, f.sell_volume AS foreign_sell_volume,

@@ -9,9 +9,8 @@ from tickflow.config import EXCHANGE_HSX, INDEX_VN100, new_work_dir
 from tickflow.operators import snapshots as S
 from tickflow.operators import universe as U
 from tickflow.operators.loads import insert_if_absent
-from tickflow.operators.ranking import latest_per_key
-from tickflow.schemas import COMPANY, LISTING_ATTRIBUTES, LISTING_FEED
-from tickflow.sinks.files import append_csv, append_parquet, read_csv, write_new_version
+from tickflow.schemas import COMPANY, LISTING_ATTRIBUTES
+from tickflow.sinks.files import append_parquet, read_csv, write_new_version
 from tickflow.sources.tables import read_table
 
 COMPANY_COLUMNS = tuple(f.name for f in COMPANY.fields)

@@ -4,26 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from tickflow.config import TRADE_TOPIC, new_work_dir
 from tickflow.functions.envelope import decoded_trade_columns
 from tickflow.operators.changes import parse_records
 from tickflow.plans.change_log import DECODED_LOG_SQL
-from tickflow.sinks.batches import read_batches, write_batch
 from tickflow.schemas import PRICE
+from tickflow.sinks.batches import read_batches, write_batch
 from tickflow.sources.streams import topic_stream
 from tickflow.sources.tables import table_path
 from tickflow.streaming.runner import progress_frame, run_available
 
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
-
 LAKE_SCHEMA = StructType(
     [
         StructField("partition", IntegerType()),
