@@ -57,11 +57,14 @@ def quarantine_records(records: DataFrame, topic: str = TRADE_TOPIC) -> DataFram
 def compact_changes(decoded: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """Latest version per key as the lake compaction keeps it: deletes are not applied.
 
-    Upsert ops only; the greatest trade time wins, then the greatest offset.
+    Upsert ops only; the greatest trade time wins, then the greatest offset
+    (then the greater partition, so the choice never depends on the plan).
     """
     upserts = decoded.where(F.col("op").isin(*UPSERT_OPS) & F.col("id").isNotNull())
     return latest_per_key(
-        upserts, list(keys), [F.col("time").desc_nulls_last(), F.col("offset").desc()]
+        upserts,
+        list(keys),
+        [F.col("time").desc_nulls_last(), F.col("offset").desc(), F.col("partition").desc()],
     )
 
 

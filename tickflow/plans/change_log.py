@@ -244,7 +244,7 @@ LATEST_PER_KEY_SQL = (
     + DECODED_LOG_SQL
     + """
 SELECT symbol, time, price, volume, match_type, id FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY time DESC NULLS LAST, "offset" DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY time DESC NULLS LAST, "offset" DESC, partition DESC) AS rn
   FROM decoded WHERE op IN ('c', 'r', 'u') AND id IS NOT NULL
 ) t WHERE rn = 1
 """
@@ -284,7 +284,7 @@ RECENT_TRADES_FROM_LOG_SQL = (
     + """,
 compacted AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY time DESC NULLS LAST, "offset" DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY time DESC NULLS LAST, "offset" DESC, partition DESC) AS rn
     FROM decoded WHERE op IN ('c', 'r', 'u') AND id IS NOT NULL
   ) t WHERE rn = 1
 )

@@ -72,7 +72,7 @@ def latest_price_state(decoded: DataFrame) -> DataFrame:
     trades = decoded.where(
         F.col("op").isin(*UPSERT_OPS) & F.col("time").isNotNull() & F.col("price").isNotNull()
     )
-    order = F.struct(F.col("time"), numeric_id("id"), F.col("offset"))
+    order = F.struct(F.col("time"), numeric_id("id"), F.col("offset"), F.col("partition"))
     return trades.groupBy("symbol").agg(
         F.max_by(F.struct("time", "price", "id"), order).alias("q")
     )
@@ -242,7 +242,7 @@ STREAM_LATEST_PRICE_SQL = (
     + """
 SELECT symbol, q.time, q.price, q.id FROM (
   SELECT symbol, arg_max({'time': time, 'price': price, 'id': id},
-                         (time, TRY_CAST(id AS DECIMAL(38,0)), "offset")) AS q
+                         (time, TRY_CAST(id AS DECIMAL(38,0)), "offset", partition)) AS q
   FROM decoded
   WHERE op IN ('c', 'r', 'u') AND time IS NOT NULL AND price IS NOT NULL
   GROUP BY symbol
