@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickflow.config import new_work_dir
 from tickflow.functions.time import exchange_date
 from tickflow.operators import bars as B
 from tickflow.sources.tables import read_table
@@ -86,10 +87,14 @@ def trend_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     direction ('up'/'down').
     """
     trades = read_table(spark, data_dir, "trade_store")
-    feats = split_dates(daily_features(trades))
+    # Training passes over the features many times: write them once to the
+    # shared scratch folder and train from that table (also cutting lineage).
+    path = new_work_dir(spark, "trend_features")
+    split_dates(daily_features(trades)).write.parquet(path)
+    feats = spark.read.parquet(path)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01)
     train = feats.where((F.col("split") == "train") & F.col("label").isNotNull() & F.col("sma_ratio").isNotNull())
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
     scored = model.transform(feats.where(F.col("sma_ratio").isNotNull()))
