@@ -120,3 +120,15 @@ def test_trade_dedup_restart_emits_no_id_twice(spark, small_dir, workdir):
     assert len(ids) == len(set(ids))
     feed = spark.read.schema(TRADE_FEED).parquet(src)
     assert set(ids) == {r.id for r in feed.select("id").distinct().collect()}
+
+
+def test_byte_cap_splits_landed_records_into_batches(spark, small_dir, workdir):
+    src = f"{workdir}/records"
+    _split(spark, f"{small_dir}/cdc_records.parquet", src, BROKER_RECORD, 4)
+    stream = topic_stream(spark, landed_path=src, max_bytes_per_trigger=1)
+    q = stream.writeStream.format("noop").option("checkpointLocation", f"{workdir}/ck").trigger(
+        availableNow=True
+    ).start()
+    q.awaitTermination()
+    sizes = [p.numInputRows for p in q.recentProgress if p.numInputRows]
+    assert len(sizes) == 4 and sum(sizes) == spark.read.parquet(src).count()

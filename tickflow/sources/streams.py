@@ -24,12 +24,22 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Tail a Parquet folder with a declared schema (new files become micro-batches)."""
+    """Tail a Parquet folder with a declared schema (new files become micro-batches).
+
+    Micro-batches can be capped by file count or by bytes (a batch still takes
+    at least one whole file).
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(stream_path(spark, path))
 
 
@@ -42,14 +52,15 @@ def topic_stream(
     max_records_per_trigger: int = MAX_RECORDS_PER_TRIGGER,
     landed_path: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Broker records of the change topic as a stream, in Kafka's record schema.
 
     With ``bootstrap_servers`` this subscribes to the topic from
     ``starting_offsets`` and caps each micro-batch at ``max_records_per_trigger``
     records. Otherwise it tails ``landed_path``, broker records landed as
-    Parquet, where the cap is expressed in files per trigger; the topic filter
-    is applied by the decoders downstream.
+    Parquet, where the cap is expressed in files or bytes per trigger; the
+    topic filter is applied by the decoders downstream.
     """
     if bootstrap_servers:
         return (
@@ -63,4 +74,4 @@ def topic_stream(
         )
     if landed_path is None:
         raise ValueError("give bootstrap_servers or landed_path")
-    return parquet_stream(spark, landed_path, BROKER_RECORD, max_files_per_trigger)
+    return parquet_stream(spark, landed_path, BROKER_RECORD, max_files_per_trigger, max_bytes_per_trigger)
