@@ -33,7 +33,7 @@ def test_delivery_restart_after_sink_failure(spark, small_dir, workdir):
     counts = []
     delivery.deliver_stream(spark, lake, table, ck, max_files_per_trigger=1, on_rows=lambda b, n: counts.append(b))
     assert counts and counts[0] == 2  # the failed batch is replayed first
-    got = read_batches(spark, table, WAREHOUSE_TRADES)
+    got = delivery.FolderTable(table).read(spark)
     batch = delivery.warehouse_rows(spark.read.schema(TRADE_LAKE).parquet(lake)).dropDuplicates(
         list(delivery.DELIVERED_KEY)
     )

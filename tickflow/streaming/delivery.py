@@ -15,11 +15,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tickflow.config import UPSERT_OPS, new_work_dir
-from tickflow.functions.time import parse_trade_time
+from tickflow.functions.time import exchange_date, parse_trade_time
 from tickflow.schemas import TRADE_LAKE, WAREHOUSE_TRADES
-from tickflow.sinks.batches import read_batches, write_batch
+from tickflow.sinks.batches import batch_path, list_batches
 from tickflow.sinks.jdbc import append_jdbc
 from tickflow.sources.jdbc import read_jdbc
 from tickflow.sources.streams import parquet_stream
@@ -54,20 +55,48 @@ def _null_safe_anti(batch: DataFrame, seen: DataFrame, keys) -> DataFrame:
     return batch.join(seen, cond, "left_anti")
 
 
+_STORED = StructType(
+    WAREHOUSE_TRADES.fields + [StructField("batch", LongType()), StructField("trade_date", DateType())]
+)
+
+
 class FolderTable:
-    """Warehouse table as per-batch Parquet folders; a replayed batch overwrites its own folder."""
+    """Warehouse table as per-batch Parquet folders; a replayed batch overwrites its own folder.
+
+    Each batch folder is partitioned by the trades' exchange date. Rows equal in
+    all delivered columns share that date, so the rows a new batch must be
+    checked against are read from its own dates' partitions only.
+    """
 
     def __init__(self, path: str):
         self.path = path
 
-    def delivered_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return read_batches(spark, self.path, WAREHOUSE_TRADES, before=batch_id)
+    def _committed(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Rows of committed batches (before ``before``), read as one partitioned table."""
+        ids = [b for b in list_batches(spark, self.path) if before is None or b < before]
+        if not ids:
+            return spark.createDataFrame([], _STORED)
+        return spark.read.schema(_STORED).parquet(self.path).where(F.col("batch").isin(ids))
+
+    def delivered_before(self, spark: SparkSession, batch_id: int, rows: DataFrame | None = None) -> DataFrame:
+        seen = self._committed(spark, before=batch_id).drop("batch")
+        if rows is None:
+            return seen.drop("trade_date")
+        # The trade dates one micro-batch touches: bounded by the calendar, a
+        # handful of values, so they become a static partition filter.
+        dates = [r[0] for r in rows.select(exchange_date("time")).distinct().collect()]
+        known = [d for d in dates if d is not None]
+        keep = F.col("trade_date").isin(known) if known else F.lit(False)
+        if len(known) < len(dates):
+            keep = keep | F.col("trade_date").isNull()
+        return seen.where(keep).drop("trade_date")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        write_batch(df, self.path, batch_id)
+        stored = df.withColumn("trade_date", exchange_date("time"))
+        stored.write.mode("overwrite").partitionBy("trade_date").parquet(batch_path(self.path, batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.path, WAREHOUSE_TRADES)
+        return self._committed(spark).select(*WAREHOUSE_TRADES.fieldNames())
 
 
 class JdbcTable:
@@ -78,7 +107,7 @@ class JdbcTable:
     def __init__(self, url: str, table: str, credentials=None, batch_size: int = 10_000):
         self.url, self.table, self.credentials, self.batch_size = url, table, credentials, batch_size
 
-    def delivered_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+    def delivered_before(self, spark: SparkSession, batch_id: int, rows: DataFrame | None = None) -> DataFrame:
         return read_jdbc(spark, self.url, self.table, credentials=self.credentials)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
@@ -98,7 +127,7 @@ def deliver_batch(
     """Deliver one micro-batch; its row count is observed during the write, without a second pass."""
     spark = batch.sparkSession
     rows = warehouse_rows(batch).dropDuplicates(list(DELIVERED_KEY))
-    seen = target.delivered_before(spark, batch_id).select(*DELIVERED_KEY)
+    seen = target.delivered_before(spark, batch_id, rows).select(*DELIVERED_KEY)
     fresh = _null_safe_anti(rows, seen, DELIVERED_KEY)
     if fail is not None:
         fail(batch_id)
@@ -139,7 +168,7 @@ def lake_to_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
         f"{base}/checkpoint",
         on_rows=lambda b, n: log.info("delivered batch %d: %d rows", b, n),
     )
-    return read_batches(spark, f"{base}/table", WAREHOUSE_TRADES)
+    return FolderTable(f"{base}/table").read(spark)
 
 
 # Reference SQL (DuckDB dialect) for the warehouse table; last_modified is the
