@@ -307,3 +307,12 @@ def test_new_versions_refuse_inputs_and_stream_sinks(spark, workdir):
         write_new_version(df, f"{workdir}/stream")
     write_new_version(df.withColumn("d", F.lit("x")), f"{workdir}/ok", partition_by=["d"])
     assert os.path.isdir(f"{workdir}/ok/d=x")
+
+
+def test_company_load_rerun_adds_nothing(spark, sf_dir):
+    first = K.load_companies(spark, sf_dir)
+    path = first.inputFiles()[0].rsplit("/", 1)[0]
+    n = first.count()
+    again = K.load_companies(spark, sf_dir, table_dir=path)
+    assert again.count() == n
+    assert again.select("symbol").distinct().count() == n

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickflow.config import EXCHANGE_HSX, INDEX_VN100, new_work_dir
 from tickflow.operators import snapshots as S
 from tickflow.operators import universe as U
-from tickflow.operators.loads import insert_if_absent
+from tickflow.operators.loads import insert_if_absent, insert_into_table
 from tickflow.schemas import COMPANY, LISTING_ATTRIBUTES
 from tickflow.sinks.files import append_parquet, read_csv, write_new_version
 from tickflow.sources.tables import read_table
@@ -140,9 +140,7 @@ def load_listing_snapshots(company: DataFrame, snapshots: DataFrame) -> DataFram
     from the earliest snapshot holding it, which one pass computes directly.
     Feed columns bind by name; group_symbol is null for inserted rows.
     """
-    batch = snapshots.select(
-        *LISTING_COLUMNS, F.lit(None).cast("string").alias("group_symbol"), "snapshot_date"
-    )
+    batch = listing_batch(snapshots)
     _, table = insert_if_absent(
         company.select(*COMPANY_COLUMNS).withColumn("snapshot_date", F.lit(None).cast("date")),
         batch,
@@ -152,12 +150,26 @@ def load_listing_snapshots(company: DataFrame, snapshots: DataFrame) -> DataFram
     return table.select(*COMPANY_COLUMNS)
 
 
-def load_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Weekly listing load into a new company table version; a rerun adds nothing."""
-    table = load_listing_snapshots(_company(spark, data_dir), _snapshots(spark, data_dir))
-    out_dir = out_dir or new_work_dir(spark, "company_loaded")
-    write_new_version(table, out_dir)
-    return spark.read.schema(COMPANY).parquet(out_dir)
+def listing_batch(snapshots: DataFrame) -> DataFrame:
+    """Listing snapshot rows bound by name to the company table, group_symbol null."""
+    return snapshots.select(
+        *LISTING_COLUMNS, F.lit(None).cast("string").alias("group_symbol"), "snapshot_date"
+    )
+
+
+def load_companies(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Weekly listing load: append each absent symbol's earliest listing row; a rerun adds nothing.
+
+    With ``table_dir`` the company table is that Parquet folder; otherwise a new
+    table folder starts from company_store.
+    """
+    path = table_dir
+    if path is None:
+        path = new_work_dir(spark, "company_table")
+        _company(spark, data_dir).select(*COMPANY_COLUMNS).write.parquet(path)
+    batch = listing_batch(_snapshots(spark, data_dir))
+    insert_into_table(path, batch, ["symbol"], [F.col("snapshot_date").asc()], COMPANY)
+    return spark.read.schema(COMPANY).parquet(path)
 
 
 # CSV options that keep text exactly: no trimming on write, and empty strings
