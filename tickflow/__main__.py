@@ -21,7 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job")
     run.add_argument("--data-dir", required=True, help="folder holding <table>.parquet")
-    run.add_argument("--output", required=True, help="folder to write the result to")
+    run.add_argument("--output", required=True, help="new folder to write the result to (must not exist)")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     args = parser.parse_args(argv)
 
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     spark = SparkSession.builder.appName(f"tickflow-{args.job}").getOrCreate()
     df = jobs[args.job](spark, args.data_dir)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", "true")
     getattr(writer, args.format)(args.output)

@@ -56,7 +56,7 @@ def quarantine_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None
     """Trade-topic records that cannot be decoded, written to a quarantine folder."""
     bad = C.quarantine_records(_records(spark, data_dir))
     out_dir = out_dir or new_work_dir(spark, "cdc_quarantine")
-    bad.write.mode("overwrite").parquet(out_dir)
+    bad.write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -76,7 +76,7 @@ def apply_changes_to_store(spark: SparkSession, data_dir: str, quarantine_dir: s
     """Merge the change log into the stored trade table; undecodable records are quarantined."""
     records = _records(spark, data_dir)
     quarantine_dir = quarantine_dir or new_work_dir(spark, "cdc_quarantine")
-    C.quarantine_records(records).write.mode("overwrite").parquet(quarantine_dir)
+    C.quarantine_records(records).write.parquet(quarantine_dir)
     decoded = C.decode_trade_changes(records, with_last_modified=True)
     store = read_table(spark, data_dir, "trade_store")
     return C.apply_changes(store, decoded).select(*TRADE_STORE_COLUMNS)
@@ -146,7 +146,7 @@ def route_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Route captured tables' records into one folder per table, dropping other topics."""
     routed = route_records(_records(spark, data_dir), captured_topics())
     out_dir = out_dir or new_work_dir(spark, "routed_changes")
-    routed.write.mode("overwrite").partitionBy("table").parquet(out_dir)
+    routed.write.partitionBy("table").parquet(out_dir)
     back = spark.read.parquet(out_dir)
     return back.select("table", "partition", "offset", "key", "value", "timestamp")
 

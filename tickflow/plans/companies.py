@@ -199,16 +199,20 @@ def csv_roundtrip_companies(spark: SparkSession, data_dir: str, out_dir: str | N
     return read_csv(spark, path)
 
 
-def clear_table(spark: SparkSession, path: str, schema) -> None:
-    """Delete every row of a Parquet table in place, keeping its schema."""
+def _empty_in_place(spark: SparkSession, path: str, schema) -> None:
+    """Replace the rows of a Parquet table this job created by none, keeping its schema."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
 def clear_company_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Materialize the company table, then empty it in place; the result is the empty table."""
+    """Materialize the company table in a new folder, then empty it in place.
+
+    Only the table this job has just written is emptied; a database table is
+    emptied with ``sinks.jdbc.truncate_jdbc``. The result is the empty table.
+    """
     path = out_dir or new_work_dir(spark, "company_table")
-    _company(spark, data_dir).select(*COMPANY_COLUMNS).write.mode("overwrite").parquet(path)
-    clear_table(spark, path, COMPANY)
+    _company(spark, data_dir).select(*COMPANY_COLUMNS).write.parquet(path)
+    _empty_in_place(spark, path, COMPANY)
     return spark.read.schema(COMPANY).parquet(path)
 
 

@@ -393,7 +393,7 @@ def validate_trade_feed(spark: SparkSession, data_dir: str, out_dir: str | None
     flagged = f.select("fetch_id", "id", "symbol", reasons.alias("reasons")).where(F.size("reasons") > 0)
     if out_dir is None:
         out_dir = new_work_dir(spark, "trade_feed_quarantine")
-    flagged.write.mode("overwrite").parquet(out_dir)
+    flagged.write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

@@ -34,6 +34,7 @@ def list_batches(spark: SparkSession, root: str) -> list[int]:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's folder; a replay of the same batch replaces only that folder."""
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 

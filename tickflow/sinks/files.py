@@ -27,18 +27,18 @@ def _is_stream_sink(spark: SparkSession, path: str) -> bool:
 def write_new_version(
     df: DataFrame, path: str, inputs: tuple[str, ...] = (), partition_by: list[str] | None = None
 ) -> None:
-    """Write ``df`` as a new lake version folder.
+    """Write ``df`` as a new lake version folder, which must not exist yet.
 
-    Refuses to replace one of the job's own inputs or a folder a streaming query
-    writes (marked by its ``_spark_metadata`` log): overwriting either would
-    erase data that readers still rely on.
+    Refuses one of the job's own inputs or a folder a streaming query writes
+    (marked by its ``_spark_metadata`` log) with a clear message; any other
+    existing folder is refused by the writer itself, so nothing is replaced.
     """
     norm = os.path.normpath(path)
     if any(os.path.normpath(i) == norm for i in inputs):
         raise ValueError(f"refusing to overwrite an input of the same job: {path}")
     if _is_stream_sink(df.sparkSession, path):
         raise ValueError(f"refusing to overwrite a streaming sink folder: {path}")
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -74,7 +74,7 @@ JSON_DOC_SCHEMA = StructType(
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").json(path)
+    df.write.mode("errorifexists").json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType = JSON_DOC_SCHEMA) -> DataFrame:
