@@ -316,3 +316,19 @@ def test_company_load_rerun_adds_nothing(spark, sf_dir):
     again = K.load_companies(spark, sf_dir, table_dir=path)
     assert again.count() == n
     assert again.select("symbol").distinct().count() == n
+
+
+def test_bar_upserts_merge_into_versions_and_reapply_changes_nothing(spark, sf_dir, workdir):
+    from tickflow.plans import market_bars as M
+
+    table = f"{workdir}/bars"
+    deliveries = M.bar_deliveries(spark, sf_dir)
+    first = M.merge_bar_deliveries(spark, table, deliveries)
+    second = M.merge_bar_deliveries(spark, table, deliveries)
+    assert sorted(first.collect()) == sorted(second.collect())
+    early = deliveries.where(F.col("fetch_id") % 2 == 0)
+    late = deliveries.where(F.col("fetch_id") % 2 == 1)
+    other = f"{workdir}/bars2"
+    M.merge_bar_deliveries(spark, other, late)
+    split = M.merge_bar_deliveries(spark, other, early)
+    assert sorted(split.collect()) == sorted(first.collect())

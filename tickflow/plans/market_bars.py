@@ -6,6 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DecimalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from tickflow.config import new_work_dir
 from tickflow.functions.numbers import numeric_id, price_half_up
@@ -19,6 +28,7 @@ from tickflow.functions.time import (
 )
 from tickflow.operators import bars as B
 from tickflow.operators.ranking import latest_per_key, top_n_per_key
+from tickflow.sinks.batches import batch_path, list_batches, read_latest_version, write_batch
 from tickflow.sinks.files import read_json_lines, write_json_lines
 from tickflow.sources.tables import read_table
 
@@ -152,10 +162,32 @@ def bars_as_json(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_json_lines(spark, out_dir)
 
 
-def upsert_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bar history where every delivery upserts its (symbol, time): the latest fetched wins."""
-    cur = _latest_delivery(bar_deliveries(spark, data_dir))
-    return cur.select(
+UPSERTED_BARS = StructType(
+    [
+        StructField("symbol", StringType()),
+        StructField("time", TimestampType()),
+        StructField("open_price", DecimalType(18, 2)),
+        StructField("high", DecimalType(18, 2)),
+        StructField("low", DecimalType(18, 2)),
+        StructField("close_price", DecimalType(18, 2)),
+        StructField("volume", LongType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("closed", BooleanType()),
+        StructField("fetch_id", LongType()),
+    ]
+)
+UPSERTED_BAR_COLUMNS = UPSERTED_BARS.fieldNames()[:-1]
+
+
+def merge_bar_deliveries(spark: SparkSession, table_dir: str, deliveries: DataFrame) -> DataFrame:
+    """Upsert deliveries into the bar history at ``table_dir``; returns the new version.
+
+    The table is kept as numbered versions; a merge writes the next version
+    from the newest one and the deliveries, per (symbol, time) the delivery
+    fetched last winning, and never touches older versions. Merging the same
+    deliveries again yields an identical version.
+    """
+    rows = deliveries.select(
         "symbol",
         "time",
         price_half_up("open").alias("open_price"),
@@ -165,7 +197,22 @@ def upsert_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "volume",
         "fetched_at",
         "closed",
+        "fetch_id",
     )
+    versions = list_batches(spark, table_dir)
+    if versions:
+        rows = read_latest_version(spark, table_dir, UPSERTED_BARS).unionByName(rows)
+    merged = _latest_delivery(rows)
+    nxt = versions[-1] + 1 if versions else 0
+    write_batch(merged, table_dir, nxt)
+    return spark.read.schema(UPSERTED_BARS).parquet(batch_path(table_dir, nxt))
+
+
+def upsert_bar_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Bar history where every delivery upserts its (symbol, time): the latest fetched wins."""
+    table_dir = table_dir or new_work_dir(spark, "bar_history_upserts")
+    merged = merge_bar_deliveries(spark, table_dir, bar_deliveries(spark, data_dir))
+    return merged.select(*UPSERTED_BAR_COLUMNS)
 
 
 def bar_trade_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
