@@ -332,3 +332,13 @@ def test_bar_upserts_merge_into_versions_and_reapply_changes_nothing(spark, sf_d
     M.merge_bar_deliveries(spark, other, late)
     split = M.merge_bar_deliveries(spark, other, early)
     assert sorted(split.collect()) == sorted(first.collect())
+
+
+def test_applying_the_change_log_twice_changes_nothing(spark, sf_dir):
+    from tickflow.operators.changes import apply_changes, decode_trade_changes
+    from tickflow.plans import change_log as CL
+
+    once = CL.apply_changes_to_store(spark, sf_dir)
+    decoded = decode_trade_changes(spark.read.parquet(f"{sf_dir}/cdc_records.parquet"), with_last_modified=True)
+    twice = apply_changes(once, decoded)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0

@@ -10,7 +10,8 @@ from tickflow.functions.envelope import DECODED_COLUMNS
 from tickflow.functions.time import exchange_date
 from tickflow.operators import changes as C
 from tickflow.operators.ranking import global_row_number
-from tickflow.schemas import TRADE_STORE_COLUMNS
+from tickflow.schemas import TRADE_STORE, TRADE_STORE_COLUMNS
+from tickflow.sinks.files import write_new_version
 from tickflow.sources.tables import read_table
 
 TRADE_COLUMNS = ("symbol", "time", "price", "volume", "match_type", "id")
@@ -72,14 +73,19 @@ def current_trade_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.current_state(decoded).select(*TRADE_COLUMNS)
 
 
-def apply_changes_to_store(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Merge the change log into the stored trade table; undecodable records are quarantined."""
+def apply_changes_to_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the change log into the trade table, written as a new table version.
+
+    Undecodable records go to a quarantine folder beside it. Applying the same
+    log to the result again changes nothing.
+    """
     records = _records(spark, data_dir)
-    quarantine_dir = quarantine_dir or new_work_dir(spark, "cdc_quarantine")
-    C.quarantine_records(records).write.parquet(quarantine_dir)
+    base = out_dir or new_work_dir(spark, "trade_table_merge")
+    C.quarantine_records(records).write.parquet(f"{base}/quarantine")
     decoded = C.decode_trade_changes(records, with_last_modified=True)
     store = read_table(spark, data_dir, "trade_store")
-    return C.apply_changes(store, decoded).select(*TRADE_STORE_COLUMNS)
+    write_new_version(C.apply_changes(store, decoded).select(*TRADE_STORE_COLUMNS), f"{base}/table")
+    return spark.read.schema(TRADE_STORE).parquet(f"{base}/table")
 
 
 def recent_trades_from_log(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
