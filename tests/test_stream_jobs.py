@@ -15,6 +15,7 @@ CASES = [
     (live.stream_latest_price, live.STREAM_LATEST_PRICE_SQL, ()),
     (live.stream_cdc_upsert, live.STREAM_CDC_UPSERT_SQL, ()),
     (preview.decode_wrapped_envelopes, DECODE_WRAPPED_ENVELOPES_SQL, ()),
+    (live.stream_daily_vwap, live.STREAM_DAILY_VWAP_SQL, ()),
 ]
 
 

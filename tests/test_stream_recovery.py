@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, rows_of_spark
 from tickflow.schemas import BROKER_RECORD, TRADE_LAKE, WAREHOUSE_TRADES
@@ -132,3 +133,37 @@ def test_byte_cap_splits_landed_records_into_batches(spark, small_dir, workdir):
     q.awaitTermination()
     sizes = [p.numInputRows for p in q.recentProgress if p.numInputRows]
     assert len(sizes) == 4 and sum(sizes) == spark.read.parquet(src).count()
+
+
+def test_daily_vwap_over_several_batches_equals_one_pass(spark, small_dir, workdir):
+    from tickflow.schemas import TRADE_FEED
+    from tickflow.sources.streams import parquet_stream
+    from tickflow.streaming import live
+    from tickflow.streaming.runner import run_available
+
+    src = f"{workdir}/feed"
+    (
+        spark.read.schema(TRADE_FEED).parquet(f"{small_dir}/trade_feed.parquet")
+        .repartitionByRange(3, "fetch_id")
+        .write.parquet(src)
+    )
+    root = f"{workdir}/vwap"
+    feed = parquet_stream(spark, src, TRADE_FEED, 1)
+    run_available(
+        feed.writeStream.foreachBatch(lambda df, bid: live.vwap_batch(df, bid, root)).option(
+            "checkpointLocation", f"{workdir}/ck"
+        )
+    )
+    from tickflow.sinks.batches import list_batches, read_latest_version
+
+    assert len(list_batches(spark, f"{root}/totals")) == 3
+    totals = {(r.symbol, r.date): (r.volume, r.trades) for r in read_latest_version(spark, f"{root}/totals", live.DAILY_VWAP_STATE).collect()}
+    from tickflow.functions.time import epoch_nanos_to_timestamp, exchange_date
+    from tickflow.operators.ranking import latest_per_key
+
+    f = spark.read.parquet(src)
+    first = latest_per_key(f, ["id"], [F.col("fetched_at").asc(), F.col("fetch_id").asc()]).where("price IS NOT NULL")
+    expect = first.groupBy("symbol", exchange_date(epoch_nanos_to_timestamp("time")).alias("date")).agg(
+        F.sum("volume").alias("v"), F.count(F.lit(1)).alias("n")
+    )
+    assert totals == {(r.symbol, r.date): (r.v, r.n) for r in expect.collect()}

@@ -22,6 +22,7 @@ _STREAM_JOBS: dict[str, Job] = {
     "stream_latest_price": live.stream_latest_price,
     "stream_bars_1m": live.stream_bars_1m,
     "stream_cdc_upsert": live.stream_cdc_upsert,
+    "stream_daily_vwap": live.stream_daily_vwap,
     "decode_wrapped_envelopes": preview.decode_wrapped_envelopes,
 }
 

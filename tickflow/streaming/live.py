@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -15,12 +16,11 @@ from pyspark.sql.types import (
 )
 
 from tickflow.config import UPSERT_OPS, new_work_dir
-from tickflow.functions.numbers import numeric_id
-from tickflow.functions.time import epoch_nanos_to_timestamp
+from tickflow.functions.numbers import numeric_id, price_half_up
+from tickflow.functions.time import epoch_nanos_to_timestamp, exchange_date
 from tickflow.operators.changes import apply_changes, decode_trade_changes, quarantine_records
 from tickflow.operators.ranking import latest_per_key
-from tickflow.plans.change_log import APPLY_CHANGES_TO_STORE_SQL
-from tickflow.plans.change_log import DECODED_LOG_SQL
+from tickflow.plans.change_log import APPLY_CHANGES_TO_STORE_SQL, DECODED_LOG_SQL
 from tickflow.schemas import TRADE_FEED
 from tickflow.sinks.batches import batch_path, list_batches, read_batches, read_latest_version, write_batch
 from tickflow.sources.streams import parquet_stream, topic_stream
@@ -55,6 +55,69 @@ def stream_trade_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_batches(spark, f"{base}/trades", DEDUP_SCHEMA)
 
 
+# ------------------------------------------------------- live daily VWAP
+
+DAILY_VWAP_STATE = StructType(
+    [
+        StructField("symbol", StringType()),
+        StructField("date", DateType()),
+        StructField("volume", LongType()),
+        StructField("value", DecimalType(38, 2)),
+        StructField("trades", LongType()),
+    ]
+)
+
+
+def vwap_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Fold one micro-batch of fetched trades into per-(symbol, day) totals.
+
+    New trades are the batch's first fetches of ids not emitted before (kept in
+    ``trades``); totals version N is version N-1 plus those trades, so a replay
+    rewrites the same version.
+    """
+    spark = batch.sparkSession
+    dedup_batch(batch, batch_id, f"{root}/trades")
+    fresh = spark.read.schema(DEDUP_SCHEMA).parquet(batch_path(f"{root}/trades", batch_id))
+    priced = fresh.where(F.col("price").isNotNull())
+    delta = priced.groupBy("symbol", exchange_date("time").alias("date")).agg(
+        F.sum("volume").alias("volume"),
+        F.sum(price_half_up("price") * F.col("volume")).cast("decimal(38,2)").alias("value"),
+        F.count(F.lit(1)).alias("trades"),
+    )
+    prev = read_latest_version(spark, f"{root}/totals", DAILY_VWAP_STATE, before=batch_id)
+    rows = delta if prev is None else prev.unionByName(delta)
+    totals = rows.groupBy("symbol", "date").agg(
+        F.sum("volume").alias("volume"),
+        F.sum("value").cast("decimal(38,2)").alias("value"),
+        F.sum("trades").alias("trades"),
+    )
+    write_batch(totals, f"{root}/totals", batch_id)
+
+
+def stream_daily_vwap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Live traded volume and VWAP per symbol and exchange day from the fetched trade stream.
+
+    Each trade id counts once (its first fetch); trades without a price are left
+    out. Prices are taken to the cent, as the trade table stores them.
+    """
+    base = out_dir or new_work_dir(spark, "daily_vwap")
+    feed = parquet_stream(spark, table_path(data_dir, "trade_feed"), TRADE_FEED, 1)
+    writer = feed.writeStream.foreachBatch(lambda df, bid: vwap_batch(df, bid, base)).option(
+        "checkpointLocation", f"{base}/checkpoint"
+    )
+    run_available(writer)
+    totals = read_latest_version(spark, f"{base}/totals", DAILY_VWAP_STATE)
+    if totals is None:
+        totals = spark.createDataFrame([], DAILY_VWAP_STATE)
+    return totals.select(
+        "symbol",
+        "date",
+        "volume",
+        "trades",
+        F.try_divide(F.col("value").cast("double"), F.col("volume").cast("double")).alias("vwap"),
+    )
+
+
 # ---------------------------------------------------- latest price per symbol
 
 LATEST_PRICE_SCHEMA = StructType(
@@ -251,3 +314,14 @@ SELECT symbol, q.time, q.price, q.id FROM (
 )
 
 STREAM_CDC_UPSERT_SQL = APPLY_CHANGES_TO_STORE_SQL
+
+STREAM_DAILY_VWAP_SQL = """
+WITH f AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, fetch_id) AS rn FROM trade_feed) t
+  WHERE rn = 1 AND price IS NOT NULL
+)
+SELECT symbol, CAST(make_timestamp(time // 1000) + INTERVAL 7 HOUR AS DATE) AS date,
+       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trades,
+       CAST(sum(CAST(price AS DECIMAL(18,2)) * volume) AS DOUBLE) / CAST(sum(volume) AS DOUBLE) AS vwap
+FROM f GROUP BY 1, 2
+"""
