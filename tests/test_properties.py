@@ -91,3 +91,15 @@ def test_insert_if_absent_is_idempotent_and_first_write_wins(spark, stored, batc
     for k in {k for k, _ in batch} - set(stored):
         assert got[str(k)] == min(f for kk, f in batch if kk == k)
     assert all(got[str(k)] == -1 for k in stored)
+
+
+def test_incremental_lake_compaction_equals_full_compaction(spark, sf_dir):
+    from tickflow.plans import trade_lake as L
+
+    lake = spark.read.schema(L.TRADE_LAKE).parquet(f"{sf_dir}/trade_lake.parquet")
+    older = lake.where(F.col("insert_time").isNull() | (F.col("insert_time") < F.lit("2024-04-01")))
+    newer = lake.where(F.col("insert_time") >= F.lit("2024-04-01"))
+    stepwise = L.compact_incrementally(L.compact(older), newer)
+    full = L.compact(lake)
+    assert stepwise.exceptAll(full).count() == 0 and full.exceptAll(stepwise).count() == 0
+    assert L.compact_incrementally(full, lake.limit(0)).exceptAll(full).count() == 0
