@@ -342,3 +342,17 @@ def test_applying_the_change_log_twice_changes_nothing(spark, sf_dir):
     decoded = decode_trade_changes(spark.read.parquet(f"{sf_dir}/cdc_records.parquet"), with_last_modified=True)
     twice = apply_changes(once, decoded)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_partitioned_page_reader_pages_in_order(spark, workdir):
+    from tickflow.operators.fetch import partitioned_page_reader
+
+    rows = [("AAA", str(i)) for i in range(2500)] + [("BBB", "x")]
+    spark.createDataFrame(rows, "symbol string, id string").repartition(3).write.partitionBy("symbol").parquet(
+        f"{workdir}/feed"
+    )
+    fetch = paged(partitioned_page_reader(f"file://{workdir}/feed", ["id"]), 1000)
+    got = fetch("AAA")
+    assert len(got) == 2500 and sorted(got["id"], key=int) == [str(i) for i in range(2500)]
+    assert list(fetch("BBB")["id"]) == ["x"]
+    assert len(fetch("NONE")) == 0

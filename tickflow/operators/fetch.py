@@ -70,30 +70,43 @@ def fetch_per_symbol(
     return spread.mapInPandas(_fan_out(fetch, out, symbol_col), out)
 
 
-def parquet_page_reader(path: str, columns: list[str], symbol_col: str = "symbol"):
-    """A page reader over landed feed files, standing in for a vendor endpoint in offline runs.
+def partitioned_page_reader(root: str, columns: list[str], symbol_col: str = "symbol"):
+    """A page reader over a feed written partitioned by symbol, standing in for a
+    vendor endpoint in offline runs: each fetch reads only its symbol's folder.
 
-    The files are read once per task (the reader is shipped by value with an
-    empty cache) and indexed by symbol; each page is a slice of that index.
+    Pages are requested in order; the symbol's files are streamed in record
+    batches, so memory holds about one page whatever the symbol's size.
     """
-    cache: dict = {}
+    state: dict = {}
 
-    def load():
-        if not cache:
-            import pyarrow.dataset as ds
+    def _batches(symbol: str):
+        import pyarrow.dataset as ds
+        from pyarrow import fs
 
-            table = ds.dataset(path).to_table(columns=list(columns) + [symbol_col])
-            groups: dict[str, list[int]] = {}
-            for i, k in enumerate(table.column(symbol_col).to_pylist()):
-                groups.setdefault(k, []).append(i)
-            cache["table"], cache["groups"] = table.select(list(columns)), groups
-        return cache["table"], cache["groups"]
+        filesystem, base = fs.FileSystem.from_uri(root)
+        folder = f"{base.rstrip('/')}/{symbol_col}={symbol}"
+        if filesystem.get_file_info(folder).type != fs.FileType.Directory:
+            return iter(())
+        dataset = ds.dataset(folder, filesystem=filesystem, format="parquet")
+        return iter(dataset.to_batches(columns=list(columns)))
 
     def read_page(symbol: str, page: int, size: int) -> pd.DataFrame:
         import pyarrow as pa
 
-        table, groups = load()
-        rows = groups.get(symbol, [])[page * size : (page + 1) * size]
-        return table.take(pa.array(rows, type=pa.int64())).to_pandas()
+        if page == 0 or state.get("symbol") != symbol:
+            state.clear()
+            state.update(symbol=symbol, batches=_batches(symbol), pending=[], held=0)
+        while state["held"] < size:
+            nxt = next(state["batches"], None)
+            if nxt is None:
+                break
+            state["pending"].append(nxt)
+            state["held"] += nxt.num_rows
+        if not state["pending"]:
+            return pd.DataFrame({c: pd.Series([], dtype="object") for c in columns})
+        table = pa.Table.from_batches(state["pending"])
+        out, rest = table.slice(0, size), table.slice(size)
+        state["pending"], state["held"] = rest.to_batches(), rest.num_rows
+        return out.to_pandas()
 
     return read_page

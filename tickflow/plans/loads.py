@@ -160,17 +160,24 @@ VENDOR_PAGE_SIZE = 10_000
 def fetch_per_symbol(spark: SparkSession, data_dir: str, partitions: int = 16) -> DataFrame:
     """Fetch every active symbol's trades in parallel through a paged fetch function.
 
-    The fetch function here pages through the landed trade feed; a deployment
-    passes its vendor client instead. Failures become error rows per symbol.
+    The fetch function here pages through the landed trade feed, which Spark
+    first writes partitioned by symbol so that each fetch reads only its own
+    symbol's files; a deployment passes its vendor client instead. Failures
+    become error rows per symbol.
     """
     from tickflow.operators.fetch import fetch_per_symbol as fan_out
-    from tickflow.operators.fetch import paged, parquet_page_reader
+    from tickflow.operators.fetch import paged, partitioned_page_reader
     from tickflow.schemas import TRADE_FEED
-    from tickflow.sources.tables import table_path
 
     company = read_table(spark, data_dir, "company_store")
     columns = ["fetch_id", "fetched_at", "time", "price", "volume", "match_type", "id"]
-    fetch = paged(parquet_page_reader(table_path(data_dir, "trade_feed"), columns), VENDOR_PAGE_SIZE)
+    by_symbol = new_work_dir(spark, "feed_by_symbol")
+    # Rebalanced by symbol: one file per symbol, written by many tasks, while
+    # adaptive execution splits a symbol holding a large share of rows.
+    feed = read_table(spark, data_dir, "trade_feed")
+    feed.hint("rebalance", "symbol").write.partitionBy("symbol").parquet(by_symbol)
+    root = by_symbol if "://" in by_symbol else f"file://{by_symbol}"
+    fetch = paged(partitioned_page_reader(root, columns), VENDOR_PAGE_SIZE)
     schema = StructType([f for f in TRADE_FEED.fields if f.name in columns])
     return fan_out(U.active_symbols(company), fetch, schema, partitions)
 
