@@ -103,7 +103,7 @@ def pack_documents(spark: SparkSession, documents: DataFrame, tokenizer_path: st
     def measure(batches):
         encoder = Encoder(vocabulary)
         for batch in batches:
-            tokens = [sum(map(len, encoder.pieces(text.as_py() or ""))) // 4 + 1 for text in batch.column("text")]
+            tokens = [len(ids) + 1 for ids in encoder.encode_all(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(tokens, pa.int64())], names=["doc_id", "tokens"]
             )

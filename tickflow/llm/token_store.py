@@ -43,7 +43,9 @@ def pack_block(ids: np.ndarray) -> bytes:
     places = np.flatnonzero(values >> np.uint32(width)) if width < 32 else np.empty(0, np.int64)
     exceptions = values[places]
     values[places] = 0
-    bits = np.unpackbits(values.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little", count=width)
+    lane = 16 if width <= 16 else 32
+    bits = np.unpackbits(values.astype(f"<u{lane // 8}").view(np.uint8), bitorder="little")
+    bits = bits.reshape(-1, lane)[:, :width]
     head = np.array([least, len(ids), len(places), width], "<u4")
     packed = np.packbits(bits, bitorder="little") if width else np.empty(0, np.uint8)
     return b"".join([head.tobytes(), packed.tobytes(), places.astype("<u4").tobytes(), exceptions.tobytes()])
@@ -51,12 +53,12 @@ def pack_block(ids: np.ndarray) -> bytes:
 
 def unpack_block(data: bytes) -> np.ndarray:
     least, count, exceptions, width = np.frombuffer(data, "<u4", 4).tolist()
-    size = -(-count * width // 8)
-    values = np.zeros((count, 32), np.uint8)
+    size, lane = -(-count * width // 8), 16 if width <= 16 else 32
+    values = np.zeros((count, lane), np.uint8)
     if width:
         packed = np.frombuffer(data, np.uint8, size, 16)
         values[:, :width] = np.unpackbits(packed, bitorder="little", count=count * width).reshape(count, width)
-    ids = np.packbits(values, axis=1, bitorder="little").view("<u4")[:, 0]
+    ids = np.packbits(values, bitorder="little").view(f"<u{lane // 8}").astype(np.uint32)
     places, patches = np.frombuffer(data, "<u4", 2 * exceptions, 16 + size).reshape(2, -1)
     ids[places] = patches
     return ids + np.uint32(least)
@@ -92,13 +94,13 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: bytes, end:
             waiting, waiting_size = [stream[whole:]], len(stream) - whole
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+            for doc_id, encoded in zip(batch.column("doc_id"), encoder.encode_all(batch.column("text"))):
                 if out is None:
                     system, path = store(folder)
                     system.create_dir(path, recursive=True)
                     target = f"{path}/{uuid.uuid4().hex}.tokens"
                     out = system.open_output_stream(target)
-                tokens = np.append(encoder.encode(text.as_py()), np.uint32(end))
+                tokens = np.append(encoded, np.uint32(end))
                 ids.append(doc_id.as_py())
                 lengths.append(len(tokens))
                 waiting.append(tokens)

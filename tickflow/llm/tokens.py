@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -14,9 +17,15 @@ END_OF_TEXT = 2
 REMEMBERED_CHARS = 4_000_000
 
 # White space as Unicode defines it, which is also how byte-level tokenizers split words.
-_BLANK = "\t-\r \x85\xa0  -     　"
+_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No token spans the place where a word ends and white space begins, so these pieces can be encoded alone.
 _PIECES = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
+# Where this finds nothing, splitting at single spaces gives pieces that are as independent.
+_WIDE_GAP = re.compile(f" (?:[{_BLANK}]|$)")
+# New words handed to the tokenizer as one text.
+WORDS_PER_CALL = 1_000
+# Bytes of text encoded at a time.
+STEP_BYTES = 8_000_000
 
 
 def tokenizer_file(path: str | None = None) -> bytes:
@@ -31,20 +40,68 @@ class Encoder:
     def __init__(self, vocabulary: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        ids = self.tokenizer.get_vocab()
+        self.begins_with_space = np.zeros(max(ids.values()) + 1, bool)
+        # Byte-level vocabularies write a space as this letter.
+        self.begins_with_space[[number for token, number in ids.items() if token[0] == "\u0120"]] = True
         self.known: dict[str, bytes] = {}
         self.room = REMEMBERED_CHARS
 
-    def pieces(self, text: str) -> list[bytes]:
-        """The ids of each word in turn, as 32-bit numbers."""
-        words = _PIECES.findall(text)
-        new = list(set(words).difference(self.known))
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of new pieces. A call costs more than a word, so words share one text,
+        in which each begins at the only token that has its space."""
+        words, others = [], []
+        for piece in new:
+            (words if piece[:1] == " " and len(piece.split()) == 1 and piece[1:2].strip() else others).append(piece)
+        for at in range(0, len(words), WORDS_PER_CALL):
+            some = words[at : at + WORDS_PER_CALL]
+            ids = np.array(self.tokenizer.encode("".join(some), add_special_tokens=False).ids, "<u4")
+            starts = np.flatnonzero(self.begins_with_space[ids]).tolist()
+            data = ids.tobytes()
+            self.known.update((w, data[4 * a : 4 * b]) for w, a, b in zip(some, starts, [*starts[1:], len(ids)]))
+        encoded = self.tokenizer.encode_batch(others, add_special_tokens=False)
+        self.known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(others, encoded))
+        self.room -= sum(map(len, new))
+
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
         if self.room < 0:
-            self.known, self.room, new = {}, REMEMBERED_CHARS, list(set(words))
+            self.known, self.room = {}, REMEMBERED_CHARS
+        new = set(pieces).difference(self.known)
         if new:
-            encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
-            self.room -= sum(map(len, new))
-        return list(map(self.known.__getitem__, words))
+            self._learn(list(new))
+        return list(map(self.known.__getitem__, pieces))
 
     def encode(self, text: str | None) -> np.ndarray:
-        return np.frombuffer(b"".join(self.pieces(text or "")), "<u4")
+        return np.frombuffer(b"".join(self._look_up(_PIECES.findall(text or ""))), "<u4")
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; a null is empty. Each distinct word of a step is looked up once."""
+        texts = pc.fill_null(texts, "")
+        rows = max(1, int(STEP_BYTES * len(texts) / (texts.nbytes + 1)))
+        for at in range(0, len(texts), rows):
+            yield from self._encode_step(texts.slice(at, rows))
+
+    def _encode_step(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        wide = np.array([_WIDE_GAP.search(text) is not None for text in texts.to_pylist()], bool)
+        words = pc.split_pattern(texts.filter(pa.array(~wide)), " ")
+        coded = words.flatten().dictionary_encode()
+        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+        # A text's first word has no space before it, so it gets an entry of its own.
+        places = coded.indices.to_numpy().copy()
+        firsts = coded.take(pa.array(bounds[:-1])).to_pylist()
+        places[bounds[:-1]] = len(coded.dictionary) + np.arange(len(firsts))
+        found = self._look_up([*(" " + word for word in coded.dictionary.to_pylist()), *firsts])
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begins = np.cumsum(sizes) - sizes
+        counts = sizes[places]
+        upto = np.concatenate([[0], np.cumsum(counts)])
+        ids = np.frombuffer(b"".join(found), "<u4")
+        stream = ids[np.repeat(begins[places] - upto[:-1], counts) + np.arange(upto[-1])]
+        plain = iter(zip(upto[bounds[:-1]].tolist(), upto[bounds[1:]].tolist()))
+        for row, is_wide in enumerate(wide):
+            if is_wide:
+                yield self.encode(texts[row].as_py())
+            else:
+                start, stop = next(plain)
+                yield stream[start:stop]
