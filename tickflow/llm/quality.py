@@ -3,14 +3,21 @@
 A small forest is grown on labelled documents, and every path from a root becomes a rule: a
 conjunction of thresholds such as ``symbols <= 0.02 AND shouting > 0.3``. Logistic regression
 with a lasso penalty weighs the rules and drops most of them. The few that remain are compiled
-into one Spark column, so that scoring a corpus runs no Python and ships no model.
+into one Spark column over the statistics.
 """
 
 from __future__ import annotations
 
 import re
+import string
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
+from operator import eq
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,50 +34,107 @@ DEPTH = 3
 LASSO = 0.002
 GOOD_FROM = 0.5
 
+Rule = tuple[tuple[str, str, float], ...]
+
 _PATH = re.compile(r"( *)(?:If|Else) \(feature (\d+) (<=|>) ([^)]+)\)")
 
 
-def _share(part: Column, whole: Column) -> Column:
-    return F.when(whole > 0, part / whole).otherwise(0.0)
+# Classes of a text's bytes. Bytes beyond ASCII count as letters, once per character.
+_INSIDE, _BLANK, _LETTER, _CAPITAL, _DIGIT, _STOP, _MARK, _SYMBOL = range(8)
+STATISTICS = (
+    "words",
+    "word_length",
+    "letters",
+    "capitals",
+    "shouting",
+    "digits",
+    "symbols",
+    "symbol_runs",
+    "lone_symbols",
+    "sentence_ends",
+    "repeated_words",
+    "distinct_lines",
+)
+
+
+def byte_classes() -> np.ndarray:
+    classes = np.full(256, _SYMBOL, np.uint8)
+    for members, number in (
+        (string.whitespace, _BLANK),
+        (string.ascii_lowercase, _LETTER),
+        (string.ascii_uppercase, _CAPITAL),
+        (string.digits, _DIGIT),
+        (".?!", _STOP),
+        (",;:'\"()-", _MARK),
+    ):
+        classes[list(members.encode())] = number
+    classes[0x80:0xC0], classes[0xC0:] = _INSIDE, _LETTER
+    return classes
+
+
+def statistics(text: str | None, classes: np.ndarray) -> tuple[float, ...]:
+    """The values of ``STATISTICS`` for a whole text; all are 0 for a null or empty one."""
+    words = (text or "").split()
+    if not words:
+        return (0.0,) * len(STATISTICS)
+    kinds = classes[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
+    counts = np.bincount(kinds, minlength=8).tolist()
+    chars = sum(counts[_BLANK:])
+    letters = counts[_LETTER] + counts[_CAPITAL]
+    kinds = np.concatenate([[_BLANK], kinds, [_BLANK]]).astype(np.uint8)
+    blank, capital, mark = kinds == _BLANK, kinds == _CAPITAL, kinds >= _STOP
+    lone = blank[:-2] & mark[1:-1] & blank[2:]
+    lines = text.split("\n")
+    return (
+        float(len(words)),
+        letters / len(words),
+        letters / chars,
+        counts[_CAPITAL] / max(letters, 1),
+        np.count_nonzero(capital[1:] & capital[:-1]) / len(words),
+        counts[_DIGIT] / chars,
+        counts[_SYMBOL] / len(words),
+        np.count_nonzero(mark[1:] & mark[:-1]) / len(words),
+        np.count_nonzero(lone) / len(words),
+        np.count_nonzero((kinds[:-1] == _STOP) & blank[1:]) / len(words),
+        sum(map(eq, words, islice(words, 1, None))) / len(words),
+        len(set(lines)) / len(lines),
+    )
+
+
+def with_statistics(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """Add the struct ``_statistics`` to every row."""
+    classes = byte_classes()
 
+    @F.arrow_udf(f"struct<{', '.join(f'{name} double' for name in STATISTICS)}>")
+    def measure(texts: pa.Array) -> pa.Array:
+        rows = np.array([statistics(text.as_py(), classes) for text in texts]).reshape(-1, len(STATISTICS))
+        return pa.StructArray.from_arrays([pa.array(column) for column in rows.T.copy()], names=list(STATISTICS))
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Numbers that describe a whole text; all are 0 for a null or empty one."""
-    text = F.coalesce(text, F.lit(""))
-    length, words = F.length(text), F.regexp_count(text, F.lit(r"\S+"))
-    letters = F.regexp_count(text, F.lit(r"\p{L}"))
-    lines = F.split(text, "\n")
-    return {
-        "words": words.cast("double"),
-        "word_length": _share(letters, words),
-        "letters": _share(letters, length),
-        "capitals": _share(F.regexp_count(text, F.lit(r"\p{Lu}")), letters),
-        "shouting": _share(F.regexp_count(text, F.lit(r"\p{Lu}{2,}")), words),
-        "digits": _share(F.regexp_count(text, F.lit(r"\p{N}")), length),
-        "symbols": _share(F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,;:'\"()-]")), words),
-        "symbol_runs": _share(F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s]{2,}")), words),
-        "lone_symbols": _share(F.regexp_count(text, F.lit(r"(?<!\S)[^\p{L}\p{N}\s]+(?!\S)")), words),
-        "sentence_ends": _share(F.regexp_count(text, F.lit(r"[.?!](?!\S)")), words),
-        "distinct_lines": _share(F.size(F.array_distinct(lines)), F.size(lines)),
-    }
+    return documents.withColumn("_statistics", measure(F.col(text_column)))
 
 
 @dataclass(frozen=True)
 class RuleEnsemble:
-    """Weighted rules; each is a SQL condition over the columns that ``statistics`` names."""
+    """Weighted rules; each is a list of conditions (statistic, ``<=`` or ``>``, threshold) that all must hold."""
 
     intercept: float
-    weights: dict[str, float]
+    weights: dict[Rule, float]
 
-    def score(self) -> Column:
+    def score(self, prefix: str = "") -> Column:
+        """The score as a column over the statistics, whose names may need a ``prefix``."""
         total = F.lit(self.intercept)
         for rule, weight in self.weights.items():
-            total += F.when(F.expr(rule), weight).otherwise(0.0)
+            total += F.when(holds(rule, prefix), weight).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
 
-def rules_of(forest_text: str, names: list[str]) -> list[str]:
-    """Every path of a forest's printed trees as a condition."""
+def holds(rule: Rule, prefix: str = "") -> Column:
+    checks = [F.col(prefix + name) <= limit if sign == "<=" else F.col(prefix + name) > limit for name, sign, limit in rule]
+    return reduce(Column.__and__, checks)
+
+
+def rules_of(forest_text: str, names: Sequence[str]) -> list[Rule]:
+    """Every path of a forest's printed trees as a rule."""
     rules, path = {}, []
     for line in forest_text.splitlines():
         found = _PATH.match(line)
@@ -78,8 +142,8 @@ def rules_of(forest_text: str, names: list[str]) -> list[str]:
             continue
         indent, feature, sign, threshold = found.groups()
         path = [step for step in path if step[0] < len(indent)]
-        path.append((len(indent), f"{names[int(feature)]} {sign} {threshold}D"))
-        rules[" AND ".join(sorted({condition for _, condition in path}))] = None
+        path.append((len(indent), (names[int(feature)], sign, float(threshold))))
+        rules[tuple(sorted({condition for _, condition in path}))] = None
     return list(rules)
 
 
@@ -92,17 +156,18 @@ def learn(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> RuleE
     sample = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id", "label")
     folder = new_work_dir(spark, "quality")
     labelled = documents.join(F.broadcast(sample.limit(TRAINING_ROWS)), "doc_id")
-    labelled.select(F.col("label").cast("double").alias("label"), *_named(F.col("text"))).write.parquet(f"{folder}/statistics")
+    measured = with_statistics(labelled).select(F.col("label").cast("double").alias("label"), "_statistics.*")
+    measured.write.parquet(f"{folder}/statistics")
     table = spark.read.parquet(f"{folder}/statistics")
     good = table.agg(F.avg("label")).first()[0]
     if good in (None, 0.0, 1.0):
         return RuleEnsemble({None: 0.0, 0.0: -20.0, 1.0: 20.0}[good], {})
 
-    names = [c for c in table.columns if c != "label"]
+    names = list(STATISTICS)
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1)
     inputs = VectorAssembler(inputCols=names, outputCol="features").transform(table)
     rules = rules_of(forest.fit(inputs).toDebugString, names)
-    table.select("label", *[F.expr(rule).cast("double").alias(f"r{i}") for i, rule in enumerate(rules)]).write.parquet(
+    table.select("label", *[holds(rule).cast("double").alias(f"r{i}") for i, rule in enumerate(rules)]).write.parquet(
         f"{folder}/rules"
     )
     held = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(
@@ -113,22 +178,17 @@ def learn(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> RuleE
     return RuleEnsemble(float(fitted.intercept), weights)
 
 
-def _named(text: Column) -> list[Column]:
-    return [column.cast("double").alias(name) for name, column in statistics(text).items()]
-
-
 def score_quality(documents: DataFrame, model: RuleEnsemble, text_column: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1, higher is better) and ``predicted`` (1 from ``GOOD_FROM`` on) to every row.
 
     Null and empty texts are scored like any other. Columns of those two names are replaced.
     """
-    kept = [F.col(c) for c in documents.columns if c not in ("score", "predicted") or c == text_column]
+    kept = [c for c in documents.columns if c not in ("score", "predicted") or c == text_column]
+    measured = with_statistics(documents.select(kept), text_column)
     return (
-        documents.select(*kept, F.struct(*_named(F.col(text_column))).alias("_text_statistics"))
-        .select("*", "_text_statistics.*")
-        .withColumn("score", model.score())
+        measured.withColumn("score", model.score("_statistics."))
         .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
-        .drop("_text_statistics", *statistics(F.lit("")))
+        .drop("_statistics")
     )
 
 
