@@ -8,6 +8,7 @@ quote a benchmark go, and what is left is packed into batches of like length.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.config import new_work_dir
 from tickflow.llm import decontaminate, near_duplicates, packing, passage_dedup, quality
@@ -27,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that a document with a smaller id has."""
-    return passage_dedup.remove_repeated_passages(spark, docs)
+    return passage_dedup.remove_repeated_passages(spark, docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
