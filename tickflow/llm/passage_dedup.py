@@ -139,8 +139,7 @@ def remove_repeated_passages(
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the passages of earlier ones, with the number of characters removed."""
+    """All documents without the passages of earlier ones, with their lengths after and before."""
     documents = read_table(spark, data_dir, "documents")
-    measured = documents.withColumn("length_before", F.length("text"))
-    cleaned = remove_repeated_passages(spark, measured)
-    return cleaned.withColumn("removed_chars", F.col("length_before") - F.length("text")).drop("length_before")
+    measured = documents.withColumn("n_chars_before", F.length("text").cast("long"))
+    return remove_repeated_passages(spark, measured).withColumn("n_chars", F.length("text").cast("long"))
