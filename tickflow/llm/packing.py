@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.config import new_work_dir
-from tickflow.llm.tokens import Encoder, tokenizer_file
+from tickflow.llm.tokens import shared_encoder, tokenizer_file
 from tickflow.sources.tables import read_table
 
 MAX_LENGTH = 2_048
@@ -101,7 +101,7 @@ def pack_documents(spark: SparkSession, documents: DataFrame, tokenizer_path: st
     vocabulary = tokenizer_file(tokenizer_path)
 
     def measure(batches):
-        encoder = Encoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         for batch in batches:
             tokens = [len(ids) + 1 for ids in encoder.encode_all(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(

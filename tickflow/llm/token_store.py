@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.config import new_work_dir
-from tickflow.llm.tokens import END_OF_TEXT, Encoder, tokenizer_file
+from tickflow.llm.tokens import END_OF_TEXT, shared_encoder, tokenizer_file
 from tickflow.sources.tables import read_table
 
 MAGIC = b"PFORTOK1"
@@ -81,7 +81,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: bytes, end:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, target, out = Encoder(vocabulary), None, None
+        encoder, target, out = shared_encoder(vocabulary), None, None
         ids, lengths, offsets, waiting, waiting_size = [], [], [], [], 0
 
         def flush(final: bool) -> None:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import zlib
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +16,8 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_TEXT = 2
-# Characters of words remembered by a task before it starts afresh.
-REMEMBERED_CHARS = 4_000_000
+# Characters of words remembered before an encoder starts afresh.
+REMEMBERED_CHARS = 6_000_000
 
 # White space as Unicode defines it, which is also how byte-level tokenizers split words.
 _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -34,6 +37,18 @@ def tokenizer_file(path: str | None = None) -> bytes:
         return file.read()
 
 
+def shared_encoder(vocabulary: bytes) -> Encoder:
+    """The encoder of this Python worker, with the words it has met in earlier tasks.
+
+    Task functions arrive by value with fresh globals, so what outlives a task is kept in
+    a module of its own."""
+    kept = vars(sys.modules.setdefault("tickflow_worker_state", ModuleType("tickflow_worker_state")))
+    key = f"encoder {zlib.crc32(vocabulary)}"
+    if key not in kept:
+        kept[key] = Encoder(vocabulary)
+    return kept[key]
+
+
 class Encoder:
     """Encodes texts with a byte-level tokenizer that does not look across words."""
 
