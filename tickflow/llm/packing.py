@@ -78,7 +78,9 @@ def pack(
     sizes, counts = (np.array([r[i] for r in histogram], np.int64) for i in (0, 1))
     tops = best_buckets(sizes, counts, buckets)
     if not tops:
-        return segments.select("*", *[F.lit(0).alias(c) for c in ("bucket_length", "slot")], F.lit("").alias("batch"))
+        return segments.select(
+            "*", F.lit(0).alias("bucket_length"), F.lit("").alias("batch"), F.lit(0).alias("slot")
+        )
 
     bucket = F.array_min(F.filter(F.lit(tops), lambda top: top >= F.col("length")))
     held = {top: int(counts[(sizes <= top) & (sizes > below)].sum()) for below, top in zip([0, *tops], tops)}

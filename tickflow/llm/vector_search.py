@@ -39,8 +39,9 @@ SLACK = 1e-3
 
 
 def quantised(vector: Column, scale: int = SCALE) -> Column:
-    """Each component as floor(scale * x); null where the vector cannot take part."""
-    limit = F.lit(2.0**40)
+    """Each component as floor(scale * x); null for vectors that cannot take part: those that are null
+    or empty, hold a null or non-finite component, or one so large that scores could leave the 64-bit range."""
+    limit = F.lit(2.0**28)
     usable = F.size(vector) > 0
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < limit))
     return F.when(usable & whole, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
