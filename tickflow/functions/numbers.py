@@ -18,11 +18,11 @@ def decode_scaled_base64(col: Column | str, scale: int = 2) -> Column:
     """Base64 of a big-endian two's-complement unscaled integer -> decimal(18, scale).
 
     This is how change capture encodes DECIMAL columns without a decimal mode:
-    'CeI=' is 0x09E2 = 2530, i.e. 25.30 at scale 2. Up to eight bytes are read;
-    longer or invalid input gives null.
+    'CeI=' is 0x09E2 = 2530, i.e. 25.30 at scale 2. Leading bytes that only repeat
+    the sign are dropped; a number of more than eight bytes or invalid input gives null.
     """
     raw = F.try_to_binary(_c(col), F.lit("base64"))
-    hx = F.hex(raw)
+    hx = F.regexp_replace(F.hex(raw), "^((00)+(?=[0-7])|(FF)+(?=[89A-F]))", "")
     n = F.length(hx)
     negative = F.substring(hx, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
     # Sign-extend to 64 bits, then read as a signed long.

@@ -18,8 +18,8 @@ from tickflow.config import (
 
 _OFFSET_US = EXCHANGE_UTC_OFFSET_SECONDS * MICROS_PER_SECOND
 
-# ISO-8601 date-time with seconds, optional fraction and a zone ('Z' or +hh:mm).
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
+# ISO-8601 date-time with optional seconds and fraction and a zone ('Z' or +hh:mm).
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
 DIGITS_PATTERN = r"^[0-9]+$"
 
 
@@ -50,7 +50,8 @@ def epoch_micros_to_timestamp(col: Column | str) -> Column:
 def parse_iso_instant(col: Column | str) -> Column:
     """ISO-8601 text with a zone offset or 'Z' -> timestamp; anything else -> null."""
     c = _c(col)
-    return F.when(c.rlike(ISO_INSTANT_PATTERN), c.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(c, r"^(.{16})(?=[Z+-])", "$1:00")
+    return F.when(c.rlike(ISO_INSTANT_PATTERN), with_seconds.try_cast("timestamp"))
 
 
 def parse_trade_time(col: Column | str) -> Column:

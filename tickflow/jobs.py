@@ -34,7 +34,7 @@ _JOB_NAMES = (
     "approx_distinct_trades duplicate_trade_conflicts trades_after_cursor intraday_trades validate_trade_feed "
     "decode_envelopes quarantine_envelopes latest_per_key current_trade_state apply_changes_to_store "
     "recent_trades_from_log audit_deletes change_lag_report route_changes parse_lake_times compact_lake "
-    "recent_trades streamed_rows_in_range active_symbols active_index_symbols untagged_companies "
+    "recent_trades trades_in_lake_range tagged_companies streamed_rows_in_range active_symbols active_index_symbols untagged_companies "
     "current_listing index_members_of_group index_joiners_leavers tag_index_members "
     "tag_index_members_clear_leavers capture_listing_changes company_history load_companies "
     "export_companies csv_roundtrip_companies clear_company_table load_trades insert_if_absent_by_symbol_id "

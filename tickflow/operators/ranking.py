@@ -44,26 +44,23 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Number all rows 1..n in ``order`` without gathering them in one task.
+def global_row_number(
+    df: DataFrame, bucket: Column, within: Sequence[Column], name: str = "position"
+) -> DataFrame:
+    """Number all rows 1..n, greatest ``bucket`` first and in the order ``within`` inside each.
 
-    Rows are range-partitioned on the (total) order and sorted within each
-    partition; a row's number is its index inside its partition plus the row
-    count of all earlier partitions, taken from a table with one row per
-    partition.
+    ``bucket`` comes from the data, such as the minute of a timestamp, so it is the same
+    wherever a row is processed. Rows are numbered within their bucket, and the sizes of
+    the buckets before it, a table with one row per bucket, are added.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    mid = F.monotonically_increasing_id()
-    numbered = ranged.withColumn("__mid", mid).withColumns(
-        {
-            "__pid": F.shiftright(F.col("__mid"), 33),
-            "__local": F.col("__mid") - F.shiftleft(F.shiftright(F.col("__mid"), 33), 33),
-        }
+    keyed = df.withColumn("__bucket", bucket)
+    sizes = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy(F.desc("__bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col("__bucket").alias("__of"), F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before")
     )
-    counts = numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    out = numbered.join(F.broadcast(offsets), "__pid")
-    return out.withColumn(name, (F.col("__off") + F.col("__local") + 1).cast("int")).drop(
-        "__mid", "__pid", "__local", "__off"
+    local = F.row_number().over(Window.partitionBy("__bucket").orderBy(*within))
+    out = keyed.withColumn("__local", local).join(offsets, F.col("__bucket").eqNullSafe(F.col("__of")))
+    return out.withColumn(name, (F.col("__before") + F.col("__local")).cast("int")).drop(
+        "__bucket", "__of", "__before", "__local"
     )

@@ -7,18 +7,6 @@ from pyspark.sql import functions as F
 
 from tickflow.config import DELISTED, INDEX_VN100
 
-# A universe of listed symbols stays in the low thousands; above this bound the
-# restriction falls back to a shuffled semi-join instead of a broadcast.
-MAX_BROADCAST_SYMBOLS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_SYMBOLS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def filter_exchange(company: DataFrame, exchange: str) -> DataFrame:
     """Companies listed on one exchange (exact match; null never matches)."""
     return company.where(F.col("exchange") == F.lit(exchange))
@@ -51,10 +39,11 @@ def untagged_companies(company: DataFrame) -> DataFrame:
 
 
 def tagged_companies(company: DataFrame) -> DataFrame:
+    """Companies with an index tag (an empty string counts as a tag)."""
     return company.where(F.col("group_symbol").isNotNull()).select("symbol", "exchange")
 
 
 def restrict_to_universe(feed: DataFrame, symbols: DataFrame, on: str = "symbol") -> DataFrame:
-    """Rows of ``feed`` whose symbol is in ``symbols`` (a semi-join against a checked broadcast)."""
+    """Rows of ``feed`` whose symbol is in ``symbols`` (a semi-join)."""
     universe = symbols.select(F.col("symbol").alias(on)).distinct()
-    return feed.join(bounded_broadcast(universe), on=on, how="left_semi")
+    return feed.join(universe, on=on, how="left_semi")

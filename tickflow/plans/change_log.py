@@ -107,7 +107,7 @@ def audit_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
         "timestamp",
     )
     order = [F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
-    return global_row_number(deletes, order, "position").select(
+    return global_row_number(deletes, F.date_trunc("minute", "timestamp"), order).select(
         "row_key", "partition", "offset", "timestamp", "position"
     )
 
@@ -153,7 +153,7 @@ def route_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None
     routed = route_records(_records(spark, data_dir), captured_topics())
     out_dir = out_dir or new_work_dir(spark, "routed_changes")
     routed.write.partitionBy("table").parquet(out_dir)
-    back = spark.read.parquet(out_dir)
+    back = spark.read.schema(routed.schema).parquet(out_dir)
     return back.select("table", "partition", "offset", "key", "value", "timestamp")
 
 

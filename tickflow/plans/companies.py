@@ -43,6 +43,11 @@ def untagged_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.untagged_companies(_company(spark, data_dir))
 
 
+def tagged_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies with an index tag, with their exchange."""
+    return U.tagged_companies(_company(spark, data_dir))
+
+
 def current_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest listing snapshot, one row per symbol, values kept exactly."""
     snaps = _snapshots(spark, data_dir)
@@ -80,7 +85,7 @@ def index_joiners_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_members(company: DataFrame, members: DataFrame, group: str, clear_leavers: bool) -> DataFrame:
     """Set ``group_symbol`` to ``group`` for members; optionally clear former members' tags."""
     m = members.select("symbol").distinct().withColumn("__member", F.lit(True))
-    j = company.join(U.bounded_broadcast(m), "symbol", "left")
+    j = company.join(m, "symbol", "left")
     is_member = F.col("__member").isNotNull()
     tag = F.when(is_member, F.lit(group))
     if clear_leavers:
@@ -233,6 +238,10 @@ UNTAGGED_COMPANIES_SQL = """
 SELECT symbol, exchange FROM company_store WHERE group_symbol IS NULL
 """
 
+TAGGED_COMPANIES_SQL = """
+SELECT symbol, exchange FROM company_store WHERE group_symbol IS NOT NULL
+"""
+
 CURRENT_LISTING_SQL = """
 SELECT DISTINCT ON (symbol) symbol, exchange, type, organ_short_name, organ_name
 FROM listing_feed WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_feed)

@@ -18,7 +18,6 @@ from tickflow.functions.time import (
     is_weekday,
 )
 from tickflow.operators.ranking import global_row_number, latest_per_key, top_n_per_key
-from tickflow.operators.universe import bounded_broadcast
 from tickflow.schemas import TRADE_STORE_COLUMNS, TURNOVER
 from tickflow.sources.tables import read_table
 
@@ -67,43 +66,49 @@ def moving_average_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     closes = daily_closes(_store(spark, data_dir))
     w = Window.partitionBy("symbol").orderBy("date")
 
-    def sma(n: int):
+    def total(n: int):
         frame = w.rowsBetween(-(n - 1), Window.currentRow)
-        mean = F.avg(F.col("close_price").cast("double")).over(frame)
-        return F.when(F.count(F.lit(1)).over(frame) >= n, mean)
+        return F.when(F.count(F.lit(1)).over(frame) >= n, F.sum("close_price").over(frame))
 
-    s = closes.withColumns({"sma_5": sma(5), "sma_20": sma(20)})
-    p5, p20 = F.lag("sma_5").over(w), F.lag("sma_20").over(w)
-    c5, c20 = F.col("sma_5"), F.col("sma_20")
-    signal = F.when((p5 <= p20) & (c5 > c20), F.lit("buy")).when((p5 >= p20) & (c5 < c20), F.lit("sell"))
-    return s.select("symbol", "date", "close_price", "sma_5", "sma_20", signal.alias("signal"))
+    # Averages are compared as exact sums: 5-day above 20-day means four 5-day sums above one 20-day sum.
+    s = closes.withColumns({"sum_5": total(5), "sum_20": total(20)})
+    s = s.withColumn("ahead", F.signum(F.col("sum_5") * 4 - F.col("sum_20")))
+    before = F.lag("ahead").over(w)
+    signal = F.when((before <= 0) & (F.col("ahead") > 0), "buy").when((before >= 0) & (F.col("ahead") < 0), "sell")
+    mean = lambda n: (F.col(f"sum_{n}").cast("double") / n).alias(f"sma_{n}")
+    return s.select("symbol", "date", "close_price", mean(5), mean(20), signal.alias("signal"))
 
 
 EMA_SPAN = 10
 
 
-def ema_lookback(alpha: float, negligible: float = 1e-30) -> int:
-    """Rows after which a close's weight (1 - alpha)^k is below ``negligible``."""
-    return math.ceil(math.log(negligible) / math.log(1.0 - alpha))
+EMA_BLOCK = 256
 
 
-def ema_column(value: str, order: str, keys: list[str], alpha: float) -> "F.Column":
-    """EMA by its recurrence e[0] = v[0], e[i] = alpha * v[i] + (1 - alpha) * e[i - 1].
+def with_ema(df: DataFrame, value: str, order: str, key: str, alpha: float, name: str) -> DataFrame:
+    """Add the moving average of the recurrence e[0] = v[0], e[i] = alpha * v[i] + (1 - alpha) * e[i - 1].
 
-    Each row folds the recurrence over its last ``ema_lookback`` values with the
-    same operations in the same order. A value that far back weighs less than
-    1e-30 of the result, far below double precision, so once the start value
-    has decayed the doubles agree with the full sequence, and rows near the
-    start of a series see the whole series. The fold runs in the JVM over a
-    bounded frame, whatever the length of the history.
+    Each key's rows are cut into blocks. Inside a block the average is a weighted running
+    sum, and the value at the end of each block is carried into the next, so every value of
+    the history counts and a row costs the same however long the history is.
     """
-    n = ema_lookback(alpha)
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-n, Window.currentRow)
-    vals = F.collect_list(F.col(value).cast("double")).over(w)
-    return F.aggregate(
-        F.slice(vals, 2, n + 1),
-        vals[0],
-        lambda acc, x: F.lit(alpha) * x + F.lit(1.0 - alpha) * acc,
+    keep = 1.0 - alpha
+    w = Window.partitionBy(key).orderBy(order)
+    numbered = df.withColumn("__i", F.row_number().over(w) - 1).withColumns(
+        {"__block": F.floor(F.col("__i") / EMA_BLOCK), "__k": F.col("__i") % EMA_BLOCK}
+    )
+    share = F.when(F.col("__i") == 0, 1.0).otherwise(alpha)
+    weighted = share * F.col(value).cast("double") * F.pow(F.lit(keep), -F.col("__k"))
+    inside = F.pow(F.lit(keep), F.col("__k")) * F.sum(weighted).over(Window.partitionBy(key, "__block").orderBy(order))
+    ends = F.collect_list(F.when(F.col("__k") == EMA_BLOCK - 1, F.col("__inside"))).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = F.aggregate(ends, F.lit(0.0), lambda before, end: end + before * keep**EMA_BLOCK)
+    return (
+        numbered.withColumn("__inside", inside)
+        .withColumn("__carried", carried)
+        .withColumn(name, F.col("__inside") + F.pow(F.lit(keep), F.col("__k") + 1) * F.col("__carried"))
+        .drop("__i", "__block", "__k", "__inside", "__carried")
     )
 
 
@@ -111,9 +116,8 @@ def ema_trend(spark: SparkSession, data_dir: str, span: int = EMA_SPAN) -> DataF
     """Exponential moving average of daily closes by its recurrence, a = 2 / (span + 1)."""
     alpha = 2.0 / (span + 1)
     closes = daily_closes(_store(spark, data_dir))
-    return closes.select(
-        "symbol", "date", "close_price", ema_column("close_price", "date", ["symbol"], alpha).alias("ema_10")
-    )
+    averaged = with_ema(closes, "close_price", "date", "symbol", alpha, "ema_10")
+    return averaged.select("symbol", "date", "close_price", "ema_10")
 
 
 def live_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +281,7 @@ def symbol_trades_in_range(
         (F.col("symbol") == symbol) & (F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end))
     )
     order = [F.col("time").desc(), numeric_id("id").desc(), F.col("id").desc()]
-    return global_row_number(t, order, "position").select(
+    return global_row_number(t, F.date_trunc("minute", "time"), order).select(
         "position",
         "id",
         "time",
@@ -339,7 +343,7 @@ def trades_after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched trades strictly newer than their symbol's latest stored trade time."""
     cursors = _store(spark, data_dir).groupBy("symbol").agg(F.max("time").alias("cursor"))
     f = _feed(spark, data_dir).withColumn("time", epoch_nanos_to_timestamp("time"))
-    f = f.join(bounded_broadcast(cursors), "symbol", "left")
+    f = f.join(cursors, "symbol", "left")
     newer = f.where(F.col("cursor").isNull() | (F.col("time") > F.col("cursor")))
     return first_fetch(newer, ("symbol", "id")).select(
         "symbol", "id", "time", "price", "volume", "match_type"
@@ -380,7 +384,7 @@ def validate_trade_feed(spark: SparkSession, data_dir: str, out_dir: str | None
         .agg((F.min("symbol") != F.max("symbol")).alias("conflict"))
         .where("conflict")
     )
-    f = f.join(bounded_broadcast(known), "symbol", "left").join(conflicts, "id", "left")
+    f = f.join(known, "symbol", "left").join(conflicts, "id", "left")
     reasons = F.array_sort(
         F.array_compact(
             F.array(
@@ -437,20 +441,20 @@ MOVING_AVERAGE_SIGNALS_SQL = (
     + """,
 s AS (
   SELECT *,
-    CASE WHEN count(*) OVER w5 >= 5 THEN avg(CAST(close_price AS DOUBLE)) OVER w5 END AS sma_5,
-    CASE WHEN count(*) OVER w20 >= 20 THEN avg(CAST(close_price AS DOUBLE)) OVER w20 END AS sma_20
+    CASE WHEN count(*) OVER w5 >= 5 THEN sum(close_price) OVER w5 END AS s5,
+    CASE WHEN count(*) OVER w20 >= 20 THEN sum(close_price) OVER w20 END AS s20
   FROM closes
   WINDOW w5 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
          w20 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
 ),
 p AS (
-  SELECT *, lag(sma_5) OVER (PARTITION BY symbol ORDER BY date) AS p5,
-            lag(sma_20) OVER (PARTITION BY symbol ORDER BY date) AS p20
+  SELECT *, lag(s5) OVER (PARTITION BY symbol ORDER BY date) AS p5,
+            lag(s20) OVER (PARTITION BY symbol ORDER BY date) AS p20
   FROM s
 )
-SELECT symbol, date, close_price, sma_5, sma_20,
-       CASE WHEN p5 <= p20 AND sma_5 > sma_20 THEN 'buy'
-            WHEN p5 >= p20 AND sma_5 < sma_20 THEN 'sell' END AS signal
+SELECT symbol, date, close_price, CAST(s5 AS DOUBLE) / 5 AS sma_5, CAST(s20 AS DOUBLE) / 20 AS sma_20,
+       CASE WHEN 4 * p5 <= p20 AND 4 * s5 > s20 THEN 'buy'
+            WHEN 4 * p5 >= p20 AND 4 * s5 < s20 THEN 'sell' END AS signal
 FROM p
 """
 )

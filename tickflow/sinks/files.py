@@ -44,14 +44,9 @@ def write_new_version(
     w.parquet(path)
 
 
-def append_csv(df: DataFrame, path: str) -> None:
-    """Append CSV with a header line. Empty strings and nulls both read back as null."""
-    df.write.mode("append").option("header", "true").csv(path)
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV with a header; without a schema every column is a string."""
-    r = spark.read.option("header", "true").option("enforceSchema", "false")
+    """Read CSV with a header; without a schema every column is a string. Quoted values may hold line breaks."""
+    r = spark.read.option("header", "true").option("multiLine", "true").option("enforceSchema", "false")
     if schema is not None:
         r = r.schema(schema)
     else:
