@@ -11,68 +11,82 @@ from __future__ import annotations
 import sys
 import traceback
 from collections.abc import Callable, Iterator
+from urllib.parse import urlparse
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def paged(read_page: Callable[[str, int, int], pd.DataFrame], page_size: int) -> Callable[[str], pd.DataFrame]:
-    """A fetch function that requests pages of ``page_size`` until a short page ends the data."""
+def paged(
+    read_page: Callable[[str, int, int], pd.DataFrame], page_size: int
+) -> Callable[[str], Iterator[pd.DataFrame]]:
+    """A fetch function that requests pages of ``page_size`` until a short page ends the data.
 
-    def fetch(symbol: str) -> pd.DataFrame:
-        pages = []
+    Each page is handed on as it arrives, so a task holds one page at a time.
+    """
+
+    def fetch(symbol: str) -> Iterator[pd.DataFrame]:
         page = 0
         while True:
             rows = read_page(symbol, page, page_size)
-            pages.append(rows)
+            yield rows
             if len(rows) < page_size:
-                break
+                return
             page += 1
-        return pd.concat(pages, ignore_index=True)
 
     return fetch
 
 
-def _fan_out(fetch: Callable[[str], pd.DataFrame], schema: StructType, symbol_col: str):
+def _fan_out(fetch: Callable[[str], pd.DataFrame | Iterator[pd.DataFrame]], schema: StructType, symbol_col: str):
     names = schema.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for symbol in pdf[symbol_col]:
                 try:
-                    rows = fetch(symbol).copy()
-                    rows[symbol_col] = symbol
-                    rows["error"] = None
+                    fetched = fetch(symbol)
+                    for rows in [fetched] if isinstance(fetched, pd.DataFrame) else fetched:
+                        yield rows.assign(**{symbol_col: symbol, "error": None}).reindex(columns=names)
                 except Exception:
                     rows = pd.DataFrame({n: pd.Series([None], dtype="object") for n in names})
                     rows[symbol_col] = symbol
                     rows["error"] = traceback.format_exc(limit=3)
-                yield rows.reindex(columns=names)
+                    yield rows
 
     return run
 
 
 def fetch_per_symbol(
     symbols: DataFrame,
-    fetch: Callable[[str], pd.DataFrame],
+    fetch: Callable[[str], pd.DataFrame | Iterator[pd.DataFrame]],
     row_schema: StructType,
     partitions: int = 16,
     symbol_col: str = "symbol",
 ) -> DataFrame:
-    """Rows fetched for every symbol, plus ``symbol`` and an ``error`` column (null on success)."""
+    """Rows fetched for every symbol, plus ``symbol`` and an ``error`` column (null on success).
+
+    ``fetch`` returns a symbol's rows at once or page by page. If a later page fails, the
+    pages before it are kept and an error row follows."""
     fields = [f for f in row_schema.fields if f.name not in (symbol_col, "error")]
     out = StructType([StructField(symbol_col, StringType())] + fields + [StructField("error", StringType())])
     spread = symbols.select(symbol_col).distinct().repartition(partitions)
     return spread.mapInPandas(_fan_out(fetch, out, symbol_col), out)
 
 
-def partitioned_page_reader(root: str, columns: list[str], symbol_col: str = "symbol"):
-    """A page reader over a feed written partitioned by symbol, standing in for a
-    vendor endpoint in offline runs: each fetch reads only its symbol's folder.
+def folder_key(symbol: Column | str) -> Column:
+    """A symbol's text as hexadecimal digits, which are safe in a folder name."""
+    return F.hex(F.encode(symbol, "UTF-8"))
+
+
+def partitioned_page_reader(root: str, columns: list[str]):
+    """A page reader over a feed written partitioned by ``key``, the ``folder_key`` of its
+    symbol, standing in for a vendor endpoint in offline runs: each fetch reads only its
+    symbol's folder. A symbol without a folder has no rows; without ``root`` every fetch fails.
 
     Pages are requested in order; the symbol's files are streamed in record
     batches, so memory holds about one page whatever the symbol's size.
@@ -83,8 +97,12 @@ def partitioned_page_reader(root: str, columns: list[str], symbol_col: str = "sy
         import pyarrow.dataset as ds
         from pyarrow import fs
 
-        filesystem, base = fs.FileSystem.from_uri(root)
-        folder = f"{base.rstrip('/')}/{symbol_col}={symbol}"
+        parts = urlparse(root)
+        local = parts.scheme in ("", "file")
+        filesystem, base = (fs.LocalFileSystem(), parts.path) if local else fs.FileSystem.from_uri(root)
+        if filesystem.get_file_info(base).type != fs.FileType.Directory:
+            raise FileNotFoundError(root)
+        folder = f"{base.rstrip('/')}/key={symbol.encode().hex().upper()}"
         if filesystem.get_file_info(folder).type != fs.FileType.Directory:
             return iter(())
         dataset = ds.dataset(folder, filesystem=filesystem, format="parquet")

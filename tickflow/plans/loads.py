@@ -166,7 +166,7 @@ def fetch_per_symbol(spark: SparkSession, data_dir: str, partitions: int = 16) -
     become error rows per symbol.
     """
     from tickflow.operators.fetch import fetch_per_symbol as fan_out
-    from tickflow.operators.fetch import paged, partitioned_page_reader
+    from tickflow.operators.fetch import folder_key, paged, partitioned_page_reader
     from tickflow.schemas import TRADE_FEED
 
     company = read_table(spark, data_dir, "company_store")
@@ -175,9 +175,9 @@ def fetch_per_symbol(spark: SparkSession, data_dir: str, partitions: int = 16) -
     # Rebalanced by symbol: one file per symbol, written by many tasks, while
     # adaptive execution splits a symbol holding a large share of rows.
     feed = read_table(spark, data_dir, "trade_feed")
-    feed.hint("rebalance", "symbol").write.partitionBy("symbol").parquet(by_symbol)
-    root = by_symbol if "://" in by_symbol else f"file://{by_symbol}"
-    fetch = paged(partitioned_page_reader(root, columns), VENDOR_PAGE_SIZE)
+    feed = feed.where(F.col("symbol").isNotNull()).withColumn("key", folder_key("symbol"))
+    feed.hint("rebalance", "key").write.partitionBy("key").parquet(by_symbol)
+    fetch = paged(partitioned_page_reader(by_symbol, columns), VENDOR_PAGE_SIZE)
     schema = StructType([f for f in TRADE_FEED.fields if f.name in columns])
     return fan_out(U.active_symbols(company), fetch, schema, partitions)
 

@@ -13,15 +13,15 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tickflow.config import TRADE_TOPIC, new_work_dir
+from tickflow.config import MAX_RECORDS_PER_TRIGGER, TRADE_TOPIC, new_work_dir
 from tickflow.functions.envelope import decoded_trade_columns
 from tickflow.operators.changes import parse_records
 from tickflow.plans.change_log import DECODED_LOG_SQL
-from tickflow.schemas import PRICE
+from tickflow.schemas import BROKER_RECORD, PRICE
 from tickflow.sinks.batches import read_batches, write_batch
 from tickflow.sources.streams import topic_stream
 from tickflow.sources.tables import table_path
-from tickflow.streaming.runner import progress_frame, run_available
+from tickflow.streaming.runner import run_available, run_with_progress
 
 LAKE_SCHEMA = StructType(
     [
@@ -73,24 +73,31 @@ def start_landing(records: DataFrame, lake_dir: str, quarantine_dir: str, checkp
     )
 
 
-def _land_from_table(spark: SparkSession, data_dir: str, base: str):
-    records = topic_stream(spark, landed_path=table_path(data_dir, "cdc_records"), max_files_per_trigger=1)
-    q = run_available(start_landing(records, f"{base}/lake", f"{base}/quarantine", f"{base}/checkpoint"))
-    return q
+def landing_writer(spark: SparkSession, data_dir: str, base: str, max_records: int = MAX_RECORDS_PER_TRIGGER):
+    """The landing query over landed broker records, at most ``max_records`` of them per micro-batch.
+
+    A file source counts files, so the records are first laid out in files of that size.
+    """
+    staged = f"{base}/records"
+    records = spark.read.schema(BROKER_RECORD).parquet(table_path(data_dir, "cdc_records"))
+    records.write.mode("ignore").option("maxRecordsPerFile", max_records).parquet(staged)
+    stream = topic_stream(spark, landed_path=staged, max_files_per_trigger=1)
+    return start_landing(stream, f"{base}/lake", f"{base}/quarantine", f"{base}/checkpoint")
 
 
 def changes_to_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the change stream from its earliest offset into a typed lake; returns the lake."""
     base = out_dir or new_work_dir(spark, "landing")
-    _land_from_table(spark, data_dir, base)
+    run_available(landing_writer(spark, data_dir, base))
     return read_batches(spark, f"{base}/lake", LAKE_SCHEMA)
 
 
-def stream_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_progress(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_records: int = MAX_RECORDS_PER_TRIGGER
+) -> DataFrame:
     """Per micro-batch of the landing stream: batch id, input rows and source offsets."""
     base = out_dir or new_work_dir(spark, "landing")
-    q = _land_from_table(spark, data_dir, base)
-    return progress_frame(spark, q)
+    return run_with_progress(spark, landing_writer(spark, data_dir, base, max_records))
 
 
 # Reference SQL (DuckDB dialect) for the landed lake; insert_time is the landing

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -36,86 +35,56 @@ DEDUP_SCHEMA = StructType(
 
 
 def dedup_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Emit each id not emitted by an earlier batch, from its first fetch in this batch."""
-    spark = batch.sparkSession
+    """Append each id of one micro-batch once, from its first fetch in that batch."""
     first = latest_per_key(batch, ["id"], [F.col("fetched_at").asc(), F.col("fetch_id").asc()])
-    first = first.withColumn("time", epoch_nanos_to_timestamp("time"))
-    emitted = read_batches(spark, out_dir, DEDUP_SCHEMA, before=batch_id).select("id")
-    write_batch(first.join(emitted, "id", "left_anti").select(*DEDUP_SCHEMA.fieldNames()), out_dir, batch_id)
+    write_batch(first.withColumn("time", epoch_nanos_to_timestamp("time")), out_dir, batch_id)
+
+
+def deduplicated_trades(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each id of all finished micro-batches once, from its first fetch.
+
+    A later batch may bring an earlier fetch, so the batches are merged when they are
+    read. No batch has to look at what others wrote.
+    """
+    batches = read_batches(spark, out_dir, DEDUP_SCHEMA)
+    first = latest_per_key(batches, ["id"], [F.col("fetched_at").asc(), F.col("fetch_id").asc()])
+    return first.select(*DEDUP_SCHEMA.fieldNames())
 
 
-def stream_trade_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_trade_dedup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Deduplicate the fetched trade feed as a stream: each id once, from its first fetch."""
     base = out_dir or new_work_dir(spark, "trade_dedup")
-    feed = parquet_stream(spark, table_path(data_dir, "trade_feed"), TRADE_FEED, 1)
+    feed = parquet_stream(spark, table_path(data_dir, "trade_feed"), TRADE_FEED, max_files_per_trigger)
     writer = feed.writeStream.foreachBatch(lambda df, bid: dedup_batch(df, bid, f"{base}/trades")).option(
         "checkpointLocation", f"{base}/checkpoint"
     )
     run_available(writer)
-    return read_batches(spark, f"{base}/trades", DEDUP_SCHEMA)
+    return deduplicated_trades(spark, f"{base}/trades")
 
 
 # ------------------------------------------------------- live daily VWAP
 
-DAILY_VWAP_STATE = StructType(
-    [
-        StructField("symbol", StringType()),
-        StructField("date", DateType()),
-        StructField("volume", LongType()),
-        StructField("value", DecimalType(38, 2)),
-        StructField("trades", LongType()),
-    ]
-)
 
-
-def vwap_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Fold one micro-batch of fetched trades into per-(symbol, day) totals.
-
-    New trades are the batch's first fetches of ids not emitted before (kept in
-    ``trades``); totals version N is version N-1 plus those trades, so a replay
-    rewrites the same version.
-    """
-    spark = batch.sparkSession
-    dedup_batch(batch, batch_id, f"{root}/trades")
-    fresh = spark.read.schema(DEDUP_SCHEMA).parquet(batch_path(f"{root}/trades", batch_id))
-    priced = fresh.where(F.col("price").isNotNull())
-    delta = priced.groupBy("symbol", exchange_date("time").alias("date")).agg(
+def daily_vwap(trades: DataFrame) -> DataFrame:
+    """Traded volume, number of trades and VWAP per symbol and exchange day; trades without a price are left out."""
+    value = F.sum(price_half_up("price") * F.col("volume")).cast("double")
+    totals = trades.where(F.col("price").isNotNull()).groupBy("symbol", exchange_date("time").alias("date"))
+    return totals.agg(
         F.sum("volume").alias("volume"),
-        F.sum(price_half_up("price") * F.col("volume")).cast("decimal(38,2)").alias("value"),
         F.count(F.lit(1)).alias("trades"),
+        F.try_divide(value, F.sum("volume").cast("double")).alias("vwap"),
     )
-    prev = read_latest_version(spark, f"{root}/totals", DAILY_VWAP_STATE, before=batch_id)
-    rows = delta if prev is None else prev.unionByName(delta)
-    totals = rows.groupBy("symbol", "date").agg(
-        F.sum("volume").alias("volume"),
-        F.sum("value").cast("decimal(38,2)").alias("value"),
-        F.sum("trades").alias("trades"),
-    )
-    write_batch(totals, f"{root}/totals", batch_id)
 
 
 def stream_daily_vwap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live traded volume and VWAP per symbol and exchange day from the fetched trade stream.
 
-    Each trade id counts once (its first fetch); trades without a price are left
-    out. Prices are taken to the cent, as the trade table stores them.
+    Each trade id counts once (its first fetch). Prices are taken to the cent, as the
+    trade table stores them.
     """
-    base = out_dir or new_work_dir(spark, "daily_vwap")
-    feed = parquet_stream(spark, table_path(data_dir, "trade_feed"), TRADE_FEED, 1)
-    writer = feed.writeStream.foreachBatch(lambda df, bid: vwap_batch(df, bid, base)).option(
-        "checkpointLocation", f"{base}/checkpoint"
-    )
-    run_available(writer)
-    totals = read_latest_version(spark, f"{base}/totals", DAILY_VWAP_STATE)
-    if totals is None:
-        totals = spark.createDataFrame([], DAILY_VWAP_STATE)
-    return totals.select(
-        "symbol",
-        "date",
-        "volume",
-        "trades",
-        F.try_divide(F.col("value").cast("double"), F.col("volume").cast("double")).alias("vwap"),
-    )
+    return daily_vwap(stream_trade_dedup(spark, data_dir, out_dir or new_work_dir(spark, "daily_vwap")))
 
 
 # ---------------------------------------------------- latest price per symbol
@@ -144,7 +113,7 @@ def latest_price_state(decoded: DataFrame) -> DataFrame:
 def stream_latest_price(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the latest traded price per symbol from the change stream in a state table."""
     base = out_dir or new_work_dir(spark, "latest_price")
-    records = topic_stream(spark, landed_path=table_path(data_dir, "cdc_records"), max_files_per_trigger=1)
+    records = topic_stream(spark, landed_path=table_path(data_dir, "cdc_records"))
     state = latest_price_state(decode_trade_changes(records))
     table = f"{base}/state"
 
@@ -163,39 +132,69 @@ def stream_latest_price(spark: SparkSession, data_dir: str, out_dir: str | None
 # ----------------------------------------------------------- minute bars
 
 
-def live_minute_bars(decoded: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """One-minute bars per symbol with an event-time watermark; later trades are dropped."""
+TRADE_VERSION = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("time", TimestampType()),
+        StructField("symbol", StringType()),
+        StructField("price", DecimalType(18, 2)),
+        StructField("volume", LongType()),
+        StructField("offset", LongType()),
+    ]
+)
+
+
+def live_trade_versions(decoded: DataFrame, watermark: str = "10 minutes") -> DataFrame:
+    """The latest version of each trade and minute so far; trades later than the watermark are dropped."""
     trades = decoded.where(
         F.col("op").isin(*UPSERT_OPS) & F.col("time").isNotNull() & F.col("price").isNotNull()
     )
-    order = F.struct(F.col("time"), numeric_id("id"), F.col("offset"))
-    return (
+    version = F.struct("time", "symbol", "price", "volume", "offset")
+    latest = (
         trades.withWatermark("time", watermark)
-        .groupBy("symbol", F.window("time", "1 minute").alias("w"))
-        .agg(
-            F.min_by("price", order).alias("open_price"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", order).alias("close_price"),
-            F.sum("volume").alias("volume"),
-        )
-        .select("symbol", F.col("w.start").alias("time"), "open_price", "high", "low", "close_price", "volume")
+        .groupBy("id", F.window("time", "1 minute"))
+        .agg(F.max_by(version, "offset").alias("v"))
+    )
+    return latest.select("id", "v.*")
+
+
+def minute_bars(versions: DataFrame) -> DataFrame:
+    """One-minute bars in which each trade counts once, in its latest version."""
+    minute = F.date_trunc("minute", "time")
+    trades = latest_per_key(versions, ["id", minute], [F.col("offset").desc()])
+    order = F.struct(F.col("time"), numeric_id("id"), F.col("offset"))
+    return trades.groupBy("symbol", minute.alias("time")).agg(
+        F.min_by("price", order).alias("open_price"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close_price"),
+        F.sum("volume").alias("volume"),
     )
 
 
-def stream_bars_1m(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Live minute bars from the trade change stream; windows close as the watermark passes."""
+def stream_bars_1m(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    watermark: str = "10 minutes",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Live minute bars from the trade change stream, those of the current minutes included.
+
+    Redelivered and updated trades replace their earlier version instead of adding to it.
+    """
     base = out_dir or new_work_dir(spark, "live_bars")
-    records = topic_stream(spark, landed_path=table_path(data_dir, "cdc_records"), max_files_per_trigger=1)
-    bars = live_minute_bars(decode_trade_changes(records))
+    records = topic_stream(
+        spark, landed_path=table_path(data_dir, "cdc_records"), max_files_per_trigger=max_files_per_trigger
+    )
+    versions = live_trade_versions(decode_trade_changes(records), watermark)
     writer = (
-        bars.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{base}/bars")
+        versions.writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: write_batch(df, f"{base}/versions", bid))
         .option("checkpointLocation", f"{base}/checkpoint")
     )
     run_available(writer)
-    return spark.read.schema(bars.schema).parquet(f"{base}/bars")
+    return minute_bars(read_batches(spark, f"{base}/versions", TRADE_VERSION))
 
 
 # ---------------------------------------------------------- table upserts
@@ -280,7 +279,7 @@ def stream_cdc_upsert(
     """Apply the change stream continuously to the trade table: upserts and removals."""
     base = out_dir or new_work_dir(spark, "cdc_upsert")
     store = read_table(spark, data_dir, "trade_store")
-    records = topic_stream(spark, landed_path=table_path(data_dir, "cdc_records"), max_files_per_trigger=1)
+    records = topic_stream(spark, landed_path=table_path(data_dir, "cdc_records"))
     writer = records.writeStream.foreachBatch(
         lambda df, bid: upsert_batch(df, bid, store, base, compact_every)
     ).option("checkpointLocation", f"{base}/checkpoint")

@@ -35,7 +35,7 @@ def decode_wrapped_envelopes(spark: SparkSession, data_dir: str, out_dir: str |
     which is returned as the preview's full result.
     """
     base = out_dir or new_work_dir(spark, "change_preview")
-    records = topic_stream(spark, landed_path=table_path(data_dir, "cdc_records"), max_files_per_trigger=1)
+    records = topic_stream(spark, landed_path=table_path(data_dir, "cdc_records"))
 
     def show_and_keep(df: DataFrame, batch_id: int) -> None:
         df.show(num_rows, truncate=False)
