@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 from decimal import Decimal
 
@@ -258,8 +259,8 @@ def test_paged_fetch_reads_every_page():
         calls.append(page)
         return data.iloc[page * size : (page + 1) * size]
 
-    got = paged(read_page, 10_000)("AAA")
-    assert len(got) == 15_000 and calls == [0, 1]
+    got = [len(page) for page in paged(read_page, 10_000)("AAA")]
+    assert got == [10_000, 5_000] and calls == [0, 1]
 
 
 def test_failing_symbol_yields_error_row(spark):
@@ -345,14 +346,62 @@ def test_applying_the_change_log_twice_changes_nothing(spark, sf_dir):
 
 
 def test_partitioned_page_reader_pages_in_order(spark, workdir):
-    from tickflow.operators.fetch import partitioned_page_reader
-
-    rows = [("AAA", str(i)) for i in range(2500)] + [("BBB", "x")]
-    spark.createDataFrame(rows, "symbol string, id string").repartition(3).write.partitionBy("symbol").parquet(
-        f"{workdir}/feed"
-    )
-    fetch = paged(partitioned_page_reader(f"file://{workdir}/feed", ["id"]), 1000)
-    got = fetch("AAA")
-    assert len(got) == 2500 and sorted(got["id"], key=int) == [str(i) for i in range(2500)]
-    assert list(fetch("BBB")["id"]) == ["x"]
-    assert len(fetch("NONE")) == 0
+    from tickflow.operators.fetch import folder_key, partitioned_page_reader
+
+    rows = [("AAA", str(i)) for i in range(2500)] + [("B#1/%=é", "x")]
+    feed = spark.createDataFrame(rows, "symbol string, id string").withColumn("key", folder_key("symbol"))
+    feed.repartition(3).write.partitionBy("key").parquet(f"{workdir}/feed")
+    fetch = paged(partitioned_page_reader(f"{workdir}/feed", ["id"]), 1000)
+    pages = list(fetch("AAA"))
+    assert [len(p) for p in pages] == [1000, 1000, 500]
+    assert sorted(pd.concat(pages)["id"], key=int) == [str(i) for i in range(2500)]
+    assert [list(p["id"]) for p in fetch("B#1/%=é")] == [["x"]]
+    assert [len(p) for p in fetch("NONE")] == [0]
+    with pytest.raises(FileNotFoundError):
+        list(paged(partitioned_page_reader(f"{workdir}/wrong", ["id"]), 1000)("AAA"))
+
+
+def test_csv_keeps_line_breaks_inside_values(spark, workdir):
+    from tickflow.sinks.files import read_csv
+
+    names = ["two\nlines", "plain"]
+    spark.createDataFrame([(n,) for n in names], "name string").write.option("header", "true").csv(f"{workdir}/csv")
+    assert sorted(r["name"] for r in read_csv(spark, f"{workdir}/csv").collect()) == sorted(names)
+
+
+def test_times_without_seconds_and_padded_prices_are_read(spark):
+    from tickflow.functions.numbers import decode_scaled_base64
+    from tickflow.functions.time import parse_iso_instant
+
+    texts = spark.createDataFrame([("2024-03-04T09:15+07:00",), ("2024-03-04T02:15Z",)], "t string")
+    assert {str(r[0]) for r in texts.select(parse_iso_instant("t").cast("string")).collect()} == {"2024-03-04 02:15:00"}
+    for value in (2530, -2530, 0, -1, 127, 128, -128, -129):
+        for size in (3, 9, 12):
+            coded = base64.b64encode(value.to_bytes(size, "big", signed=True)).decode()
+            got = spark.range(1).select(decode_scaled_base64(F.lit(coded))).first()[0]
+            assert got * 100 == value, (value, size)
+
+
+def test_an_empty_lake_and_an_empty_log_give_empty_results(spark, workdir):
+    from tickflow.plans import change_log, trade_lake
+    from tickflow.schemas import BROKER_RECORD, TRADE_LAKE
+
+    spark.createDataFrame([], TRADE_LAKE).write.parquet(f"{workdir}/trade_lake.parquet")
+    spark.createDataFrame([], BROKER_RECORD).write.parquet(f"{workdir}/cdc_records.parquet")
+    assert trade_lake.compact_lake(spark, workdir).count() == 0
+    assert trade_lake.trades_in_lake_range(spark, workdir).count() == 0
+    assert change_log.route_changes(spark, workdir).count() == 0
+
+
+def test_a_lake_range_reads_only_its_trading_dates(spark, sf_dir, workdir):
+    from tickflow.plans import trade_lake
+
+    trade_lake.compact_lake(spark, sf_dir, f"{workdir}/lake")
+    start, end = trade_lake.DEFAULT_TRADE_RANGE
+    ranged = trade_lake.read_lake_range(spark.read.parquet(f"{workdir}/lake/compacted"), "FJD", start, end)
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(trade_date" in plan
+    edges = [(start, 1), (end, 0)]
+    for instant, expected in edges:
+        row = spark.range(1).select(F.lit(instant).alias("time"), F.lit("FJD").alias("symbol"), F.to_date(F.lit(str(instant.date()))).alias("trade_date"))
+        assert trade_lake.read_lake_range(row, "FJD", start, end).count() == expected

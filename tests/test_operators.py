@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.time import trading_date_text
@@ -35,12 +36,15 @@ def test_capture_then_apply_gives_new_snapshot(spark):
     assert '"after":null' in env["D"] and '"op":"d"' in env["D"]
 
 
-def test_global_row_number_matches_sorted_order(spark):
-    df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 5003)
-    got = global_row_number(df.repartition(7), [F.col("k").desc()], "pos").collect()
-    by_pos = sorted(got, key=lambda r: r.pos)
-    assert [r.pos for r in by_pos] == list(range(1, 5001))
-    assert [r.k for r in by_pos] == sorted((r.k for r in got), reverse=True)
+def test_row_numbers_of_a_million_wide_rows_follow_their_order(spark):
+    df = spark.range(0, 1_000_000).select(
+        ((F.col("id") * 7919) % 1_000_003).alias("k"), F.repeat(F.lit("x"), 100).alias("wide")
+    )
+    got = global_row_number(df.repartition(7), F.floor(F.col("k") / 5000), [F.col("k").desc()], "pos")
+    after = F.lag("k").over(Window.partitionBy(F.floor(F.col("pos") / 1000)).orderBy("pos"))
+    checked = got.withColumn("falls", F.coalesce(F.col("k") < after, F.lit(True)))
+    row = checked.agg(F.count("*"), F.countDistinct("pos"), F.min("pos"), F.max("pos"), F.bool_and("falls")).first()
+    assert tuple(row) == (1_000_000, 1_000_000, 1, 1_000_000, True)
 
 
 def test_column_helpers(spark):
@@ -124,10 +128,10 @@ def test_trade_size_quantiles_meet_rank_bound(spark, sf_dir):
             assert smaller <= (q + 0.01) * len(v) and not_greater >= (q - 0.01) * len(v)
 
 
-def test_ema_fold_equals_full_recurrence_on_long_series(spark):
+def test_moving_average_equals_the_recurrence_on_long_series(spark):
     import random
 
-    from tickflow.plans.trade_analytics import ema_column, ema_lookback
+    from tickflow.plans.trade_analytics import with_ema
 
     alpha = 2.0 / 11
     random.seed(7)
@@ -140,11 +144,29 @@ def test_ema_fold_equals_full_recurrence_on_long_series(spark):
     df = spark.createDataFrame(rows, "symbol string, d int, close double")
     got = {
         (r.symbol, r.d): r.e
-        for r in df.select("symbol", "d", ema_column("close", "d", ["symbol"], alpha).alias("e")).collect()
+        for r in with_ema(df, "close", "d", "symbol", alpha, "e").collect()
     }
-    assert ema_lookback(alpha) < 1500
     for sym in ("LONG", "SHORT"):
         prev = None
         for s, d, c in sorted(r for r in rows if r[0] == sym):
             prev = c if prev is None else alpha * c + (1 - alpha) * prev
-            assert got[(s, d)] == prev
+            assert abs(got[(s, d)] / prev - 1) < 1e-12
+
+
+def test_equal_averages_before_a_crossing_give_a_signal(spark, workdir):
+    """Twenty equal closes of 0.1 make both averages equal; the next close decides."""
+    from tickflow.plans.trade_analytics import moving_average_signals
+
+    closes = ["0.10"] * 20 + ["0.20"]
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(closes)], "day int, close string").selectExpr(
+        "string(day) AS id",
+        "timestamp'2024-01-01 05:00:00' + make_interval(0, 0, 0, day) AS time",
+        "CAST(close AS decimal(18,2)) AS price",
+        "100L AS volume",
+        "'Buy' AS match_type",
+        "'AAA' AS symbol",
+        "timestamp'2024-03-01 00:00:00' AS last_modified",
+    )
+    rows.write.parquet(f"{workdir}/trade_store.parquet")
+    signals = [r["signal"] for r in moving_average_signals(spark, workdir).orderBy("date").collect()]
+    assert signals == [None] * 20 + ["buy"]

@@ -52,10 +52,12 @@ CASES = [
     (L.parse_lake_times, L.PARSE_LAKE_TIMES_SQL),
     (L.compact_lake, L.COMPACT_LAKE_SQL),
     (L.recent_trades, L.RECENT_TRADES_SQL),
+    (L.trades_in_lake_range, L.TRADES_IN_LAKE_RANGE_SQL),
     (L.streamed_rows_in_range, L.STREAMED_ROWS_IN_RANGE_SQL),
     (K.active_symbols, K.ACTIVE_SYMBOLS_SQL),
     (K.active_index_symbols, K.ACTIVE_INDEX_SYMBOLS_SQL),
     (K.untagged_companies, K.UNTAGGED_COMPANIES_SQL),
+    (K.tagged_companies, K.TAGGED_COMPANIES_SQL),
     (K.current_listing, K.CURRENT_LISTING_SQL),
     (K.index_members_of_group, K.INDEX_MEMBERS_OF_GROUP_SQL),
     (K.index_joiners_leavers, K.INDEX_JOINERS_LEAVERS_SQL),

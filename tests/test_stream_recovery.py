@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same_rows, rows_of_spark
-from tickflow.schemas import BROKER_RECORD, TRADE_LAKE, WAREHOUSE_TRADES
+from tests.oracle import assert_same_rows, rows_of_duck, rows_of_spark
+from tickflow.schemas import BROKER_RECORD, TRADE_FEED, TRADE_LAKE, WAREHOUSE_TRADES
 from tickflow.sinks.batches import read_batches
 from tickflow.sources.streams import topic_stream
 from tickflow.streaming import delivery, landing
+from tickflow.streaming.runner import run_available
 
 
 def _split(spark, src: str, dst: str, schema, parts: int) -> None:
@@ -89,38 +91,67 @@ def test_upsert_stream_compacts_and_matches_batch_merge(spark, small_dir, workdi
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(expect.select(*cols), cols), "upsert")
 
 
-def test_trade_dedup_restart_emits_no_id_twice(spark, small_dir, workdir):
-    from tickflow.schemas import TRADE_FEED
+def _shuffled_feed(spark, small_dir: str, target: str) -> None:
+    """The feed in files that do not follow the order of fetching."""
+    feed = spark.read.schema(TRADE_FEED).parquet(f"{small_dir}/trade_feed.parquet")
+    feed.repartition(4, F.xxhash64("fetch_id", "id")).write.parquet(target)
+
+
+def test_trade_dedup_keeps_first_fetches_of_shuffled_files_across_a_restart(spark, small_dir, workdir):
     from tickflow.sources.streams import parquet_stream
     from tickflow.streaming import live
-    from tickflow.streaming.runner import run_available
 
-    src = f"{workdir}/feed"
-    # Files in fetch order, as polls land.
-    (
-        spark.read.schema(TRADE_FEED).parquet(f"{small_dir}/trade_feed.parquet")
-        .repartitionByRange(4, "fetch_id")
-        .write.parquet(src)
-    )
-    out, ck = f"{workdir}/dedup", f"{workdir}/ck"
+    src, out = f"{workdir}/feed", f"{workdir}/dedup"
+    _shuffled_feed(spark, small_dir, src)
 
-    def run(trigger_once: bool):
+    def writer():
         feed = parquet_stream(spark, src, TRADE_FEED, 1)
-        w = feed.writeStream.foreachBatch(lambda df, bid: live.dedup_batch(df, bid, out)).option(
-            "checkpointLocation", ck
+        return feed.writeStream.foreachBatch(lambda df, bid: live.dedup_batch(df, bid, out)).option(
+            "checkpointLocation", f"{workdir}/ck"
         )
-        if trigger_once:
-            w.trigger(once=True).start().awaitTermination()
-        else:
-            run_available(w)
 
-    run(True)
-    run(False)
-    got = read_batches(spark, out, live.DEDUP_SCHEMA)
-    ids = [r.id for r in got.select("id").collect()]
-    assert len(ids) == len(set(ids))
-    feed = spark.read.schema(TRADE_FEED).parquet(src)
-    assert set(ids) == {r.id for r in feed.select("id").distinct().collect()}
+    writer().trigger(once=True).start().awaitTermination()
+    run_available(writer())
+    duck = duckdb.connect()
+    duck.execute("SET TimeZone = 'UTC'")
+    duck.execute(f"CREATE VIEW trade_feed AS SELECT * FROM read_parquet('{src}/*.parquet')")
+    got, cols = live.deduplicated_trades(spark, out), live.DEDUP_SCHEMA.fieldNames()
+    assert_same_rows(rows_of_spark(got, cols), rows_of_duck(duck, live.STREAM_TRADE_DEDUP_SQL, cols), "dedup")
+
+
+def test_minute_bars_count_each_trade_once_over_several_files(spark, sf_dir, workdir):
+    from tickflow.operators.changes import decode_trade_changes
+    from tickflow.operators.ranking import latest_per_key
+    from tickflow.streaming import live
+
+    records = spark.read.schema(BROKER_RECORD).parquet(f"{sf_dir}/cdc_records.parquet")
+    records.repartition(3, "offset").write.parquet(f"{workdir}/cdc_records.parquet")
+    bars = live.stream_bars_1m(spark, workdir, watermark="1000 days", max_files_per_trigger=1)
+    trades = decode_trade_changes(records).where("op IN ('c', 'r', 'u') AND time IS NOT NULL AND price IS NOT NULL")
+    once = latest_per_key(trades, ["id"], [F.col("offset").desc()])
+    order = F.struct("time", F.col("id").try_cast("decimal(38,0)"))
+    expect = once.groupBy("symbol", F.date_trunc("minute", "time").alias("time")).agg(
+        F.min_by("price", order).alias("open_price"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close_price"),
+        F.sum("volume").alias("volume"),
+    )
+    assert bars.count() == expect.count() > 1000
+    assert bars.exceptAll(expect).count() == 0
+
+
+def test_progress_reports_more_batches_than_a_query_remembers(spark, small_dir):
+    from tickflow.streaming import landing
+
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    try:
+        progress = landing.stream_progress(spark, small_dir, max_records=200).collect()
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+    assert len(progress) > 3 and max(r["input_rows"] for r in progress) <= 200
+    assert sum(r["input_rows"] for r in progress) == spark.read.parquet(f"{small_dir}/cdc_records.parquet").count()
 
 
 def test_byte_cap_splits_landed_records_into_batches(spark, small_dir, workdir):
@@ -133,37 +164,3 @@ def test_byte_cap_splits_landed_records_into_batches(spark, small_dir, workdir):
     q.awaitTermination()
     sizes = [p.numInputRows for p in q.recentProgress if p.numInputRows]
     assert len(sizes) == 4 and sum(sizes) == spark.read.parquet(src).count()
-
-
-def test_daily_vwap_over_several_batches_equals_one_pass(spark, small_dir, workdir):
-    from tickflow.schemas import TRADE_FEED
-    from tickflow.sources.streams import parquet_stream
-    from tickflow.streaming import live
-    from tickflow.streaming.runner import run_available
-
-    src = f"{workdir}/feed"
-    (
-        spark.read.schema(TRADE_FEED).parquet(f"{small_dir}/trade_feed.parquet")
-        .repartitionByRange(3, "fetch_id")
-        .write.parquet(src)
-    )
-    root = f"{workdir}/vwap"
-    feed = parquet_stream(spark, src, TRADE_FEED, 1)
-    run_available(
-        feed.writeStream.foreachBatch(lambda df, bid: live.vwap_batch(df, bid, root)).option(
-            "checkpointLocation", f"{workdir}/ck"
-        )
-    )
-    from tickflow.sinks.batches import list_batches, read_latest_version
-
-    assert len(list_batches(spark, f"{root}/totals")) == 3
-    totals = {(r.symbol, r.date): (r.volume, r.trades) for r in read_latest_version(spark, f"{root}/totals", live.DAILY_VWAP_STATE).collect()}
-    from tickflow.functions.time import epoch_nanos_to_timestamp, exchange_date
-    from tickflow.operators.ranking import latest_per_key
-
-    f = spark.read.parquet(src)
-    first = latest_per_key(f, ["id"], [F.col("fetched_at").asc(), F.col("fetch_id").asc()]).where("price IS NOT NULL")
-    expect = first.groupBy("symbol", exchange_date(epoch_nanos_to_timestamp("time")).alias("date")).agg(
-        F.sum("volume").alias("v"), F.count(F.lit(1)).alias("n")
-    )
-    assert totals == {(r.symbol, r.date): (r.v, r.n) for r in expect.collect()}

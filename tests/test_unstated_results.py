@@ -48,22 +48,6 @@ def test_fetch_per_symbol_returns_each_active_symbols_feed(spark, sf_dir):
     assert expect.exceptAll(got.select("symbol", "fetch_id", "id")).count() == 0
 
 
-def test_live_minute_bars_equal_batch_bars(spark, sf_dir):
-    bars = live.stream_bars_1m(spark, sf_dir)
-    decoded = decode_trade_changes(spark.read.parquet(f"{sf_dir}/cdc_records.parquet"))
-    trades = decoded.where(F.col("op").isin("c", "r", "u") & F.col("time").isNotNull() & F.col("price").isNotNull())
-    order = F.struct(F.col("time"), F.col("id").try_cast("decimal(38,0)"), F.col("offset"))
-    batch = trades.groupBy("symbol", F.window("time", "1 minute").start.alias("time")).agg(
-        F.min_by("price", order).alias("open_price"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close_price"),
-        F.sum("volume").alias("volume"),
-    )
-    assert bars.count() > 0
-    assert bars.exceptAll(batch.select(*bars.columns)).count() == 0
-
-
 def test_progress_counts_every_record(spark, sf_dir):
     prog = landing.stream_progress(spark, sf_dir)
     total = spark.read.parquet(f"{sf_dir}/cdc_records.parquet").count()
