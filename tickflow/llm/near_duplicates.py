@@ -185,7 +185,11 @@ def group_near_duplicates(
     named = distinct.join(components, "node", "left").select(
         "code", F.coalesce("component", "node").alias("component_id")
     )
-    return prints.join(named, "code").select("doc_id", "code", "component_id")
+    # Read from a table, both sides of the last join are shuffled for it alone, so that
+    # adaptive execution can split the documents of a very common fingerprint.
+    folder = new_work_dir(spark, "fingerprint-groups")
+    named.write.parquet(folder)
+    return prints.join(spark.read.parquet(folder), "code").select("doc_id", "code", "component_id")
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
