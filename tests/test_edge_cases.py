@@ -345,6 +345,53 @@ def test_applying_the_change_log_twice_changes_nothing(spark, sf_dir):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
+def test_upserts_leave_files_of_other_days_untouched(spark, sf_dir, workdir):
+    from tickflow.plans import market_bars as M
+    from tickflow.sinks.dated import DatedTable, days_of
+
+    deliveries = M.bar_deliveries(spark, sf_dir)
+    M.merge_bar_deliveries(spark, workdir, deliveries)
+    table = DatedTable(spark, workdir, M.UPSERTED_BARS)
+    before = table.folders()
+    one_day = deliveries.where("time >= '2024-03-12' AND time < '2024-03-12 10:00'")
+    later = one_day.withColumn("fetched_at", F.expr("fetched_at + INTERVAL 90 DAYS")).withColumn("volume", F.lit(7))
+    merged = M.merge_bar_deliveries(spark, workdir, later.withColumn("volume", F.col("volume").cast("long")))
+    after = table.folders()
+    assert before.keys() == after.keys()
+    assert {day for day in before if before[day] != after[day]} == {"2024-03-12"} == days_of(one_day)
+    assert merged.where("volume = 7 AND fetched_at > '2024-06-01'").count() == one_day.select("symbol", "time").distinct().count()
+
+
+def test_merged_changes_move_delete_and_insert_trades(spark, workdir):
+    from tickflow.plans.change_log import CHANGE_LOG, merge_changes
+    from tickflow.sinks.dated import NO_DAY, DatedTable
+
+    def at(day):
+        return dt.datetime(2024, 3, day, 3) if day else None
+
+    def stored(key, day):
+        return (key, at(day), Decimal("1.00"), 1, "Buy", "AAA", at(day))
+
+    def change(offset, op, key, day=None):
+        return (0, offset, at(20), op, key, "AAA", at(day), Decimal("2.00"), 2, "Sell", key, at(20))
+
+    table = DatedTable(spark, workdir, TRADE_STORE)
+    assert table.read().count() == 0
+    rows = [stored("gone", 4), stored("moves", 5), stored("stays", 5), stored("other", 6), stored("undated", None)]
+    table.replace(spark.createDataFrame(rows, TRADE_STORE))
+    before = table.folders()
+    log = [change(1, "u", "gone", 4), change(2, "d", "gone"), change(3, "u", "moves", 7), change(4, "c", "new", 7)]
+    for _ in range(2):
+        merge_changes(table, spark.createDataFrame(log, CHANGE_LOG))
+        got = {r.id: (r.time, r.volume) for r in table.read().collect()}
+        assert got == {
+            "moves": (at(7), 2), "stays": (at(5), 1), "other": (at(6), 1), "new": (at(7), 2), "undated": (None, 1)
+        }
+        after = table.folders()
+        assert after.keys() == {"2024-03-05", "2024-03-06", "2024-03-07", NO_DAY}
+        assert all(before[day] == after[day] for day in ("2024-03-06", NO_DAY))
+
+
 def test_partitioned_page_reader_pages_in_order(spark, workdir):
     from tickflow.operators.fetch import folder_key, partitioned_page_reader
 

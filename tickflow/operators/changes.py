@@ -38,11 +38,13 @@ def decode_trade_changes(
     records: DataFrame, topic: str = TRADE_TOPIC, with_last_modified: bool = False
 ) -> DataFrame:
     """Decoded trade changes, one row per valid record (redeliveries included)."""
-    parsed = parse_records(records, topic).where(F.col("valid"))
-    cols = decoded_trade_columns(F.col("env"), F.col("key_id"))
-    out = parsed.withColumns(cols)
     names = list(DECODED_COLUMNS) + (["last_modified"] if with_last_modified else [])
-    return out.select(*names)
+    return decode_parsed(parse_records(records, topic).where(F.col("valid"))).select(*names)
+
+
+def decode_parsed(parsed: DataFrame) -> DataFrame:
+    """Parsed records with the columns of a decoded trade change; null where a record is not valid."""
+    return parsed.withColumns(decoded_trade_columns(F.col("env"), F.col("key_id")))
 
 
 def quarantine_records(records: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:

@@ -4,14 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from tickflow.config import CAPTURED_TABLES, TOPIC_PREFIX, TOPIC_SCHEMA, TRADE_TOPIC, new_work_dir
 from tickflow.functions.envelope import DECODED_COLUMNS
 from tickflow.functions.time import exchange_date
 from tickflow.operators import changes as C
 from tickflow.operators.ranking import global_row_number
-from tickflow.schemas import TRADE_STORE, TRADE_STORE_COLUMNS
-from tickflow.sinks.files import write_new_version
+from tickflow.schemas import TRADE_STORE
+from tickflow.sinks.batches import batch_path
+from tickflow.sinks.dated import DatedTable, days_of
 from tickflow.sources.tables import read_table
 
 TRADE_COLUMNS = ("symbol", "time", "price", "volume", "match_type", "id")
@@ -73,19 +84,73 @@ def current_trade_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.current_state(decoded).select(*TRADE_COLUMNS)
 
 
+CHANGE_LOG = StructType(
+    [
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("timestamp", TimestampType()),
+        StructField("op", StringType()),
+        StructField("row_key", StringType()),
+        StructField("symbol", StringType()),
+        StructField("time", TimestampType()),
+        StructField("price", DecimalType(18, 2)),
+        StructField("volume", LongType()),
+        StructField("match_type", StringType()),
+        StructField("id", StringType()),
+        StructField("last_modified", TimestampType()),
+    ]
+)
+_LOG_FILES = StructType([*CHANGE_LOG.fields, StructField("raw", StringType()), StructField("valid", BooleanType())])
+
+
+def write_log(records: DataFrame, root: str, batch_id: int) -> None:
+    """Parse one batch of trade records into the change log at ``root``.
+
+    Records that cannot be decoded are kept under ``valid=false``, with their raw text.
+    """
+    raw = F.when(~F.col("valid"), F.col("raw")).alias("raw")
+    log = C.decode_parsed(C.parse_records(records)).select(*CHANGE_LOG.fieldNames(), raw, "valid")
+    log.write.mode("overwrite").partitionBy("valid").parquet(batch_path(root, batch_id))
+
+
+def read_log(spark: SparkSession, root: str, batches: list[int]) -> DataFrame:
+    """Decoded changes of some batches of the change log at ``root``."""
+    if not batches:
+        return spark.createDataFrame([], CHANGE_LOG)
+    paths = [batch_path(root, b) for b in batches]
+    log = spark.read.schema(_LOG_FILES).option("basePath", root).parquet(*paths)
+    return log.where("valid").select(*CHANGE_LOG.fieldNames())
+
+
+def merge_changes(table: DatedTable, changes: DataFrame) -> None:
+    """Apply decoded changes to a trade table; only trading days with a changed row are written.
+
+    A deleted or moved trade is found by its id, for which the table's ids and times are read.
+    """
+    keys = changes.select(F.col("row_key").alias("id"))
+    before = table.read().select("id", "time").join(keys, "id", "left_semi").select("time")
+    after = changes.where(F.col("op") != "d").select("time")
+    days = days_of(before.unionByName(after))
+    table.replace(C.apply_changes(table.read(days), changes), days)
+
+
 def apply_changes_to_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the change log into the trade table, written as a new table version.
+    """Merge the change log into the trade table; returns its new version.
 
-    Undecodable records go to a quarantine folder beside it. Applying the same
-    log to the result again changes nothing.
+    The first merge into ``out_dir`` starts from the stored trades, later ones from the
+    version there. Undecodable records are kept beside it. Applying the same log again
+    changes nothing.
     """
-    records = _records(spark, data_dir)
     base = out_dir or new_work_dir(spark, "trade_table_merge")
-    C.quarantine_records(records).write.parquet(f"{base}/quarantine")
-    decoded = C.decode_trade_changes(records, with_last_modified=True)
-    store = read_table(spark, data_dir, "trade_store")
-    write_new_version(C.apply_changes(store, decoded).select(*TRADE_STORE_COLUMNS), f"{base}/table")
-    return spark.read.schema(TRADE_STORE).parquet(f"{base}/table")
+    table = DatedTable(spark, f"{base}/table", TRADE_STORE)
+    version = table.next_version()
+    write_log(_records(spark, data_dir), f"{base}/log", version)
+    changes = read_log(spark, f"{base}/log", [version])
+    if version:
+        merge_changes(table, changes)
+    else:
+        table.replace(C.apply_changes(read_table(spark, data_dir, "trade_store"), changes))
+    return table.read()
 
 
 def recent_trades_from_log(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -28,7 +28,7 @@ from tickflow.functions.time import (
 )
 from tickflow.operators import bars as B
 from tickflow.operators.ranking import latest_per_key, top_n_per_key
-from tickflow.sinks.batches import batch_path, list_batches, read_latest_version, write_batch
+from tickflow.sinks.dated import DatedTable, days_of
 from tickflow.sinks.files import read_json_lines, write_json_lines
 from tickflow.sources.tables import read_table
 
@@ -182,10 +182,8 @@ UPSERTED_BAR_COLUMNS = UPSERTED_BARS.fieldNames()[:-1]
 def merge_bar_deliveries(spark: SparkSession, table_dir: str, deliveries: DataFrame) -> DataFrame:
     """Upsert deliveries into the bar history at ``table_dir``; returns the new version.
 
-    The table is kept as numbered versions; a merge writes the next version
-    from the newest one and the deliveries, per (symbol, time) the delivery
-    fetched last winning, and never touches older versions. Merging the same
-    deliveries again yields an identical version.
+    Per (symbol, time) the delivery fetched last wins. Only the trading days that were
+    delivered are read and written. Merging the same deliveries again changes no row.
     """
     rows = deliveries.select(
         "symbol",
@@ -199,13 +197,11 @@ def merge_bar_deliveries(spark: SparkSession, table_dir: str, deliveries: DataFr
         "closed",
         "fetch_id",
     )
-    versions = list_batches(spark, table_dir)
-    if versions:
-        rows = read_latest_version(spark, table_dir, UPSERTED_BARS).unionByName(rows)
-    merged = _latest_delivery(rows)
-    nxt = versions[-1] + 1 if versions else 0
-    write_batch(merged, table_dir, nxt)
-    return spark.read.schema(UPSERTED_BARS).parquet(batch_path(table_dir, nxt))
+    table = DatedTable(spark, table_dir, UPSERTED_BARS)
+    if table.next_version():
+        rows = table.read(days_of(rows)).unionByName(rows)
+    table.replace(_latest_delivery(rows))
+    return table.read()
 
 
 def upsert_bar_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DecimalType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -17,11 +16,19 @@ from pyspark.sql.types import (
 from tickflow.config import UPSERT_OPS, new_work_dir
 from tickflow.functions.numbers import numeric_id, price_half_up
 from tickflow.functions.time import epoch_nanos_to_timestamp, exchange_date
-from tickflow.operators.changes import apply_changes, decode_trade_changes, quarantine_records
+from tickflow.operators.changes import apply_changes, decode_trade_changes
 from tickflow.operators.ranking import latest_per_key
-from tickflow.plans.change_log import APPLY_CHANGES_TO_STORE_SQL, DECODED_LOG_SQL
-from tickflow.schemas import TRADE_FEED
+from tickflow.plans.change_log import (
+    APPLY_CHANGES_TO_STORE_SQL,
+    CHANGE_LOG,
+    DECODED_LOG_SQL,
+    merge_changes,
+    read_log,
+    write_log,
+)
+from tickflow.schemas import TRADE_FEED, TRADE_STORE
 from tickflow.sinks.batches import batch_path, list_batches, read_batches, read_latest_version, write_batch
+from tickflow.sinks.dated import DatedTable
 from tickflow.sources.streams import parquet_stream, topic_stream
 from tickflow.sources.tables import read_table, table_path
 from tickflow.streaming.runner import run_available
@@ -199,39 +206,27 @@ def stream_bars_1m(
 
 # ---------------------------------------------------------- table upserts
 
-CHANGE_LOG_SCHEMA = StructType(
-    [
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        StructField("timestamp", TimestampType()),
-        StructField("op", StringType()),
-        StructField("row_key", StringType()),
-        StructField("symbol", StringType()),
-        StructField("time", TimestampType()),
-        StructField("price", DecimalType(18, 2)),
-        StructField("volume", LongType()),
-        StructField("match_type", StringType()),
-        StructField("id", StringType()),
-        StructField("last_modified", TimestampType()),
-    ]
-)
 COMPACT_EVERY = 10
 
 
+def _last_compaction(spark: SparkSession, root: str, before: int | None) -> int:
+    """The newest batch (before ``before``, if given) after which the log was compacted, or -1."""
+    return max((b for b in list_batches(spark, f"{root}/compacted") if before is None or b < before), default=-1)
+
+
+def _logged_since(spark: SparkSession, root: str, start: int, before: int | None) -> DataFrame:
+    batches = [b for b in list_batches(spark, f"{root}/changes") if b > start and (before is None or b < before)]
+    return read_log(spark, f"{root}/changes", batches)
+
+
 def _latest_changes(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """Latest change per key among committed batches: the newest compacted change
-    state plus every change logged after it (deletes are kept as changes)."""
-    snaps = [b for b in list_batches(spark, f"{root}/compacted") if before is None or b < before]
-    start = snaps[-1] if snaps else None
-    parts = [] if start is None else [batch_path(f"{root}/compacted", start)]
-    parts += [
-        batch_path(f"{root}/changes", b)
-        for b in list_batches(spark, f"{root}/changes")
-        if (start is None or b > start) and (before is None or b < before)
-    ]
-    if not parts:
-        return spark.createDataFrame([], CHANGE_LOG_SCHEMA)
-    return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(*parts)
+    """Every change that can be a key's latest among committed batches: the newest compacted
+    change state plus every change logged after it (deletes are kept as changes)."""
+    start = _last_compaction(spark, root, before)
+    logged = _logged_since(spark, root, start, before)
+    if start < 0:
+        return logged
+    return spark.read.schema(CHANGE_LOG).parquet(batch_path(f"{root}/compacted", start)).unionByName(logged)
 
 
 def compact_change_log(changes: DataFrame) -> DataFrame:
@@ -243,34 +238,42 @@ def compact_change_log(changes: DataFrame) -> DataFrame:
     )
 
 
-def upserted_table(spark: SparkSession, root: str, base_table: DataFrame, before: int | None = None) -> DataFrame:
-    """The trade table as of the committed micro-batches (those before ``before``, if given).
+def _recent_changes(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The latest change of every key that was changed after the newest compaction."""
+    keys = _logged_since(spark, root, _last_compaction(spark, root, before), before).select("row_key")
+    return compact_change_log(_latest_changes(spark, root, before).join(keys, "row_key", "left_semi"))
+
+
+def upserted_table(spark: SparkSession, root: str, base_table: DataFrame) -> DataFrame:
+    """The trade table as of the committed micro-batches.
 
-    Merge on read: the base table with the compacted change state and every
-    later change applied; per key the greatest offset decides, whatever order
-    the batches arrived in.
+    The newest written version (``base_table`` before the first one) with the changes
+    logged since; per key the greatest offset decides, whatever order the batches arrived in.
     """
-    return apply_changes(base_table, _latest_changes(spark, root, before))
+    table = DatedTable(spark, f"{root}/table", TRADE_STORE)
+    stored = table.read() if table.next_version() else base_table
+    return apply_changes(stored, _recent_changes(spark, root))
 
 
 def upsert_batch(
     batch: DataFrame, batch_id: int, base_table: DataFrame, root: str, compact_every: int = COMPACT_EVERY
 ) -> None:
-    """Log one micro-batch of decoded changes; every ``compact_every`` batches, compact the log.
+    """Log one micro-batch of decoded changes; every ``compact_every`` batches, merge them into the table.
 
-    A micro-batch writes only its own changes (and quarantined records), so its
-    cost follows the batch size, not the table size; compaction keeps one change
-    per key, bounded by the number of keys ever changed. Every folder is derived
-    from committed batches only, so a replayed batch rewrites the same content.
+    A micro-batch writes only its own changes, so its cost follows the batch size. A merge
+    writes the trading days that changed since the last one, then compacts the log to one
+    change per key. Merging the same changes again changes nothing, so a replayed batch is safe.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
-    write_batch(quarantine_records(batch), f"{root}/quarantine", batch_id)
-    write_batch(decode_trade_changes(batch, with_last_modified=True), f"{root}/changes", batch_id)
-    batch.unpersist()
+    write_log(batch, f"{root}/changes", batch_id)
     if (batch_id + 1) % compact_every == 0:
-        state = compact_change_log(_latest_changes(spark, root, before=batch_id + 1))
-        write_batch(state, f"{root}/compacted", batch_id)
+        recent = _recent_changes(spark, root, before=batch_id + 1)
+        table = DatedTable(spark, f"{root}/table", TRADE_STORE)
+        if table.next_version():
+            merge_changes(table, recent)
+        else:
+            table.replace(apply_changes(base_table, recent))
+        write_batch(compact_change_log(_latest_changes(spark, root, before=batch_id + 1)), f"{root}/compacted", batch_id)
 
 
 def stream_cdc_upsert(
