@@ -41,6 +41,14 @@ def test_languages_are_told_apart_and_letterless_texts_are_undetermined(spark):
     assert language_id.identify(docs(spark, {1: "text"}), nothing).first()["lang_pred"] == "und"
 
 
+def test_every_language_is_learned_however_many_there_are(spark):
+    alphabets = {f"l{i:03}": "".join(chr(0x4E00 + 8 * i + k) for k in range(8)) for i in range(130)}
+    labelled = [(i, 2 * f"{prose(i, 40, letters=a)} ", lang) for i, (lang, a) in enumerate(alphabets.items())]
+    model = language_id.learn(spark, spark.createDataFrame(labelled, "doc_id long, text string, lang string"))
+    found = language_id.identify(docs(spark, {i: text for i, text, _ in labelled}), model).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: lang for i, _, lang in labelled}
+
+
 def test_quality_rules_find_held_out_junk(spark):
     text = lambda i: prose(i, 40) + "." if i % 3 else " ".join(w + "$$" for w in words(i, 40))
     learned = docs(spark, {i: text(i) for i in range(150)} | {500: None})

@@ -1,9 +1,10 @@
 """Language of a text, by asking one Bloom filter which languages know its letter sequences.
 
-The filter is bit-sliced: each slot holds a mask with one bit per language, so looking
-up a sequence of four letters returns every language that uses it, in one go. The bits are
-counted per language over the whole text, the hits that chance alone would give are taken
-off, and the language that knows the largest share of the text's sequences is chosen.
+The filter is bit-sliced: each slot holds a mask with one bit per language, in as many
+64-bit words as the number of languages needs, so looking up a sequence of four letters
+returns every language that uses it, in one go. The bits are counted per language over the
+whole text, the hits that chance alone would give are taken off, and the language that
+knows the largest share of the text's sequences is chosen.
 
 A sequence belongs to a language if it makes up at least ``MIN_SHARE`` of the sequences of
 that language's texts. This bounds the model: no language can have more than
@@ -30,8 +31,8 @@ UNKNOWN = "und"
 GRAM = 4
 MIN_SHARE = 1e-5
 MIN_SHARE_OF_LARGEST = 0.1
-# One bit of a mask for each language; of more languages the most frequent are learned.
-MAX_LANGUAGES = 64
+# Languages in one word of a mask.
+WORD_BITS = 64
 # At most about so many documents of each language are learned from.
 DOCS_PER_LANGUAGE = 10_000
 # Slots for each stored sequence, and how many of them one sequence marks.
@@ -61,6 +62,8 @@ def grams(text: str) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilter:
+    """``masks`` has one row of slots for every ``WORD_BITS`` languages."""
+
     languages: list[str]
     masks: np.ndarray
     false_hits: np.ndarray
@@ -69,11 +72,13 @@ class LanguageFilter:
     def build(languages: list[str], codes: dict[str, np.ndarray]) -> LanguageFilter:
         """A filter over each language's sequences; ``languages`` come in falling order of frequency."""
         most = max((len(c) for c in codes.values()), default=0)
-        masks = np.zeros(max(64, most * SLOTS_PER_GRAM), np.uint64)
-        for bit, language in enumerate(languages):
-            for slots in probes(codes.get(language, np.empty(0, np.uint64)), len(masks)):
-                masks[slots] |= np.uint64(1 << bit)
-        filled = np.array([((masks >> np.uint64(b)) & np.uint64(1)).mean() for b in range(len(languages))])
+        masks = np.zeros((-(-len(languages) // WORD_BITS), max(64, most * SLOTS_PER_GRAM)), np.uint64)
+        filled = np.zeros(len(languages))
+        for number, language in enumerate(languages):
+            word, bit = masks[number // WORD_BITS], np.uint64(1 << number % WORD_BITS)
+            for slots in probes(codes.get(language, np.empty(0, np.uint64)), len(word)):
+                word[slots] |= bit
+            filled[number] = np.count_nonzero(word & bit) / len(word)
         return LanguageFilter(languages, masks, filled**PROBES)
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -82,11 +87,13 @@ class LanguageFilter:
             return UNKNOWN, 0.0
         hits, total = np.zeros(len(self.languages)), 0
         for codes in grams(text):
-            first, *others = probes(codes, len(self.masks))
-            known = self.masks[first]
-            for slots in others:
-                known &= self.masks[slots]
-            hits += [np.count_nonzero(known & np.uint64(1 << b)) for b in range(len(self.languages))]
+            first, *others = probes(codes, self.masks.shape[1])
+            for start, word in zip(range(0, len(hits), WORD_BITS), self.masks):
+                known = word[first]
+                for slots in others:
+                    known &= word[slots]
+                own = hits[start : start + WORD_BITS]
+                own += [np.count_nonzero(known & np.uint64(1 << b)) for b in range(len(own))]
             total += len(codes)
         corrected = np.maximum((hits - total * self.false_hits) / (1 - self.false_hits + 1e-9), 0)
         best = int(corrected.argmax())
@@ -99,9 +106,9 @@ def probes(codes: np.ndarray, slots: int) -> list[np.ndarray]:
 
 
 def learn(spark: SparkSession, labelled: DataFrame) -> LanguageFilter:
-    """Learn a filter from ``text`` and ``lang`` of a bounded sample of documents (by hash of ``doc_id``)."""
+    """Learn a filter for every ``lang`` from a bounded sample of its texts (by hash of ``doc_id``)."""
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not sizes:
         return LanguageFilter.build([], {})
     shares = F.create_map(
