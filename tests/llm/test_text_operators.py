@@ -142,3 +142,19 @@ def test_passages_with_replaced_words_are_found_and_clean_texts_are_not(spark):
     assert sorted(r["doc_id"] for r in decontaminate.remove_contaminated(table, items).collect()) == [4, 5, 6, 7]
     assert decontaminate.find_contamination(table, items.limit(0)).count() == 0
     assert "Python" not in decontaminate.find_contamination(table, items)._jdf.queryExecution().toString()
+
+
+def test_copies_in_scripts_without_spaces_are_found_and_common_phrases_are_not(spark):
+    # Sentences made up for this test.
+    items = {
+        1: "图书馆的管理员每天早上都会把昨天归还的旧书重新放回三楼的架子上",
+        2: "このコーヒーは山の上の小さな村で育てられています。よろしくお願いいたします",
+        3: "ชาวประมงในกรุงเทพมหานครซ่อมเรือเก่าของเขาทุกเช้าก่อนพระอาทิตย์ขึ้น",
+        4: "敏捷的狐狸跳过了懒狗",
+    }
+    around = {1: "我听说{}这是真的", 2: "昨日は{}と言った", 3: "เขาเล่าว่า{}แล้วก็กลับบ้าน", 4: "他写道{}然后走了"}
+    texts = {i: around[i].format(item) for i, item in items.items()}
+    texts |= {11: "我们在图书馆的门口等了很久才看到他", 12: "資料を送ります。よろしくお願いいたします", 13: "ฉันอยู่ในกรุงเทพมหานครมาหลายปี"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontaminate.find_contamination(docs(spark, texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["equal_share"]) for r in found) == [(i, i, 1.0) for i in items]

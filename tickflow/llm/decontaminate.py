@@ -3,7 +3,8 @@
 Spaced seeds look at a few words of a short span and skip the others: a mask such as
 ``1110101`` reads the words at its ones. Two texts that differ in a skipped word still give
 the same seed. Documents and benchmark items are joined on the hashes of their seeds, and
-around every hit the two texts are laid side by side and compared word by word.
+around every hit the two texts are laid side by side and compared word by word. In scripts
+written without spaces between words, every letter is a word of its own.
 
 All of it is Spark SQL expressions. The benchmark's seeds are sent to every task in parts of
 bounded size, so documents are neither shuffled nor collected, whatever they quote.
@@ -23,13 +24,30 @@ SPAN = len(MASKS[0])
 # A passage counts if, of so many words in a row, at least this share is equal.
 WINDOW_WORDS = 15
 MIN_EQUAL = 0.8
+# Letters of scripts written without spaces, and how many of them say about as much as one word:
+# Chinese characters, Kana, Bopomofo and Yi; then the alphabets of Southeast Asia.
+UNSPACED = {
+    r"\x{3005}-\x{3007}\x{3041}-\x{312F}\x{31A0}-\x{31BF}\x{31F0}-\x{31FF}\x{3400}-\x{4DBF}\x{4E00}-\x{A48C}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{16FE0}-\x{18D8F}\x{1AFF0}-\x{1B2FF}\x{20000}-\x{3FFFF}": 2,
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{19DF}\x{1A20}-\x{1AAF}\x{1B00}-\x{1B7F}"
+    r"\x{A980}-\x{A9FF}\x{AA60}-\x{AADF}": 4,
+}
 # Seeds sent to the tasks at once, of about 50 bytes each; a larger benchmark takes several passes.
 SEEDS_PER_PASS = 2_000_000
 
 
 def words_of(text: Column) -> Column:
-    """Letters and digits of each word in lower case."""
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    """Letters and digits of each word in lower case; each letter of an unspaced script is a word."""
+    apart = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"[{''.join(UNSPACED)}]", " $0 ")
+    return F.split(apart, r"[^\p{L}\p{N}]+")
+
+
+def window_of(words: Column) -> Column:
+    """How many of an item's words say as much as ``WINDOW_WORDS`` words of a spaced script."""
+    more = [
+        F.size(F.filter(words, lambda w: w.rlike(f"^[{letters}]"))) * (worth - 1) for letters, worth in UNSPACED.items()
+    ]
+    return F.floor(WINDOW_WORDS * (1 + sum(more) / F.size(words))).cast("int")
 
 
 def seeded(table: DataFrame) -> DataFrame:
@@ -43,10 +61,10 @@ def seeded(table: DataFrame) -> DataFrame:
     return at.select("*", F.explode(F.array(*read)).alias("seed"))
 
 
-def equal_share(ours: Column, theirs: Column) -> Column:
-    """Largest share of equal words in any window of two word lists laid side by side."""
+def equal_share(ours: Column, theirs: Column, window: Column) -> Column:
+    """Largest share of equal words in any ``window`` words of two word lists laid side by side."""
     equal = F.zip_with(ours, theirs, lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
-    width = F.least(F.size(theirs), F.lit(WINDOW_WORDS))
+    width = F.least(F.size(theirs), window)
     windows = F.transform(
         F.sequence(F.lit(1), F.size(theirs) - width + 1),
         lambda i: F.aggregate(F.slice(equal, i, width), F.lit(0), lambda total, x: total + x),
@@ -59,6 +77,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text_column:
 
     A passage is ``WINDOW_WORDS`` words, or a whole shorter item, of which at least
     ``MIN_EQUAL`` are the same in the same order; case and punctuation do not count.
+    Where each letter is a word, a passage has two (Chinese, Japanese) or four times
+    (Thai and its neighbours) as many, so that a common name or phrase is none.
     Items of fewer than ``SPAN`` words are no evidence of copying and never match, nor do
     null texts. Rows without an id are left out.
     """
@@ -67,8 +87,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text_column:
         .select("item_id", F.filter(words_of(F.col("text")), lambda w: w != "").alias("words"))
         .where(F.size("words") >= SPAN)
         .distinct()
+        .withColumn("window", window_of(F.col("words")))
+    )
+    seeds = seeded(items).select(
+        "seed", "item_id", F.col("words").alias("item"), "window", F.col("at").alias("item_at")
     )
-    seeds = seeded(items).select("seed", "item_id", F.col("words").alias("item"), F.col("at").alias("item_at"))
     passes = max(1, -(-seeds.count() // SEEDS_PER_PASS))
     places = seeded(
         documents.where("doc_id IS NOT NULL").select("doc_id", words_of(F.col(text_column)).alias("words"))
@@ -83,13 +106,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text_column:
             F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("item") + F.least(start, F.lit(0))),
         )
         return places.join(F.broadcast(own), "seed").select(
-            "doc_id", "item_id", "item", start.alias("start"), beside.alias("beside")
+            "doc_id", "item_id", "item", "window", start.alias("start"), beside.alias("beside")
         )
 
     found = reduce(DataFrame.unionByName, [hits(part) for part in range(passes)])
     return (
         found.dropDuplicates(["doc_id", "item_id", "start", "beside"])
-        .withColumn("equal_share", equal_share(F.col("beside"), F.col("item")))
+        .withColumn("equal_share", equal_share(F.col("beside"), F.col("item"), F.col("window")))
         .where(F.col("equal_share") >= MIN_EQUAL)
         .groupBy("doc_id", "item_id")
         .agg(F.max("equal_share").alias("equal_share"))
