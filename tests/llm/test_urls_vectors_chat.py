@@ -107,6 +107,20 @@ def test_formatted_chats_read_back_exactly(spark):
     assert chat_format.format_conversations(rows.limit(0)).count() == 0
 
 
+def test_turns_longer_than_the_json_parser_takes_are_formatted_or_refused(spark):
+    long = 20_000_010
+    # A made-up answer of one repeated letter.
+    turns = [(1, 0, "user", 2), (1, 1, "assistant", long)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, n int")
+    rows = rows.withColumn("text", F.expr("repeat('x', n)")).drop("n")
+    got = chat_format.format_conversations(rows).drop("formatted").first()
+    assert (got["n_turns"], got["loss_chars"]) == (2, long)
+    assert got["loss_sha256"] == hashlib.sha256(b"x" * long).hexdigest()
+    record = F.to_json(F.struct(F.lit("q").alias("prompt"), F.expr(f"repeat('x', {long})").alias("response")))
+    with pytest.raises(Exception, match="too large to parse"):
+        chat_format.canonical_turns(spark.range(1).select(record.alias("record"))).select("layout").collect()
+
+
 def test_each_layout_gives_the_same_turns_and_unknown_ones_stay(spark):
     records = [
         {"prompt": "q", "response": "a"},

@@ -11,6 +11,7 @@ reading the output back gives the exact texts. All of it is Spark SQL expression
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 START, AFTER_ROLE, END = "### ", ": ", "</turn>\n"
 ASSISTANT = "assistant"
 TURNS = "array<struct<role string, text string>>"
+# The JSON parser refuses any record with a text longer than this.
+LONGEST_TEXT = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -71,17 +74,24 @@ def shape_fingerprint(record: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.schema_of_variant(record), r": [A-Z]+(\(\d+,\d+\))?(?=[,>])", ""))
 
 
+def _fits(shape: Column, layout: Layout) -> Column:
+    return shape == shape_fingerprint(F.parse_json(F.lit(layout.example)))
+
+
+def _turns_of_messages(messages: Column, layout: Layout) -> Column:
+    def turn(message: Column) -> Column:
+        role = F.coalesce(message[layout.role], F.lit(""))
+        for theirs, ours in layout.roles.items():
+            role = F.when(role == theirs, ours).otherwise(role)
+        return F.struct(role.alias("role"), F.coalesce(message[layout.text], F.lit("")).alias("text"))
+
+    return F.transform(messages, turn)
+
+
 def _turns(record: Column, layout: Layout) -> Column:
     if layout.messages:
         kind = f"array<struct<`{layout.role}` string, `{layout.text}` string>>"
-
-        def turn(message: Column) -> Column:
-            role = F.coalesce(message[layout.role], F.lit(""))
-            for theirs, ours in layout.roles.items():
-                role = F.when(role == theirs, ours).otherwise(role)
-            return F.struct(role.alias("role"), F.coalesce(message[layout.text], F.lit("")).alias("text"))
-
-        return F.transform(F.try_variant_get(record, layout.messages, kind), turn)
+        return _turns_of_messages(F.try_variant_get(record, layout.messages, kind), layout)
     read: Callable[[str], Column] = lambda path: F.nullif(F.try_variant_get(record, path, "string"), F.lit(""))
     return F.array(
         *[
@@ -96,11 +106,16 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, rec
 
     Null fields count as empty. A null or malformed record, or one of a shape that no
     layout declares, keeps its row with both columns null, so that nothing is lost unseen.
+    One that cannot be parsed and is longer than ``LONGEST_TEXT`` raises an error, as it may
+    only be too large; ``turns_from_lists`` has no such limit.
     Columns of those two names in the input are replaced.
     """
     parsed = F.try_parse_json(F.col(record_column))
-    known = records.withColumn("_record", parsed).withColumn("_shape", shape_fingerprint(F.col("_record")))
-    fits = [F.col("_shape") == shape_fingerprint(F.parse_json(F.lit(layout.example))) for layout in layouts]
+    refused = parsed.isNull() & (F.length(record_column) > LONGEST_TEXT)
+    error = F.raise_error(F.lit(f"chat record of over {LONGEST_TEXT} characters is malformed or too large to parse"))
+    known = records.withColumn("_record", F.when(refused, error).otherwise(parsed))
+    known = known.withColumn("_shape", shape_fingerprint(F.col("_record")))
+    fits = [_fits(F.col("_shape"), layout) for layout in layouts]
     choose = lambda values: F.coalesce(*[F.when(fit, value) for fit, value in zip(fits, values)])
     return known.withColumns(
         {
@@ -110,6 +125,21 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, rec
     ).drop("_record", "_shape")
 
 
+def turns_from_lists(
+    conversations: DataFrame, layouts: Sequence[Layout] = LAYOUTS, list_column: str = "messages"
+) -> DataFrame:
+    """Add ``turns`` to every row, read from a column that lists messages as structs of texts.
+
+    The field paths of an empty record select the mapping, and the texts stay out of it, so
+    they can be of any length. The turns are null if no layout declares such a list.
+    """
+    names = conversations.schema[list_column].dataType.elementType.fieldNames()
+    shape = shape_fingerprint(F.parse_json(F.lit(json.dumps({list_column: [dict.fromkeys(names, "")]}))))
+    able = [x for x in layouts if x.messages == f"$.{list_column}" and {x.role, x.text} <= set(names)]
+    turns = [F.when(_fits(shape, layout), _turns_of_messages(F.col(list_column), layout)) for layout in able]
+    return conversations.withColumn("turns", F.coalesce(*turns, F.lit(None)).cast(TURNS))
+
+
 def escape(text: Column, *more: str) -> Column:
     """Put a backslash into each control string; ``more`` are two-character strings to break as well."""
     doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
@@ -147,8 +177,8 @@ def read_back(formatted: Column) -> Column:
     return F.transform(F.slice(pieces, F.lit(1), F.size(pieces) - 1), turn)
 
 
-def records_of(turn_rows: DataFrame) -> DataFrame:
-    """One JSON record for each ``conv_id`` from rows of (conv_id, turn, role, text), in order of ``turn``.
+def conversations_of(turn_rows: DataFrame) -> DataFrame:
+    """The list ``messages`` of each ``conv_id`` from rows of (conv_id, turn, role, text), in order of ``turn``.
 
     Rows with equal turn numbers are ordered by role and text; null texts and roles are empty.
     A conversation becomes one text in the end, so its turns have to fit into one task.
@@ -159,7 +189,7 @@ def records_of(turn_rows: DataFrame) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("content"),
     )
     messages = F.transform(F.sort_array(F.collect_list(message)), lambda m: m.dropFields("turn"))
-    return turn_rows.groupBy("conv_id").agg(F.to_json(F.struct(messages.alias("messages"))).alias("record"))
+    return turn_rows.groupBy("conv_id").agg(messages.alias("messages"))
 
 
 def format_conversations(turn_rows: DataFrame) -> DataFrame:
@@ -169,7 +199,8 @@ def format_conversations(turn_rows: DataFrame) -> DataFrame:
     a digest of all roles and texts, length and digest of the text to learn, and the length
     of the formatted text, followed by that text and its loss mask.
     """
-    formatted = format_turns(canonical_turns(records_of(turn_rows))).withColumn("read", read_back(F.col("formatted")))
+    formatted = format_turns(turns_from_lists(conversations_of(turn_rows)))
+    formatted = formatted.withColumn("read", read_back(F.col("formatted")))
     everything = F.array_join(F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     masked = F.filter(F.arrays_zip("read", "loss"), lambda x: x["loss"])
     learned = F.array_join(F.transform(masked, lambda x: x["read"]["text"]), "")
