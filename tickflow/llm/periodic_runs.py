@@ -170,13 +170,12 @@ def find_runs(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """
 
     @F.arrow_udf(f"struct<runs: {RUNS}, collapsed: string>")
-    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            texts = pc.fill_null(texts, "")
-            rows = max(1, int(STEP_BYTES * len(texts) / (texts.nbytes + 1)))
-            parts = [runs_of_texts(texts.slice(at, rows)) for at in range(0, len(texts), rows)]
-            runs, collapsed = (pa.concat_arrays(column) for column in zip(*parts))
-            yield pa.StructArray.from_arrays([runs, collapsed], names=["runs", "collapsed"])
+    def search(texts: pa.Array) -> pa.Array:
+        texts = pc.fill_null(texts, "")
+        rows = max(1, int(STEP_BYTES * len(texts) / (texts.nbytes + 1)))
+        parts = [runs_of_texts(texts.slice(at, rows)) for at in range(0, len(texts) or 1, rows)]
+        runs, collapsed = (pa.concat_arrays(column) for column in zip(*parts))
+        return pa.StructArray.from_arrays([runs, collapsed], names=["runs", "collapsed"])
 
     found = documents.withColumn("_found", search(F.col(text_column)))
     return found.withColumns({"runs": F.col("_found.runs"), "collapsed": F.col("_found.collapsed")}).drop("_found")
