@@ -23,7 +23,10 @@ def plain():
     return Tokenizer.from_buffer(tokens.tokenizer_file())
 
 
-def test_encoding_by_words_equals_encoding_whole_texts(plain):
+@pytest.mark.parametrize("remembered", [tokens.REMEMBERED_CHARS, 200])
+def test_encoding_by_words_equals_encoding_whole_texts(plain, monkeypatch, remembered):
+    monkeypatch.setattr(tokens, "REMEMBERED_CHARS", remembered)
+    monkeypatch.setattr(tokens, "STEP_BYTES", 50 * remembered)
     rng = random.Random(1)
     texts = TEXTS + ["".join(rng.choice(" \n\tab1!'é\x1c\xa0 s") for _ in range(rng.randrange(30))) for _ in range(5000)]
     for text, ids in zip(texts, tokens.Encoder(tokens.tokenizer_file()).encode_all(pa.array(texts)), strict=True):

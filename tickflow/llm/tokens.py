@@ -16,15 +16,16 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_TEXT = 2
-# Characters of words remembered before an encoder starts afresh.
+# Characters of words in each of an encoder's two stores.
 REMEMBERED_CHARS = 6_000_000
 
 # White space as Unicode defines it, which is also how byte-level tokenizers split words.
 _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No token spans the place where a word ends and white space begins, so these pieces can be encoded alone.
 _PIECES = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
-# Where this finds nothing, splitting at single spaces gives pieces that are as independent.
-_WIDE_GAP = re.compile(f" (?:[{_BLANK}]|$)")
+# Where this finds nothing, splitting before single spaces and line breaks gives pieces that are as independent.
+_WIDE_GAP = re.compile(f"[ \n](?:[{_BLANK}]|$)")
+_SPACED_WORD = re.compile(f"[ \n][^{_BLANK}]+")
 # New words handed to the tokenizer as one text.
 WORDS_PER_CALL = 1_000
 # Bytes of text encoded at a time.
@@ -56,34 +57,41 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         ids = self.tokenizer.get_vocab()
-        self.begins_with_space = np.zeros(max(ids.values()) + 1, bool)
-        # Byte-level vocabularies write a space as this letter.
-        self.begins_with_space[[number for token, number in ids.items() if token[0] == "\u0120"]] = True
+        self.begins_word = np.zeros(max(ids.values()) + 1, bool)
+        # Byte-level vocabularies write a space and a line break as these letters.
+        self.begins_word[[number for token, number in ids.items() if token[0] in "\u0120\u010a"]] = True
+        # Words met lately, and those met before them. Frequent words move on from store to store,
+        # while the many that occur once leave with the older one.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.room = REMEMBERED_CHARS
 
     def _learn(self, new: list[str]) -> None:
         """Remember the ids of new pieces. A call costs more than a word, so words share one text,
-        in which each begins at the only token that has its space."""
+        in which each begins at the only token that has its space or line break."""
         words, others = [], []
         for piece in new:
-            (words if piece[:1] == " " and len(piece.split()) == 1 and piece[1:2].strip() else others).append(piece)
+            (words if _SPACED_WORD.fullmatch(piece) else others).append(piece)
         for at in range(0, len(words), WORDS_PER_CALL):
             some = words[at : at + WORDS_PER_CALL]
-            ids = np.array(self.tokenizer.encode("".join(some), add_special_tokens=False).ids, "<u4")
-            starts = np.flatnonzero(self.begins_with_space[ids]).tolist()
+            ids = np.array(self._ids(["".join(some)])[0], "<u4")
+            starts = np.flatnonzero(self.begins_word[ids]).tolist()
             data = ids.tobytes()
             self.known.update((w, data[4 * a : 4 * b]) for w, a, b in zip(some, starts, [*starts[1:], len(ids)]))
-        encoded = self.tokenizer.encode_batch(others, add_special_tokens=False)
-        self.known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(others, encoded))
-        self.room -= sum(map(len, new))
+        self.known.update((piece, np.array(ids, "<u4").tobytes()) for piece, ids in zip(others, self._ids(others)))
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _look_up(self, pieces: list[str]) -> list[bytes]:
         if self.room < 0:
-            self.known, self.room = {}, REMEMBERED_CHARS
-        new = set(pieces).difference(self.known)
-        if new:
-            self._learn(list(new))
+            self.known, self.older, self.room = {}, self.known, REMEMBERED_CHARS
+        missing = set(pieces).difference(self.known)
+        if missing:
+            self.room -= sum(map(len, missing))
+            met = missing & self.older.keys()
+            self.known.update((piece, self.older.pop(piece)) for piece in met)
+            self._learn(list(missing - met))
         return list(map(self.known.__getitem__, pieces))
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -98,14 +106,15 @@ class Encoder:
 
     def _encode_step(self, texts: pa.Array) -> Iterator[np.ndarray]:
         wide = np.array([_WIDE_GAP.search(text) is not None for text in texts.to_pylist()], bool)
-        words = pc.split_pattern(texts.filter(pa.array(~wide)), " ")
+        words = pc.split_pattern(pc.replace_substring(texts.filter(pa.array(~wide)), "\n", " \n"), " ")
         coded = words.flatten().dictionary_encode()
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         # A text's first word has no space before it, so it gets an entry of its own.
         places = coded.indices.to_numpy().copy()
         firsts = coded.take(pa.array(bounds[:-1])).to_pylist()
         places[bounds[:-1]] = len(coded.dictionary) + np.arange(len(firsts))
-        found = self._look_up([*(" " + word for word in coded.dictionary.to_pylist()), *firsts])
+        pieces = [word if word[:1] == "\n" else " " + word for word in coded.dictionary.to_pylist()]
+        found = self._look_up([*pieces, *firsts])
 
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         begins = np.cumsum(sizes) - sizes
