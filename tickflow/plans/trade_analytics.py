@@ -62,8 +62,12 @@ def trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moving_average_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy/sell indications from the moving averages of stored trades' daily closes."""
+    return crossing_signals(daily_closes(_store(spark, data_dir)))
+
+
+def crossing_signals(closes: DataFrame) -> DataFrame:
     """Buy/sell indications where the 5-day average of closes crosses the 20-day average."""
-    closes = daily_closes(_store(spark, data_dir))
     w = Window.partitionBy("symbol").orderBy("date")
 
     def total(n: int):
