@@ -98,6 +98,7 @@ def _shuffled_feed(spark, small_dir: str, target: str) -> None:
 
 
 def test_trade_dedup_keeps_first_fetches_of_shuffled_files_across_a_restart(spark, small_dir, workdir):
+    from tickflow.sinks.dated import DatedTable
     from tickflow.sources.streams import parquet_stream
     from tickflow.streaming import live
 
@@ -106,16 +107,17 @@ def test_trade_dedup_keeps_first_fetches_of_shuffled_files_across_a_restart(spar
 
     def writer():
         feed = parquet_stream(spark, src, TRADE_FEED, 1)
-        return feed.writeStream.foreachBatch(lambda df, bid: live.dedup_batch(df, bid, out)).option(
-            "checkpointLocation", f"{workdir}/ck"
-        )
+        return live.start_trade_dedup(feed, out, f"{workdir}/ck")
 
     writer().trigger(once=True).start().awaitTermination()
+    stored = lambda: DatedTable(spark, out, live.DEDUP_SCHEMA).read()
+    half = stored()
+    assert half.count() == half.select("id").distinct().count() > 0
     run_available(writer())
     duck = duckdb.connect()
     duck.execute("SET TimeZone = 'UTC'")
     duck.execute(f"CREATE VIEW trade_feed AS SELECT * FROM read_parquet('{src}/*.parquet')")
-    got, cols = live.deduplicated_trades(spark, out), live.DEDUP_SCHEMA.fieldNames()
+    got, cols = stored(), live.DEDUP_SCHEMA.fieldNames()
     assert_same_rows(rows_of_spark(got, cols), rows_of_duck(duck, live.STREAM_TRADE_DEDUP_SQL, cols), "dedup")
 
 

@@ -22,7 +22,7 @@ FOLDERS = StructType([StructField("day", StringType()), StructField("folder", St
 NO_DAY = "none"
 
 
-def trading_day(time: str = "time") -> Column:
+def trading_day(time: str | Column = "time") -> Column:
     return F.coalesce(exchange_date(time).cast("string"), F.lit(NO_DAY))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import (
     DecimalType,
     LongType,
@@ -28,7 +29,7 @@ from tickflow.plans.change_log import (
 )
 from tickflow.schemas import TRADE_FEED, TRADE_STORE
 from tickflow.sinks.batches import batch_path, list_batches, read_batches, read_latest_version, write_batch
-from tickflow.sinks.dated import DatedTable
+from tickflow.sinks.dated import DatedTable, trading_day
 from tickflow.sources.streams import parquet_stream, topic_stream
 from tickflow.sources.tables import read_table, table_path
 from tickflow.streaming.runner import run_available
@@ -41,21 +42,39 @@ DEDUP_SCHEMA = StructType(
 # ------------------------------------------------------------ trade dedup
 
 
-def dedup_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Append each id of one micro-batch once, from its first fetch in that batch."""
-    first = latest_per_key(batch, ["id"], [F.col("fetched_at").asc(), F.col("fetch_id").asc()])
-    write_batch(first.withColumn("time", epoch_nanos_to_timestamp("time")), out_dir, batch_id)
+def first_fetches(feed: DataFrame) -> DataFrame:
+    """The running state of the dedup stream: per id its ``first`` fetch, and the trading days it was seen on."""
+    fetch = F.struct("fetched_at", "fetch_id", *(c for c in feed.columns if c not in ("fetched_at", "fetch_id")))
+    day = trading_day(epoch_nanos_to_timestamp("time"))
+    return feed.groupBy("id").agg(F.min(fetch).alias("first"), F.collect_set(day).alias("days"))
 
 
-def deduplicated_trades(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each id of all finished micro-batches once, from its first fetch.
+def merge_first_fetches(changed: DataFrame, out_dir: str) -> None:
+    """Put the ids that a micro-batch brought into the trade folder, each in place of what it had.
 
-    A later batch may bring an earlier fetch, so the batches are merged when they are
-    read. No batch has to look at what others wrote.
+    Only trading days on which these ids were seen are written again, whatever the history
+    holds. Merging a batch again changes nothing, so a restart may repeat it.
     """
-    batches = read_batches(spark, out_dir, DEDUP_SCHEMA)
-    first = latest_per_key(batches, ["id"], [F.col("fetched_at").asc(), F.col("fetch_id").asc()])
-    return first.select(*DEDUP_SCHEMA.fieldNames())
+    table = DatedTable(changed.sparkSession, out_dir, DEDUP_SCHEMA)
+    changed = changed.persist()
+    try:
+        days = {r.day for r in changed.select(F.explode("days").alias("day")).distinct().collect()}
+        rows = changed.select("first.*").withColumn("time", epoch_nanos_to_timestamp("time"))
+        table.replace(table.read(days).join(changed.select("id"), "id", "left_anti").unionByName(rows), days)
+    finally:
+        changed.unpersist()
+
+
+def start_trade_dedup(feed: DataFrame, out_dir: str, checkpoint: str) -> DataStreamWriter:
+    """Keep in ``out_dir`` each trade id of the streamed ``feed`` once, from its first fetch.
+
+    Spark's state store remembers every id across batches and restarts. So an id that comes
+    again costs no look at the stored trades, and an earlier fetch that comes late replaces
+    the stored one.
+    """
+    merge = lambda changed, batch_id: merge_first_fetches(changed, out_dir)
+    writer = first_fetches(feed).writeStream.outputMode("update").foreachBatch(merge)
+    return writer.option("checkpointLocation", checkpoint)
 
 
 def stream_trade_dedup(
@@ -64,11 +83,8 @@ def stream_trade_dedup(
     """Deduplicate the fetched trade feed as a stream: each id once, from its first fetch."""
     base = out_dir or new_work_dir(spark, "trade_dedup")
     feed = parquet_stream(spark, table_path(data_dir, "trade_feed"), TRADE_FEED, max_files_per_trigger)
-    writer = feed.writeStream.foreachBatch(lambda df, bid: dedup_batch(df, bid, f"{base}/trades")).option(
-        "checkpointLocation", f"{base}/checkpoint"
-    )
-    run_available(writer)
-    return deduplicated_trades(spark, f"{base}/trades")
+    run_available(start_trade_dedup(feed, f"{base}/trades", f"{base}/checkpoint"))
+    return DatedTable(spark, f"{base}/trades", DEDUP_SCHEMA).read()
 
 
 # ------------------------------------------------------- live daily VWAP
