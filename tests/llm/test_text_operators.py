@@ -158,3 +158,66 @@ def test_copies_in_scripts_without_spaces_are_found_and_common_phrases_are_not(s
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     found = decontaminate.find_contamination(docs(spark, texts), benchmark).collect()
     assert sorted((r["doc_id"], r["item_id"], r["equal_share"]) for r in found) == [(i, i, 1.0) for i in items]
+
+
+def plain_chunks(text: str) -> list[str]:
+    """The words of a text, letters of unspaced scripts apart, cut where a word's hash is smallest around it."""
+    gear, data, units, at = passage_dedup.gear_table().tolist(), text.encode(), [], 0
+    for unit in re.findall("[\u0e00-\u0eff\u3040-\u9fff]|[^ \t-\r\u0e00-\u0eff\u3040-\u9fff]+", text):
+        at = data.index(unit.encode(), at) + len(unit.encode())
+        # The doubling sums give the byte k places back a weight of 2 ** k.
+        rolling = sum(gear[data[at - 1 - k]] << k for k in range(min(8, at))) % 2**32
+        units.append((at - len(unit.encode()), at, rolling * 0x9E3779B1 % 2**32))
+    chunks, first = [], 0
+    for k, (_, end, value) in enumerate(units):
+        before = [v for *_, v in units[max(k - 4, 0) : k]]
+        after = [v for *_, v in units[k + 1 : k + 5]]
+        if k == len(units) - 1 or (all(value < v for v in before) and all(value <= v for v in after)):
+            chunks.append(data[units[first][0] : end].decode())
+            first = k + 1
+    return chunks
+
+
+def test_chunks_of_any_script_equal_a_plain_reading():
+    rng, gear = random.Random(6), passage_dedup.gear_table()
+    for _ in range(300):
+        text = "".join(rng.choice(["ab", "c", " ", "\n", "字", "かな", "ไทย", "é", "x "]) for _ in range(rng.randrange(80)))
+        starts, ends, worth = passage_dedup.chunk(text.encode(), gear)
+        assert [text.encode()[a:b].decode() for a, b in zip(starts, ends)] == plain_chunks(text)
+
+
+def test_repeats_go_in_every_script_and_whole_copies_at_any_length(spark):
+    letters = {"zh": "".join(map(chr, range(0x4E00, 0x5200))), "ja": "あいうえおかきくけこさしすせそ", "th": "กขคงจฉชซญดตถทน"}
+    rng = random.Random(8)
+    passage = lambda script, n: "".join(rng.choice(letters[script]) for _ in range(n))
+    texts, at = {0: "six short words are here now", 1: "six short words are here now", 2: "six short"}, 10
+    for script in letters:
+        shared = passage(script, 600)
+        texts |= {at: passage(script, 300) + shared, at + 1: passage(script, 300) + shared + passage(script, 300), at + 2: shared}
+        texts[at + 3] = texts[at]
+        at += 10
+    table = docs(spark, texts).withColumnRenamed("score", "_known")
+    got = {r["doc_id"]: r["text"] for r in passage_dedup.remove_repeated_passages(spark, table).collect()}
+    assert (got[0], got[1], got[2]) == (texts[0], "", "six short")
+    for first in (10, 20, 30):
+        assert got[first] == texts[first] and got[first + 3] == ""
+        assert 600 <= len(got[first + 1]) < 700 and len(got[first + 2]) < 100
+
+
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    clean, copied = prose(71, 60), prose(72, 60)
+    table = spark.createDataFrame([(1, clean), (1, copied), (1, copied), (2, clean), (None, copied)], "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(spark, table).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, copied), (1, clean), (1, copied)])
+    items = spark.createDataFrame([(5, copied)], "item_id long, text string")
+    assert [tuple(r) for r in decontaminate.remove_contaminated(table, items).sort("doc_id").collect()] == [(1, clean), (2, clean)]
+
+
+def test_long_benchmark_items_in_several_passes(spark, monkeypatch):
+    items = spark.createDataFrame([(i, prose(80 + i, 3000)) for i in range(4)], "item_id long, text string")
+    quoted = {i: prose(90 + i, 50) + " " + " ".join(prose(80 + i, 3000).split()[1000:1030]) for i in range(4)}
+    table = docs(spark, quoted | {9: prose(99, 100)})
+    whole = sorted(map(tuple, decontaminate.find_contamination(table, items).collect()))
+    monkeypatch.setattr(decontaminate, "SEEDS_PER_PASS", 7000)
+    assert sorted(map(tuple, decontaminate.find_contamination(table, items).collect())) == whole
+    assert [(a, b) for a, b, _ in whole] == [(i, i) for i in range(4)]

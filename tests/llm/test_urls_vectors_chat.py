@@ -69,8 +69,10 @@ def test_search_equals_brute_force_with_ties_and_unusable_vectors(spark):
     for r in vector_search.top_k(spark, table, F.col("vec_id") % 20 == 0, 7).collect():
         got.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
     whole = {i: [math.floor(64 * x) for x in v] for i, v in vectors.items()}
+    # Every other row is a candidate: also the second one of an id, and the empty vector.
+    candidates = [*whole.items(), (5, whole[5]), (204, [0] * 6)]
     for q in range(0, 130, 20):
-        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in candidates if i != q)
         assert sorted(got.pop(q)) == [(k + 1, i, -s) for k, (s, i) in enumerate(scores[:7])]
     assert not got
     assert vector_search.top_k(spark, table.limit(0), F.lit(True), 3).count() == 0
@@ -134,3 +136,17 @@ def test_each_layout_gives_the_same_turns_and_unknown_ones_stay(spark):
     got = chat_format.canonical_turns(spark.createDataFrame(rows, "record string")).collect()
     assert [[tuple(t) for t in r["turns"]] for r in got[:6]] == [[("user", "q"), ("assistant", "a")]] * 6
     assert [(r["layout"], r["turns"]) for r in got[6:]] == [(None, None)] * 3
+
+
+def test_large_empty_and_repeated_vectors_take_part(spark):
+    rows = [(20, [1.0, -2.0]), (20, [3.0, 1.0]), (1, [2.0**40, 0.5]), (2, [2.0**30, -(2.0**30)]), (3, []), (3, []), (4, [0.5])]
+    rows += [(5, None), (6, [float("inf"), 1.0]), (7, [float("nan"), 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    table = table.select("vec_id", vector_search.quantised(F.col("embedding")).alias("vector"))
+    found = vector_search.top_k(spark, table, F.col("vec_id") % 20 == 0, 10).collect()
+    whole = [(i, [int(64 * x // 1) for x in v] + [0] * (2 - len(v))) for i, v in rows[:7]]
+    expected = []
+    for at in (0, 1):
+        others = [(-sum(a * b for a, b in zip(whole[at][1], v)), i) for k, (i, v) in enumerate(whole) if k != at]
+        expected += [(20, rank, i, -score) for rank, (score, i) in enumerate(sorted(others), 1)]
+    assert sorted(map(tuple, found)) == sorted(expected)

@@ -32,7 +32,8 @@ UNSPACED = {
     r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{19DF}\x{1A20}-\x{1AAF}\x{1B00}-\x{1B7F}"
     r"\x{A980}-\x{A9FF}\x{AA60}-\x{AADF}": 4,
 }
-# Seeds sent to the tasks at once, of about 50 bytes each; a larger benchmark takes several passes.
+# Seeds sent to the tasks at once: a hash, an item's id, a place and a length each, about 50 bytes
+# however long the item is. A larger benchmark takes several passes.
 SEEDS_PER_PASS = 2_000_000
 
 
@@ -89,9 +90,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text_column:
         .distinct()
         .withColumn("window", window_of(F.col("words")))
     )
-    seeds = seeded(items).select(
-        "seed", "item_id", F.col("words").alias("item"), "window", F.col("at").alias("item_at")
-    )
+    # Items may share an id, so they are known by their words' hash as well.
+    items = items.withColumn("item", F.xxhash64("words"))
+    seeds = seeded(items).select("seed", "item_id", "item", F.size("words").alias("length"), F.col("at").alias("item_at"))
     passes = max(1, -(-seeds.count() // SEEDS_PER_PASS))
     places = seeded(
         documents.where("doc_id IS NOT NULL").select("doc_id", words_of(F.col(text_column)).alias("words"))
@@ -103,16 +104,17 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text_column:
         start = F.col("at") - F.col("item_at")
         beside = F.concat(
             F.array_repeat(F.lit(""), F.greatest(-start, F.lit(0))),
-            F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("item") + F.least(start, F.lit(0))),
+            F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length") + F.least(start, F.lit(0))),
         )
         return places.join(F.broadcast(own), "seed").select(
-            "doc_id", "item_id", "item", "window", start.alias("start"), beside.alias("beside")
+            "doc_id", "item_id", "item", start.alias("start"), beside.alias("beside")
         )
 
     found = reduce(DataFrame.unionByName, [hits(part) for part in range(passes)])
     return (
-        found.dropDuplicates(["doc_id", "item_id", "start", "beside"])
-        .withColumn("equal_share", equal_share(F.col("beside"), F.col("item"), F.col("window")))
+        found.dropDuplicates(["doc_id", "item_id", "item", "start", "beside"])
+        .join(items, ["item_id", "item"])
+        .withColumn("equal_share", equal_share(F.col("beside"), F.col("words"), F.col("window")))
         .where(F.col("equal_share") >= MIN_EQUAL)
         .groupBy("doc_id", "item_id")
         .agg(F.max("equal_share").alias("equal_share"))
@@ -120,8 +122,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text_column:
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with the benchmark; columns stay as they are."""
-    return documents.join(find_contamination(documents, benchmark), "doc_id", "left_anti").select(documents.columns)
+    """The documents that share no passage with the benchmark; columns stay as they are.
+
+    Each text is judged by itself, also where ids repeat or are missing."""
+    own = F.struct("doc_id", F.xxhash64("text"))
+    found = find_contamination(documents.select(own.alias("doc_id"), "text"), benchmark)
+    named = documents.withColumn("_own", own)
+    return named.join(found.select(F.col("doc_id").alias("_own")), "_own", "left_anti").select(documents.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

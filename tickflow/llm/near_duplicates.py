@@ -13,13 +13,12 @@ before, so that groups of thousands of copies stay as cheap as their distinct te
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.config import new_work_dir
@@ -156,6 +155,10 @@ def link_fingerprints(spark: SparkSession, prints: DataFrame, radius: int = RADI
     )
 
 
+def text_digest(text_column: str = "text") -> Column:
+    return F.xxhash64(F.coalesce(text_column, F.lit("")))
+
+
 def group_near_duplicates(
     spark: SparkSession,
     documents: DataFrame,
@@ -163,7 +166,7 @@ def group_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     radius: int = RADIUS,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``code`` (fingerprint) and ``component_id``.
+    """One row per document: ``doc_id``, ``code`` (fingerprint), ``component_id`` and the text's ``digest``.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links. Null
     and empty texts have fingerprint 0 and are linked like any other. Rows without an
@@ -177,7 +180,9 @@ def group_near_duplicates(
         return pa.array(codes.view(np.int64))
 
     folder = new_work_dir(spark, "fingerprints")
-    documents.select("doc_id", code(F.col(text_column)).alias("code")).write.parquet(folder)
+    documents.select(
+        "doc_id", code(F.col(text_column)).alias("code"), text_digest(text_column).alias("digest")
+    ).write.parquet(folder)
     prints = spark.read.parquet(folder)
     distinct = prints.groupBy("code").agg(F.min("doc_id").alias("node"))
     links = link_fingerprints(spark, distinct.where("node IS NOT NULL"), radius)
@@ -189,18 +194,20 @@ def group_near_duplicates(
     # adaptive execution can split the documents of a very common fingerprint.
     folder = new_work_dir(spark, "fingerprint-groups")
     named.write.parquet(folder)
-    return prints.join(spark.read.parquet(folder), "code").select("doc_id", "code", "component_id")
+    return prints.join(spark.read.parquet(folder), "code").select("doc_id", "code", "component_id", "digest")
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Documents with one row of each near-duplicate group: the one with the smallest id.
 
-    Rows without an id stay, as nothing can name them. Columns stay as they are.
+    Rows without an id stay, as nothing can name them. Where an id is given to several texts, each
+    fingerprint of that id keeps one. Columns stay as they are.
     """
-    groups = group_near_duplicates(spark, documents)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(documents.where("doc_id IS NULL")).select(documents.columns)
+    groups = group_near_duplicates(spark, documents).where(F.col("doc_id") == F.col("component_id"))
+    firsts = groups.groupBy("doc_id", "code").agg(F.min("digest").alias("_digest")).select("doc_id", "_digest")
+    told_apart = documents.withColumn("_digest", text_digest())
+    kept = told_apart.join(firsts, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
+    return kept.unionByName(told_apart.where("doc_id IS NULL")).select(documents.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,11 +40,12 @@ SLACK = 1e-3
 
 def quantised(vector: Column, scale: int = SCALE) -> Column:
     """Each component as floor(scale * x); null for vectors that cannot take part: those that are null
-    or empty, hold a null or non-finite component, or one so large that scores could leave the 64-bit range."""
-    limit = F.lit(2.0**28)
-    usable = F.size(vector) > 0
-    whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < limit))
-    return F.when(usable & whole, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    or hold a null or non-finite component. A component beyond the 64-bit range raises an error."""
+    scaled = lambda x: x.cast("double") * scale
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < F.lit(float("inf"))))
+    too_large = F.raise_error(F.lit("a vector's component does not fit 64 bits")).cast("long")
+    whole = lambda x: F.when(F.abs(scaled(x)) < F.lit(2.0**63), F.floor(scaled(x))).otherwise(too_large)
+    return F.when(finite, F.transform(vector, whole))
 
 
 def _matrix(blobs: list[bytes], dtype) -> np.ndarray:
@@ -57,7 +58,9 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Pack every vector with its distances to the pivots: (vec_id, vector, pivot_distances)."""
+    """Pack every vector with its distances to the pivots: (vec_id, vector, pivot_distances).
+
+    The vectors are of one width, which is not zero."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,26 +82,30 @@ def pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 def best_in_block(
-    query_ids: np.ndarray,
+    query_rows: np.ndarray,
     queries: np.ndarray,
     query_near: np.ndarray,
+    rows: np.ndarray,
     ids: np.ndarray,
     vectors: np.ndarray,
     near: np.ndarray,
     k: int,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query the ids and scores of its best k candidates of one block."""
-    norms = (vectors.astype(np.float64) ** 2).sum(1).astype(np.float32)
+    """For each query the ids and scores of its best k candidates of one block, its own row left out."""
+    norms = (vectors.astype(np.float64) ** 2).sum(1)
     # Whole numbers this small are exact in floating point, which multiplies much faster.
-    largest = float(max(np.abs(queries).max(initial=0), np.abs(vectors).max(initial=0)))
-    for dtype, exact_below in ((np.float32, 2**24), (np.float64, 2**53)):
+    largest = max(abs(int(x)) for part in (queries, vectors) for x in (part.min(initial=0), part.max(initial=0)))
+    for dtype, exact_below in ((np.float32, 2**24), (np.float64, 2**53), (np.int64, 2**63), (object, np.inf)):
         if largest**2 * vectors.shape[1] < exact_below:
             queries, vectors = queries.astype(dtype), vectors.astype(dtype)
             break
+    # Squares of ordinary vectors fit single precision, which halves the memory to go through.
+    precision = np.float32 if largest < 2**28 else np.float64
+    norms, near, query_near = norms.astype(precision), near.astype(precision), query_near.astype(precision)
     products, first = queries[:0] @ vectors.T, 0
     columns = np.ascontiguousarray(near.T)
     for q in range(len(queries)):
-        query, own = queries[q], query_ids[q]
+        query, own = queries[q], query_rows[q]
         gap = np.abs(columns[0] - query_near[q, 0])
         for p in range(1, len(columns)):
             np.maximum(gap, np.abs(columns[p] - query_near[q, p]), out=gap)
@@ -106,7 +113,7 @@ def best_in_block(
         # Single precision can lift a gap by a few parts in ten million: allow for it.
         slack = SLACK + 1e-6 * (norm + float(norms.max()))
         bound = (norm + norms - gap * gap) / 2 + slack
-        bound[ids == own] = -np.inf
+        bound[rows == own] = -np.inf
         best_ids, best_scores = np.empty(0, np.int64), np.empty(0, np.int64)
         step, open_to = FIRST_STEP, np.flatnonzero(bound > -np.inf)
         while len(open_to):
@@ -143,13 +150,15 @@ def top_k(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int) ->
 
     ``vectors`` has ``vec_id`` (long) and ``vector`` (array of longs; shorter ones count
     as filled up with zeros), ``is_query`` is a condition on ``vec_id``. Rows with a null
-    id or vector take no part; of repeated ids the greatest vector counts. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``;
-    ties go to the smaller ``vec_id``, and a query with fewer candidates gets all.
+    id or vector take no part. Candidates are all rows but the query's own, so each row of a
+    repeated id is searched for, and found, by itself. Returns ``query_id``, ``rank`` from 1,
+    ``vec_id`` and ``score``; ties go to the smaller ``vec_id``, and a query with fewer
+    candidates gets all. A score that does not fit 64 bits raises an error.
     """
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull())
-    width = usable.agg(F.max(F.size("vector"))).first()[0] or 0
+    width = usable.agg(F.max(F.size("vector"))).first()[0] or 1
     filled = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), width - F.size("vector")))
-    whole = usable.groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("vector", filled)
+    whole = usable.select("vec_id", filled.alias("vector"))
     # Pivots only steer how many candidates are ruled out, so a bounded sample serves.
     sample = [r["vector"] for r in whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).collect()]
     schema = "query_id long, rank int, vec_id long, score long"
@@ -158,36 +167,40 @@ def top_k(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int) ->
     pivots = spread_out(np.array(sample, dtype=np.float64), PIVOTS)
 
     folder = new_work_dir(spark, "pivot-table")
-    pivot_table(whole, pivots).withColumn("is_query", is_query).write.parquet(folder)
+    numbered = pivot_table(whole, pivots).withColumns({"is_query": is_query, "row": F.monotonically_increasing_id()})
+    numbered.write.parquet(folder)
     table = spark.read.parquet(folder)
     counts = table.agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries")).first()
     tasks = spark.sparkContext.defaultParallelism
     slices = -(-counts["rows"] // CANDIDATE_BLOCK)
     blocks = max(-(-counts["queries"] // QUERY_BLOCK), min(2 * tasks // slices, -(-counts["queries"] // 64)), 1)
 
-    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    dealt = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     queries = table.where("is_query").drop("is_query").withColumns({"block": dealt(blocks), "slice": every(slices)})
     candidates = table.drop("is_query").withColumn("slice", dealt(slices)).withColumn("block", every(blocks))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        query_ids = left["vec_id"].to_numpy()
+            return pd.DataFrame({"query_row": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        query_rows = left["row"].to_numpy()
         found = list(
             best_in_block(
-                query_ids,
+                query_rows,
                 _matrix(left["vector"].tolist(), np.int64),
                 _matrix(left["pivot_distances"].tolist(), np.float32),
+                right["row"].to_numpy(),
                 right["vec_id"].to_numpy(),
                 _matrix(right["vector"].tolist(), np.int64),
                 _matrix(right["pivot_distances"].tolist(), np.float32),
                 k,
             )
         )
+        counts = [len(ids) for ids, _ in found]
         return pd.DataFrame(
             {
-                "query_id": np.repeat(query_ids, [len(ids) for ids, _ in found]),
+                "query_row": np.repeat(query_rows, counts),
+                "query_id": np.repeat(left["vec_id"].to_numpy(), counts),
                 "vec_id": np.concatenate([ids for ids, _ in found]),
                 "score": np.concatenate([scores for _, scores in found]),
             }
@@ -196,9 +209,9 @@ def top_k(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int) ->
     found = (
         queries.groupBy("block", "slice")
         .cogroup(candidates.groupBy("block", "slice"))
-        .applyInPandas(search, "query_id long, vec_id long, score long")
+        .applyInPandas(search, "query_row long, query_id long, vec_id long, score long")
     )
-    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranking = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= k)
