@@ -392,22 +392,6 @@ def test_merged_changes_move_delete_and_insert_trades(spark, workdir):
         assert all(before[day] == after[day] for day in ("2024-03-06", NO_DAY))
 
 
-def test_partitioned_page_reader_pages_in_order(spark, workdir):
-    from tickflow.operators.fetch import folder_key, partitioned_page_reader
-
-    rows = [("AAA", str(i)) for i in range(2500)] + [("B#1/%=é", "x")]
-    feed = spark.createDataFrame(rows, "symbol string, id string").withColumn("key", folder_key("symbol"))
-    feed.repartition(3).write.partitionBy("key").parquet(f"{workdir}/feed")
-    fetch = paged(partitioned_page_reader(f"{workdir}/feed", ["id"]), 1000)
-    pages = list(fetch("AAA"))
-    assert [len(p) for p in pages] == [1000, 1000, 500]
-    assert sorted(pd.concat(pages)["id"], key=int) == [str(i) for i in range(2500)]
-    assert [list(p["id"]) for p in fetch("B#1/%=é")] == [["x"]]
-    assert [len(p) for p in fetch("NONE")] == [0]
-    with pytest.raises(FileNotFoundError):
-        list(paged(partitioned_page_reader(f"{workdir}/wrong", ["id"]), 1000)("AAA"))
-
-
 def test_csv_keeps_line_breaks_inside_values(spark, workdir):
     from tickflow.sinks.files import read_csv
 

@@ -37,17 +37,6 @@ def test_bar_json_documents_round_trip(spark, sf_dir, duck):
         assert doc["volume"] == bar.volume and isinstance(doc["volume"], int)
 
 
-def test_fetch_per_symbol_returns_each_active_symbols_feed(spark, sf_dir):
-    got = D.fetch_per_symbol(spark, sf_dir, partitions=4)
-    assert got.where(F.col("error").isNotNull()).count() == 0
-    feed = spark.read.parquet(f"{sf_dir}/trade_feed.parquet")
-    company = spark.read.parquet(f"{sf_dir}/company_store.parquet")
-    active = company.where(F.col("exchange").isNotNull() & (F.col("exchange") != "DELISTED")).select("symbol")
-    expect = feed.join(active, "symbol", "left_semi").select("symbol", "fetch_id", "id")
-    assert got.select("symbol", "fetch_id", "id").exceptAll(expect).count() == 0
-    assert expect.exceptAll(got.select("symbol", "fetch_id", "id")).count() == 0
-
-
 def test_progress_counts_every_record(spark, sf_dir):
     prog = landing.stream_progress(spark, sf_dir)
     total = spark.read.parquet(f"{sf_dir}/cdc_records.parquet").count()

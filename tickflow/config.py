@@ -58,7 +58,10 @@ def scratch_root(spark: SparkSession) -> str:
             )
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-"))
         root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    # Without a scheme the folder is on Spark's default file system; say so, for code that is not Spark's.
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(path).toString().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

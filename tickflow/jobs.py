@@ -6,12 +6,34 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.plans import board, change_log, companies, loads, market_bars, trade_analytics, trade_lake, trend_model
+from tickflow.plans import (
+    board,
+    change_log,
+    companies,
+    kept_summaries,
+    loads,
+    market_bars,
+    market_trends,
+    trade_analytics,
+    trade_lake,
+    trend_model,
+)
 from tickflow.streaming import delivery, landing, live, preview
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (market_bars, trade_analytics, change_log, trade_lake, companies, loads, board, trend_model)
+_MODULES = (
+    market_bars,
+    trade_analytics,
+    market_trends,
+    kept_summaries,
+    change_log,
+    trade_lake,
+    companies,
+    loads,
+    board,
+    trend_model,
+)
 
 # Jobs whose stream form replaces a batch function of the same name.
 _STREAM_JOBS: dict[str, Job] = {
@@ -38,8 +60,9 @@ _JOB_NAMES = (
     "current_listing index_members_of_group index_joiners_leavers tag_index_members "
     "tag_index_members_clear_leavers capture_listing_changes company_history load_companies "
     "export_companies csv_roundtrip_companies clear_company_table load_trades insert_if_absent_by_symbol_id "
-    "load_bars flatten_board load_price_board fetch_per_symbol board_spread_stats price_limit_hits "
-    "foreign_flow_daily book_depth_imbalance trend_direction_model"
+    "load_bars flatten_board load_price_board board_spread_stats price_limit_hits "
+    "foreign_flow_daily book_depth_imbalance trend_direction_model trades_with_quotes backtest_signals "
+    "market_breadth market_index refresh_minute_bars activity_between_dates merge_lake_files query_lake_sql"
 ).split()
 
 

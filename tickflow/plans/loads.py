@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickflow.config import INDEX_VN100, new_work_dir
 from tickflow.functions.numbers import price_half_up
@@ -154,34 +153,6 @@ def load_price_board(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(path).select(*rows.columns)
 
 
-VENDOR_PAGE_SIZE = 10_000
-
-
-def fetch_per_symbol(spark: SparkSession, data_dir: str, partitions: int = 16) -> DataFrame:
-    """Fetch every active symbol's trades in parallel through a paged fetch function.
-
-    The fetch function here pages through the landed trade feed, which Spark
-    first writes partitioned by symbol so that each fetch reads only its own
-    symbol's files; a deployment passes its vendor client instead. Failures
-    become error rows per symbol.
-    """
-    from tickflow.operators.fetch import fetch_per_symbol as fan_out
-    from tickflow.operators.fetch import folder_key, paged, partitioned_page_reader
-    from tickflow.schemas import TRADE_FEED
-
-    company = read_table(spark, data_dir, "company_store")
-    columns = ["fetch_id", "fetched_at", "time", "price", "volume", "match_type", "id"]
-    by_symbol = new_work_dir(spark, "feed_by_symbol")
-    # Rebalanced by symbol: one file per symbol, written by many tasks, while
-    # adaptive execution splits a symbol holding a large share of rows.
-    feed = read_table(spark, data_dir, "trade_feed")
-    feed = feed.where(F.col("symbol").isNotNull()).withColumn("key", folder_key("symbol"))
-    feed.hint("rebalance", "key").write.partitionBy("key").parquet(by_symbol)
-    fetch = paged(partitioned_page_reader(by_symbol, columns), VENDOR_PAGE_SIZE)
-    schema = StructType([f for f in TRADE_FEED.fields if f.name in columns])
-    return fan_out(U.active_symbols(company), fetch, schema, partitions)
-
-
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables as views under their names) stating the
 # result of each job above; last_modified of newly loaded trades is the load's
