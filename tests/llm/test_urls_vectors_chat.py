@@ -78,13 +78,13 @@ def test_search_equals_brute_force_with_ties_and_unusable_vectors(spark):
     assert vector_search.top_k(spark, table.limit(0), F.lit(True), 3).count() == 0
 
 
-@pytest.mark.parametrize("largest", [3, 2**20, 2**28])
+@pytest.mark.parametrize("largest", [3, 2**20, 2**28, 2**30])
 def test_block_search_is_exact_for_numbers_of_any_size(largest):
     import numpy as np
 
     values = np.random.default_rng(largest).integers(-largest, largest, (300, 4))
     ids, near = np.arange(300), vector_search._distances(values.astype(float), values[:3].astype(float))
-    found = vector_search.best_in_block(ids, values, near.astype(np.float32), ids, values, near.astype(np.float32), 5)
+    found = vector_search.best_in_block(ids, values, near.astype(np.float32), ids, ids, values, near.astype(np.float32), 5)
     for q, (best, scores) in enumerate(found):
         plain = sorted((-sum(int(a) * int(b) for a, b in zip(values[q], v)), i) for i, v in enumerate(values) if i != q)
         assert list(zip((-scores).tolist(), best.tolist())) == plain[:5]
