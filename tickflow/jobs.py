@@ -14,6 +14,7 @@ from tickflow.plans import (
     loads,
     market_bars,
     market_trends,
+    repairs,
     trade_analytics,
     trade_lake,
     trend_model,
@@ -27,6 +28,7 @@ _MODULES = (
     trade_analytics,
     market_trends,
     kept_summaries,
+    repairs,
     change_log,
     trade_lake,
     companies,
@@ -62,7 +64,8 @@ _JOB_NAMES = (
     "export_companies csv_roundtrip_companies clear_company_table load_trades insert_if_absent_by_symbol_id "
     "load_bars flatten_board load_price_board board_spread_stats price_limit_hits "
     "foreign_flow_daily book_depth_imbalance trend_direction_model trades_with_quotes backtest_signals "
-    "market_breadth market_index refresh_minute_bars activity_between_dates merge_lake_files query_lake_sql"
+    "market_breadth market_index refresh_minute_bars activity_between_dates merge_lake_files query_lake_sql "
+    "find_missing_volume fill_bar_history repair_lake"
 ).split()
 
 
