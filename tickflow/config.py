@@ -58,10 +58,14 @@ def scratch_root(spark: SparkSession) -> str:
             )
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-"))
         root = spark.sparkContext.getCheckpointDir()
-    # Without a scheme the folder is on Spark's default file system; say so, for code that is not Spark's.
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return files.makeQualified(path).toString().rstrip("/")
+    return root.rstrip("/")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme: without one it is on Spark's default file system, which other code has to be told."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(hadoop_path).toString()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
