@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickflow.config import new_work_dir
+from tickflow.config import new_work_dir, qualified
 from tickflow.llm.tokens import END_OF_TEXT, shared_encoder, tokenizer_file
 from tickflow.sources.tables import read_table
 
@@ -79,6 +79,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: bytes, end:
     a task that is run again writes a file of its own, and only the row that is kept counts.
     A null text is empty. Rows without an id come first; rows that repeat an id are ordered by text.
     """
+    folder = qualified(documents.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, target, out = shared_encoder(vocabulary), None, None
@@ -129,6 +130,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: bytes, end:
 def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     """All documents of the files: ``doc_id``, ``start`` (ids of all documents before it),
     ``n_tokens`` and ``ids`` (little-endian 32-bit numbers)."""
+    folder = qualified(manifest.sparkSession, folder)
     files = manifest.withColumn(
         "start",
         # One row per file: few enough for one task.
