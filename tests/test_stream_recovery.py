@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +146,15 @@ def test_minute_bars_count_each_trade_once_over_several_files(spark, sf_dir, wor
     assert bars.exceptAll(expect).count() == 0
 
 
+def test_a_trade_moved_to_another_minute_counts_only_there(spark):
+    from tickflow.streaming import live
+
+    at = lambda minute: dt.datetime(2024, 3, 4, 3, minute)
+    rows = [("1", at(1), "a", Decimal(5), 10, 1), ("2", at(1), "a", Decimal(6), 20, 2), ("1", at(2), "a", Decimal(7), 10, 3)]
+    bars = live.minute_bars(spark.createDataFrame(rows, live.TRADE_VERSION)).sort("time").collect()
+    assert [(r["time"], r["close_price"], r["volume"]) for r in bars] == [(at(1), Decimal(6), 20), (at(2), Decimal(7), 10)]
+
+
 def test_progress_reports_more_batches_than_a_query_remembers(spark, small_dir):
     from tickflow.streaming import landing
 

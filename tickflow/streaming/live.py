@@ -182,9 +182,9 @@ def live_trade_versions(decoded: DataFrame, watermark: str = "10 minutes") -> Da
 
 
 def minute_bars(versions: DataFrame) -> DataFrame:
-    """One-minute bars in which each trade counts once, in its latest version."""
+    """One-minute bars in which each trade counts once, in its latest version, also if that moved it to another minute."""
     minute = F.date_trunc("minute", "time")
-    trades = latest_per_key(versions, ["id", minute], [F.col("offset").desc()])
+    trades = latest_per_key(versions, ["id"], [F.col("offset").desc()])
     order = F.struct(F.col("time"), numeric_id("id"), F.col("offset"))
     return trades.groupBy("symbol", minute.alias("time")).agg(
         F.min_by("price", order).alias("open_price"),
