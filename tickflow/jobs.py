@@ -65,7 +65,7 @@ _JOB_NAMES = (
     "load_bars flatten_board load_price_board board_spread_stats price_limit_hits "
     "foreign_flow_daily book_depth_imbalance trend_direction_model trades_with_quotes backtest_signals "
     "market_breadth market_index refresh_minute_bars activity_between_dates merge_lake_files query_lake_sql "
-    "find_missing_volume fill_bar_history repair_lake"
+    "find_missing_volume fill_bar_history repair_lake load_trades_into_buckets"
 ).split()
 
 

@@ -20,6 +20,7 @@ from tickflow.operators import universe as U
 from tickflow.operators.flatten import conform_to_target, flatten_columns
 from tickflow.operators.loads import insert_if_absent, insert_into_table
 from tickflow.schemas import BAR_HISTORY, PRICE_BOARD_TABLE_COLUMNS, TRADE_STORE, TRADE_STORE_COLUMNS
+from tickflow.sinks.bucketed import BucketedTable
 from tickflow.sinks.files import append_parquet
 from tickflow.sources.tables import read_table
 
@@ -87,6 +88,24 @@ def load_trades(
     return spark.read.schema(TRADE_STORE).parquet(path)
 
 
+TRADE_BUCKETS = 16
+
+
+def load_trades_into_buckets(
+    spark: SparkSession, data_dir: str, now: dt.datetime | None = None, table_dir: str | None = None
+) -> DataFrame:
+    """The same load as ``load_trades`` into a table kept in buckets by trade id, for loads every minute.
+
+    ``table_dir`` is such a table; without it a new one starts from trade_store."""
+    table = BucketedTable(spark, table_dir or new_work_dir(spark, "trade_buckets"), TRADE_STORE, "id", TRADE_BUCKETS)
+    if table_dir is None:
+        read_table(spark, data_dir, "trade_store").select(*table.columns).write.insertInto(table.name)
+    active = U.active_symbols(read_table(spark, data_dir, "company_store"))
+    feed = U.restrict_to_universe(read_table(spark, data_dir, "trade_feed"), active)
+    table.insert_absent(trade_candidates(feed, now), first_fetch_order())
+    return table.read()
+
+
 def insert_if_absent_by_symbol_id(
     spark: SparkSession,
     data_dir: str,
