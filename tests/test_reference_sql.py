@@ -10,8 +10,10 @@ from tickflow.plans import change_log as C
 from tickflow.plans import companies as K
 from tickflow.plans import loads as D
 from tickflow.plans import market_bars as M
+from tickflow.plans import market_trends as R
 from tickflow.plans import trade_lake as L
 from tickflow.plans import trade_analytics as T
+from tickflow.plans import trade_tables as A
 
 CASES = [
     (M.bars_1m, M.BARS_1M_SQL),
@@ -76,6 +78,10 @@ CASES = [
     (B.price_limit_hits, B.PRICE_LIMIT_HITS_SQL),
     (B.foreign_flow_daily, B.FOREIGN_FLOW_DAILY_SQL),
     (B.book_depth_imbalance, B.BOOK_DEPTH_IMBALANCE_SQL),
+    (R.comoving_symbols, R.COMOVING_SYMBOLS_SQL),
+    (A.reconcile_trade_table, A.RECONCILE_TRADE_TABLE_SQL),
+    (A.changes_of_merge, A.CHANGES_OF_MERGE_SQL),
+    (A.trades_from_clusters, T.SYMBOL_TRADES_IN_RANGE_SQL),
 ]
 
 # Jobs whose stamp column is the load's clock: compared on every other column.

@@ -17,6 +17,7 @@ from tickflow.plans import (
     repairs,
     trade_analytics,
     trade_lake,
+    trade_tables,
     trend_model,
 )
 from tickflow.streaming import delivery, landing, live, preview
@@ -29,6 +30,7 @@ _MODULES = (
     market_trends,
     kept_summaries,
     repairs,
+    trade_tables,
     change_log,
     trade_lake,
     companies,
@@ -65,7 +67,8 @@ _JOB_NAMES = (
     "load_bars flatten_board load_price_board board_spread_stats price_limit_hits "
     "foreign_flow_daily book_depth_imbalance trend_direction_model trades_with_quotes backtest_signals "
     "market_breadth market_index refresh_minute_bars activity_between_dates merge_lake_files query_lake_sql "
-    "find_missing_volume fill_bar_history repair_lake load_trades_into_buckets"
+    "find_missing_volume fill_bar_history repair_lake load_trades_into_buckets "
+    "comoving_symbols reconcile_trade_table changes_of_merge trades_from_clusters"
 ).split()
 
 

@@ -125,6 +125,29 @@ def market_index(spark: SparkSession, data_dir: str, group: str = INDEX_VN100) -
     return indexed.select("date", F.coalesce("members", F.lit(0)).alias("members"), "index_return", level.alias("level"))
 
 
+def comoving_symbols(spark: SparkSession, data_dir: str, least_dates: int = 20) -> DataFrame:
+    """How closely the daily returns of every two symbols go together, from -1 to 1.
+
+    Pairs meet on the dates that both have a return on, at least ``least_dates``. The work grows with
+    the square of the listed symbols, as the result does, but only linearly with the dates: each task
+    adds up its dates for all pairs before anything is shuffled."""
+    returns = with_returns(daily_closes(priced_trades(spark, data_dir))).where("day_return IS NOT NULL")
+    a, b = (
+        returns.select("date", F.col("symbol").alias(f"symbol_{x}"), F.col("day_return").alias(x)) for x in ("a", "b")
+    )
+    pairs = a.join(b, "date").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
+    sums = pairs.agg(
+        F.count("*").alias("shared_dates"),
+        F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("together"),
+        *[f(x).alias(f"{f.__name__}_{x}") for x in ("a", "b") for f in (F.min, F.max)],
+    )
+    moving = F.expr("min_a < max_a AND min_b < max_b")
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("together")))
+    return sums.where(F.col("shared_dates") >= least_dates).select(
+        "symbol_a", "symbol_b", "shared_dates", F.when(moving, bounded).alias("correlation")
+    )
+
+
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many symbols rose, fell or held on each exchange and day, and the traded value."""
     trades = read_table(spark, data_dir, "trade_store")
@@ -208,6 +231,19 @@ SELECT date, members, index_return, level FROM l
 """
 )
 
+COMOVING_SYMBOLS_SQL = (
+    "WITH"
+    + _PRICED_TRADES_SQL
+    + """
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS shared_dates,
+       CASE WHEN min(a.day_return) < max(a.day_return) AND min(b.day_return) < max(b.day_return)
+            THEN corr(a.day_return, b.day_return) END AS correlation
+FROM returns a JOIN returns b ON a.date = b.date AND a.symbol < b.symbol
+WHERE a.day_return IS NOT NULL AND b.day_return IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 20
+"""
+)
+
 MARKET_BREADTH_SQL = """
 WITH c AS (
   SELECT symbol, CAST(make_timestamp(epoch_us(time) + 25200000000) AS DATE) AS date,

@@ -273,6 +273,19 @@ DEFAULT_RANGE = (
 )
 
 
+def newest_first(trades: DataFrame) -> DataFrame:
+    """Trades numbered from the newest, without symbol."""
+    order = [F.col("time").desc(), numeric_id("id").desc(), F.col("id").desc()]
+    return global_row_number(trades, F.date_trunc("minute", "time"), order).select(
+        "position",
+        "id",
+        "time",
+        "price",
+        "volume",
+        "match_type",
+    )
+
+
 def symbol_trades_in_range(
     spark: SparkSession,
     data_dir: str,
@@ -284,15 +297,7 @@ def symbol_trades_in_range(
     t = _store(spark, data_dir).where(
         (F.col("symbol") == symbol) & (F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end))
     )
-    order = [F.col("time").desc(), numeric_id("id").desc(), F.col("id").desc()]
-    return global_row_number(t, F.date_trunc("minute", "time"), order).select(
-        "position",
-        "id",
-        "time",
-        "price",
-        "volume",
-        "match_type",
-    )
+    return newest_first(t)
 
 
 # ------------------------------------------------------------------ trade feed
