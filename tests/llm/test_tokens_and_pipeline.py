@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -80,6 +81,19 @@ def test_every_token_is_packed_once_and_batches_keep_their_budget(spark, monkeyp
     assert packing.pack(spark, spark.createDataFrame([], "doc_id long, tokens long")).count() == 0
 
 
+def test_packed_documents_hold_all_token_ids(spark, plain, monkeypatch):
+    monkeypatch.setattr(packing, "IDS_PER_BATCH", 500)
+    rows = [(i, text) for i, text in enumerate([*TEXTS, "many words " * 50_000])] + [(None, "no id")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("ids", F.lit(1))
+    packed = packing.pack_documents(spark, documents, max_length=100).toPandas().sort_values("start")
+    assert (packed["ids"].map(len) == 4 * packed["length"]).all() and packed["length"].max() == 100
+    for doc_id, text in rows:
+        own = packed[packed["doc_id"].isna() if doc_id is None else packed["doc_id"] == doc_id]
+        ids = np.frombuffer(b"".join(own["ids"]), "<u4").tolist()
+        assert ids == [*plain.encode(text or "", add_special_tokens=False).ids, tokens.END_OF_TEXT]
+    assert packing.pack_documents(spark, documents.limit(0)).count() == 0
+
+
 def test_the_pipeline_keeps_clean_documents_to_the_end(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     columns, kept = docs.columns, [docs.count()]
