@@ -86,12 +86,14 @@ def test_packed_documents_hold_all_token_ids(spark, plain, monkeypatch):
     rows = [(i, text) for i, text in enumerate([*TEXTS, "many words " * 50_000])] + [(None, "no id")]
     documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("ids", F.lit(1))
     packed = packing.pack_documents(spark, documents, max_length=100).toPandas().sort_values("start")
-    assert (packed["ids"].map(len) == 4 * packed["length"]).all() and packed["length"].max() == 100
+    assert (packed["ids"].map(len) == 2 * packed["length"]).all() and packed["length"].max() == 100
     for doc_id, text in rows:
         own = packed[packed["doc_id"].isna() if doc_id is None else packed["doc_id"] == doc_id]
-        ids = np.frombuffer(b"".join(own["ids"]), "<u4").tolist()
+        ids = np.frombuffer(b"".join(own["ids"]), "<u2").tolist()
         assert ids == [*plain.encode(text or "", add_special_tokens=False).ids, tokens.END_OF_TEXT]
     assert packing.pack_documents(spark, documents.limit(0)).count() == 0
+    wide = packing.segment_rows([1], [np.array([70_000, 1, 2], "<u4")], 2).to_pydict()
+    assert np.frombuffer(b"".join(wide["ids"]), "<u4").tolist() == [70_000, 1, 2] and wide["start"] == [0, 2]
 
 
 def test_the_pipeline_keeps_clean_documents_to_the_end(spark, small_dir):

@@ -117,8 +117,9 @@ def segment_rows(doc_ids: list[int | None], documents: list[np.ndarray], max_len
     owner = np.repeat(np.arange(len(documents)), pieces)
     segment = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     length = np.minimum(sizes[owner] - segment * max_length, max_length)
-    bounds = 4 * np.concatenate([[0], np.cumsum(length)])
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.concatenate(documents))]
+    ids = np.concatenate(documents)
+    bounds = ids.itemsize * np.concatenate([[0], np.cumsum(length)])
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids)]
     columns = {
         "doc_id": pa.array(doc_ids, pa.int64()).take(pa.array(owner)),
         "segment": pa.array(segment, pa.int32()),
@@ -135,11 +136,12 @@ def pack_documents(
     """Pack whole documents, each followed by an end-of-text token; a null text has only that token.
 
     Returns the columns of ``place_segments`` and ``ids``, the segment's token ids as little-endian
-    32-bit numbers. Rows that repeat an id are packed like any other."""
+    numbers: of 16 bits if all ids of the tokenizer fit them, else of 32. Rows that repeat an id are packed like any other."""
     vocabulary = tokenizer_file(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(vocabulary)
+        width = "<u2" if len(encoder.begins_word) <= 1 << 16 else "<u4"
         for batch in batches:
             doc_ids, encoded, waiting = [], [], 0
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(batch.column("text"))):
@@ -147,7 +149,7 @@ def pack_documents(
                     yield segment_rows(doc_ids, encoded, max_length)
                     doc_ids, encoded, waiting = [], [], 0
                 doc_ids.append(doc_id)
-                encoded.append(np.append(ids, np.uint32(END_OF_TEXT)))
+                encoded.append(np.append(ids, np.uint32(END_OF_TEXT)).astype(width))
                 waiting += len(ids)
             if encoded:
                 yield segment_rows(doc_ids, encoded, max_length)
