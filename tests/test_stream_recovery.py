@@ -168,6 +168,15 @@ def test_progress_reports_more_batches_than_a_query_remembers(spark, small_dir):
     assert sum(r["input_rows"] for r in progress) == spark.read.parquet(f"{small_dir}/cdc_records.parquet").count()
 
 
+def test_landing_batches_are_spread_over_all_cores(spark, small_dir, workdir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(landing, "land_batch", lambda df, *_: seen.append((df.rdd.getNumPartitions(), df.count())))
+    run_available(landing.landing_writer(spark, small_dir, workdir, max_records=200))
+    records = spark.read.parquet(f"{small_dir}/cdc_records.parquet").count()
+    assert seen[0] == (spark.sparkContext.defaultParallelism, 200)
+    assert max(rows for _, rows in seen) <= 200 and sum(rows for _, rows in seen) == records
+
+
 def test_byte_cap_splits_landed_records_into_batches(spark, small_dir, workdir):
     src = f"{workdir}/records"
     _split(spark, f"{small_dir}/cdc_records.parquet", src, BROKER_RECORD, 4)

@@ -76,12 +76,14 @@ def start_landing(records: DataFrame, lake_dir: str, quarantine_dir: str, checkp
 def landing_writer(spark: SparkSession, data_dir: str, base: str, max_records: int = MAX_RECORDS_PER_TRIGGER):
     """The landing query over landed broker records, at most ``max_records`` of them per micro-batch.
 
-    A file source counts files, so the records are first laid out in files of that size.
+    A file source counts files and a task reads at least one, so the records are first laid out
+    in files so small that a micro-batch has one for every core.
     """
     staged = f"{base}/records"
+    files = min(spark.sparkContext.defaultParallelism, max_records)
     records = spark.read.schema(BROKER_RECORD).parquet(table_path(data_dir, "cdc_records"))
-    records.write.mode("ignore").option("maxRecordsPerFile", max_records).parquet(staged)
-    stream = topic_stream(spark, landed_path=staged, max_files_per_trigger=1)
+    records.write.mode("ignore").option("maxRecordsPerFile", max_records // files).parquet(staged)
+    stream = topic_stream(spark, landed_path=staged, max_files_per_trigger=files)
     return start_landing(stream, f"{base}/lake", f"{base}/quarantine", f"{base}/checkpoint")
 
 
