@@ -177,6 +177,20 @@ def test_landing_batches_are_spread_over_all_cores(spark, small_dir, workdir, mo
     assert max(rows for _, rows in seen) <= 200 and sum(rows for _, rows in seen) == records
 
 
+def test_landing_decodes_records_once_and_apart_from_the_landing_time(spark, small_dir, workdir, monkeypatch):
+    plans = []
+
+    def keep_plan(df, *_):
+        plans.append(df._jdf.queryExecution().withCachedData().toString())
+
+    monkeypatch.setattr(landing, "write_batch", keep_plan)
+    landing.land_batch(spark.read.schema(BROKER_RECORD).parquet(f"{small_dir}/cdc_records.parquet"), "", "", 0)
+    assert len(plans) == 2
+    for plan in plans:
+        after_decoding, kept, _ = plan.partition("InMemoryRelation")
+        assert kept and "RLIKE" not in after_decoding and "env" not in after_decoding
+
+
 def test_byte_cap_splits_landed_records_into_batches(spark, small_dir, workdir):
     src = f"{workdir}/records"
     _split(spark, f"{small_dir}/cdc_records.parquet", src, BROKER_RECORD, 4)

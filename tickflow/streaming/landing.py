@@ -14,8 +14,7 @@ from pyspark.sql.types import (
 )
 
 from tickflow.config import MAX_RECORDS_PER_TRIGGER, TRADE_TOPIC, new_work_dir
-from tickflow.functions.envelope import decoded_trade_columns
-from tickflow.operators.changes import parse_records
+from tickflow.operators.changes import decode_parsed, parse_records
 from tickflow.plans.change_log import DECODED_LOG_SQL
 from tickflow.schemas import BROKER_RECORD, PRICE
 from tickflow.sinks.batches import read_batches, write_batch
@@ -49,20 +48,23 @@ QUARANTINE_SCHEMA = StructType(
 
 
 def land_batch(batch: DataFrame, lake_dir: str, quarantine_dir: str, batch_id: int, topic: str = TRADE_TOPIC) -> None:
-    """Decode one micro-batch into the lake and quarantine folders (replay-safe)."""
-    parsed = parse_records(batch, topic).persist()
-    cols = decoded_trade_columns(F.col("env"), F.col("key_id"))
-    lake = parsed.where("valid").select(
-        "partition",
-        "offset",
-        cols["op"].alias("op"),
-        cols["row_key"].alias("row_key"),
-        *[cols[c].alias(c) for c in ("symbol", "time", "price", "volume", "match_type", "id")],
-        F.current_timestamp().alias("insert_time"),
+    """Decode one micro-batch into the lake and quarantine folders (replay-safe).
+
+    Records are kept decoded between the two writes, and raw text only where it goes to quarantine.
+    The landing time is a constant of its micro-batch, so it is added afterwards: generated code
+    that holds it is compiled anew each time, which is quick for the write but not for the decoder.
+    """
+    decoded = decode_parsed(parse_records(batch, topic)).select(
+        "valid",
+        *[c for c in LAKE_SCHEMA.fieldNames() if c != "insert_time"],
+        "timestamp",
+        F.when(~F.col("valid"), F.col("raw")).alias("raw"),
     )
-    write_batch(lake, lake_dir, batch_id)
-    write_batch(parsed.where(~F.col("valid")).select(*QUARANTINE_SCHEMA.fieldNames()), quarantine_dir, batch_id)
-    parsed.unpersist()
+    decoded.persist()
+    lake = decoded.where("valid").withColumn("insert_time", F.current_timestamp())
+    write_batch(lake.select(*LAKE_SCHEMA.fieldNames()), lake_dir, batch_id)
+    write_batch(decoded.where(~F.col("valid")).select(*QUARANTINE_SCHEMA.fieldNames()), quarantine_dir, batch_id)
+    decoded.unpersist()
 
 
 def start_landing(records: DataFrame, lake_dir: str, quarantine_dir: str, checkpoint: str):
