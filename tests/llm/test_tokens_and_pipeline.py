@@ -34,6 +34,13 @@ def test_encoding_by_words_equals_encoding_whole_texts(plain, monkeypatch, remem
         assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_every_white_space_after_a_space_or_line_break_is_kept(plain):
+    blanks = [c for c in map(chr, range(0x3100)) if c.isspace()]
+    texts = [f"one{gap}{blank}{end}" for gap in " \n" for blank in ["", *blanks] for end in ("", "two", ", \n")]
+    for text, ids in zip(texts, tokens.Encoder(tokens.tokenizer_file()).encode_all(pa.array(texts)), strict=True):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("count", [1, 5, 4096])
 @pytest.mark.parametrize("above", [1, 2, 300, 50_257, 2**32 - 1])
 def test_blocks_unpack_to_what_was_packed(count, above):

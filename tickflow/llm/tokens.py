@@ -24,7 +24,7 @@ _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No token spans the place where a word ends and white space begins, so these pieces can be encoded alone.
 _PIECES = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
 # Where this finds nothing, splitting before single spaces and line breaks gives pieces that are as independent.
-_WIDE_GAP = re.compile(f"[ \n](?:[{_BLANK}]|$)")
+_WIDE_GAP = f"[ \n]([{_BLANK}]|\\z)"
 _SPACED_WORD = re.compile(f"[ \n][^{_BLANK}]+")
 # New words handed to the tokenizer as one text.
 WORDS_PER_CALL = 1_000
@@ -105,15 +105,17 @@ class Encoder:
             yield from self._encode_step(texts.slice(at, rows))
 
     def _encode_step(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        wide = np.array([_WIDE_GAP.search(text) is not None for text in texts.to_pylist()], bool)
+        wide = pc.match_substring_regex(texts, _WIDE_GAP).to_numpy(zero_copy_only=False)
         words = pc.split_pattern(pc.replace_substring(texts.filter(pa.array(~wide)), "\n", " \n"), " ")
         coded = words.flatten().dictionary_encode()
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         # A text's first word has no space before it, so it gets an entry of its own.
         places = coded.indices.to_numpy().copy()
         firsts = coded.take(pa.array(bounds[:-1])).to_pylist()
-        places[bounds[:-1]] = len(coded.dictionary) + np.arange(len(firsts))
-        pieces = [word if word[:1] == "\n" else " " + word for word in coded.dictionary.to_pylist()]
+        distinct = coded.dictionary
+        places[bounds[:-1]] = len(distinct) + np.arange(len(firsts))
+        spaced = pc.binary_join_element_wise("", distinct, " ")
+        pieces = pc.if_else(pc.starts_with(distinct, "\n"), distinct, spaced).to_numpy(zero_copy_only=False)
         found = self._look_up([*pieces, *firsts])
 
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
