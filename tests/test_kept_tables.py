@@ -7,7 +7,9 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.oracle import assert_same_rows, rows_of_duck, rows_of_spark
 from tickflow.plans import kept_summaries as K
@@ -111,3 +113,16 @@ def test_merge_job_and_own_sql_return_every_row(spark, small_dir):
     assert times == sorted((t for t in times if t is not None), reverse=True) + [None] * times.count(None)
     with pytest.raises(AnalysisException):
         L.query_lake_sql(spark, small_dir, "SELECT no_such_column FROM lake")
+
+
+def test_replacing_days_lists_them_without_reading_the_written_rows(spark, workdir, monkeypatch):
+    table = DatedTable(spark, workdir, T.StructType([T.StructField("time", T.TimestampType()), T.StructField("n", T.LongType())]))
+    rows = lambda *pairs: spark.createDataFrame(pairs, table.schema)
+    opened, parquet = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **o: opened.extend(paths) or parquet(self, *paths, **o))
+    table.replace(rows((dt.datetime(2024, 3, 4, 3), 1), (dt.datetime(2024, 3, 4, 20), 2), (None, 3)))
+    assert table.folders().keys() == {"2024-03-04", "2024-03-05", "none"}
+    table.replace(rows(), ["2024-03-04"])
+    assert table.folders().keys() == {"2024-03-05", "none"}
+    assert opened and not any("/rows-" in path for path in opened)
+    assert {r.n for r in table.read().collect()} == {2, 3}

@@ -56,14 +56,20 @@ class DatedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*wanted)
 
+    def _written_days(self, folder: str) -> list[str]:
+        """The days a write made subfolders for. Their names tell, so its rows need not be read again."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [entry.getPath().getName() for entry in files.listStatus(path)]
+        return [name.removeprefix("day=") for name in names if name.startswith("day=")]
+
     def replace(self, rows: DataFrame, days: Iterable[str] = ()) -> None:
         """Put ``rows`` in place of all rows of their own trading days and of ``days``."""
         folder = f"{self.path}/rows-{uuid.uuid4().hex[:12]}"
         dated = rows.select(*self.schema.fieldNames()).withColumn("day", trading_day())
         # A few files for each day, however many tasks made the rows; a busy day is split up.
         dated.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(folder)
-        written = self.spark.read.schema("day string").parquet(folder).distinct().collect()
         current = {day: kept for day, kept in self.folders().items() if day not in set(days)}
-        current |= {r.day: f"{folder}/day={r.day}" for r in written}
+        current |= {day: f"{folder}/day={day}" for day in self._written_days(folder)}
         lists = self.spark.createDataFrame(list(current.items()), FOLDERS).coalesce(1)
         write_batch(lists, self._lists, self.next_version())
