@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tickflow.plans import board, change_log, companies, market_bars, trade_analytics, trade_lake
+from tickflow.schemas import TRADE_FEED
 
 LAZY_JOBS = [
     market_bars.bars_1m,
@@ -102,3 +105,30 @@ def test_page_limit_runs_before_the_shuffle(spark, sf_dir):
 def test_scans_read_only_needed_columns(spark, sf_dir):
     text = plan_text(market_bars.bars_1m(spark, sf_dir))
     assert "last_modified" not in text and "match_type" not in text
+
+
+def test_feed_checks_merge_copies_only_among_flagged_rows(spark, workdir, monkeypatch):
+    at = dt.datetime(2024, 3, 4, 3)
+    row = lambda fetch, symbol, price, key: (fetch, at, symbol, 0, price, 1, "Buy", key)
+    rows = [row(1, "AAA", 1.0, "1"), row(2, "AAA", None, "2"), row(2, "AAA", None, "2"), row(3, "AAA", 1.0, "3")]
+    rows += [row(4, "BBB", 1.0, "3"), row(5, "CCC", None, None), row(5, "CCC", None, None), row(6, None, 1.0, "6")]
+    rows += [row(6, "AAA", 1.0, None), row(7, "BBB", 1.0, None)]
+    spark.createDataFrame(rows, TRADE_FEED).write.parquet(f"{workdir}/trade_feed.parquet")
+    spark.createDataFrame([("AAA",), ("BBB",)], "symbol string").write.parquet(f"{workdir}/company_store.parquet")
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def keep_plan(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", keep_plan)
+    flagged = trade_analytics.validate_trade_feed(spark, workdir, f"{workdir}/flagged").collect()
+    assert sorted(map(tuple, flagged)) == [
+        (2, "2", "AAA", ["null_price"]),
+        (3, "3", "AAA", ["id_conflict"]),
+        (4, "3", "BBB", ["id_conflict"]),
+        (5, None, "CCC", ["null_price", "unknown_symbol"]),
+        (6, "6", None, ["unknown_symbol"]),
+    ]
+    above_joins, _, below = plans[0].partition("Join ")
+    assert "Aggregate [fetch_id" in above_joins and "Aggregate [fetch_id" not in below

validate_trade_feed: look for copies among flagged rows only

Symptom: The check of the trade feed shuffled about five times the bytes it read, before it knew which rows it would flag.
Evidence: All 1,420,886 fetched rows were searched for copies twice, once for the rows and once for the ids with several symbols, then shuffled again to meet by id: 101 MB written for a feed of 0.02 GB, to flag 34,451 rows.
Fix: Ids with several symbols are found on the feed as it is, since copies change no least or greatest symbol. Copies are removed from the flagged rows at the end. Only a yes or no for the price goes through the join.
Effect: at 1 GB of input CPU 333 -> 245 s, shuffle 1.05 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1090 -> 652 s, shuffle 6.96 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.15 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 329 -> 263 s, shuffle 1.04 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -383,7 +383,7 @@ def intraday_trades(
 
 def validate_trade_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag fetched trades a load must not trust; flagged rows go to a quarantine folder."""
-    f = _feed(spark, data_dir).dropDuplicates(["fetch_id", "id"])
+    f = _feed(spark, data_dir)
     known = read_table(spark, data_dir, "company_store").select("symbol").distinct()
     known = known.withColumn("known", F.lit(True))
     # Ids seen under more than one symbol: a partial aggregate per id, so the
@@ -393,17 +393,21 @@ def validate_trade_feed(spark: SparkSession, data_dir: str, out_dir: str | None
         .agg((F.min("symbol") != F.max("symbol")).alias("conflict"))
         .where("conflict")
     )
+    f = f.select("fetch_id", "id", "symbol", F.col("price").isNull().alias("unpriced"))
     f = f.join(known, "symbol", "left").join(conflicts, "id", "left")
     reasons = F.array_sort(
         F.array_compact(
             F.array(
-                F.when(F.col("price").isNull(), F.lit("null_price")),
+                F.when(F.col("unpriced"), F.lit("null_price")),
                 F.when(F.col("known").isNull(), F.lit("unknown_symbol")),
                 F.when(F.col("conflict"), F.lit("id_conflict")),
             )
         )
     )
     flagged = f.select("fetch_id", "id", "symbol", reasons.alias("reasons")).where(F.size("reasons") > 0)
+    # Copies of a row are equal, so only flagged ones are looked through for them. Dealing these out
+    # by both keys leaves the join free to split an id with very many rows.
+    flagged = flagged.repartition("fetch_id", "id").dropDuplicates(["fetch_id", "id"])
     if out_dir is None:
         out_dir = new_work_dir(spark, "trade_feed_quarantine")
     flagged.write.parquet(out_dir)
