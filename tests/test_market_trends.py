@@ -72,3 +72,27 @@ def test_backtest_runs_on_the_fetched_trades(spark, sf_dir):
     found = M.backtest_signals(spark, sf_dir)
     assert found.columns == ["symbol", "entry_date", "entry_price", "exit_date", "exit_price", "position_return"]
     assert found.count() == found.select("symbol", "entry_date").distinct().count() > 0
+
+
+def test_comoving_symbols_add_up_each_pair_in_one_task(spark, sf_dir):
+    from tests.test_plans import plan_text
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with returns too large to broadcast
+    try:
+        after_join = plan_text(M.comoving_symbols(spark, sf_dir)).partition("Join ")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert after_join.count("HashAggregate") == 2 and "Exchange" not in after_join
+
+
+@pytest.mark.parametrize("tasks", [1, 8, 30])
+def test_symbol_blocks_bring_every_pair_together_once_in_like_shares(spark, tasks):
+    symbols = [f"S{k:03}" for k in range(300)]
+    rows = [(symbol, dt.date(2024, 3, day), float(day)) for symbol in symbols for day in (4, 5)]
+    a, b = M.symbol_blocks(spark.createDataFrame(rows, "symbol string, date date, day_return double"), tasks)
+    pairs = a.join(b, ["cell", "date"]).where("symbol_a < symbol_b")
+    assert pairs.count() == pairs.select("date", "symbol_a", "symbol_b").distinct().count() == 2 * 300 * 299 // 2
+    shares = sorted(r["count"] for r in pairs.groupBy("cell").count().collect())
+    assert tasks <= len(shares) == a.rdd.getNumPartitions() == b.rdd.getNumPartitions()
+    assert shares[-1] < 2.5 * shares[len(shares) // 2]

comoving_symbols: compare symbols in blocks of like size

Symptom: One task compared all pairs of symbols while the other cores had nothing to do.
Evidence: Daily returns are few bytes, so Spark joined them by date in a single task, which made 1,598,554 pairs from 117,424 rows. It ran 20.2 s of the query's 22 s and shuffled 118 MB of sums.
Fix: Symbols fall into blocks, and each task compares two blocks on all dates. The number of tasks follows spark.sql.shuffle.partitions. A pair is added up in one task, so its sums need no shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 255 -> 273 s, shuffle 0.40 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 42 -> 7 s, peak JVM execution memory of a task 807 -> 268 MB; at 6 GB of input CPU 663 -> 677 s, shuffle 2.48 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 807 -> 436 MB; with hot keys, at 1 GB of input CPU 242 -> 277 s, shuffle 0.42 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 40 -> 6 s, peak JVM execution memory of a task 807 -> 268 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,17 +127,31 @@ def market_index(spark: SparkSession, data_dir: str, group: str = INDEX_VN100) -
     return indexed.select("date", F.coalesce("members", F.lit(0)).alias("members"), "index_return", level.alias("level"))
 
 
+def symbol_blocks(returns: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """The returns as left and right side of a comparison of all symbols, dealt out to about ``tasks`` tasks.
+
+    Symbols fall into blocks. Each ``cell`` compares one block with another, or itself, on all dates, in
+    a task of its own. So the tasks have like shares of the pairs, and each pair is added up in one place.
+    For that, each return is sent once per block to either side, which is little beside the pairs."""
+    blocks = math.ceil(math.sqrt(tasks))
+    own = F.pmod(F.hash("symbol"), F.lit(blocks))
+    met = returns.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))})
+    cells = {"a": F.col("own") * blocks + F.col("other"), "b": F.col("other") * blocks + F.col("own")}
+    a, b = (
+        met.select(cell.alias("cell"), "date", F.col("symbol").alias(f"symbol_{x}"), F.col("day_return").alias(x))
+        for x, cell in cells.items()
+    )
+    return a.repartitionById(blocks**2, "cell"), b.repartitionById(blocks**2, "cell")
+
+
 def comoving_symbols(spark: SparkSession, data_dir: str, least_dates: int = 20) -> DataFrame:
     """How closely the daily returns of every two symbols go together, from -1 to 1.
 
     Pairs meet on the dates that both have a return on, at least ``least_dates``. The work grows with
-    the square of the listed symbols, as the result does, but only linearly with the dates: each task
-    adds up its dates for all pairs before anything is shuffled."""
+    the square of the listed symbols, as the result does, but only linearly with the dates."""
     returns = with_returns(daily_closes(priced_trades(spark, data_dir))).where("day_return IS NOT NULL")
-    a, b = (
-        returns.select("date", F.col("symbol").alias(f"symbol_{x}"), F.col("day_return").alias(x)) for x in ("a", "b")
-    )
-    pairs = a.join(b, "date").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
+    a, b = symbol_blocks(returns, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pairs = a.join(b, ["cell", "date"]).where("symbol_a < symbol_b").groupBy("cell", "symbol_a", "symbol_b")
     sums = pairs.agg(
         F.count("*").alias("shared_dates"),
         F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("together"),
