@@ -124,6 +124,28 @@ def test_trade_dedup_keeps_first_fetches_of_shuffled_files_across_a_restart(spar
     assert_same_rows(rows_of_spark(got, cols), rows_of_duck(duck, live.STREAM_TRADE_DEDUP_SQL, cols), "dedup")
 
 
+def test_first_dedup_batch_is_written_without_a_search_among_stored_trades(spark, small_dir, workdir, monkeypatch):
+    from tickflow.sinks.dated import DatedTable
+    from tickflow.streaming import live
+
+    plans, replace = [], DatedTable.replace
+
+    def keep_plan(table, rows, days=()):
+        plans.append(rows._jdf.queryExecution().withCachedData().toString())
+        replace(table, rows, days)
+
+    monkeypatch.setattr(DatedTable, "replace", keep_plan)
+    changed = live.first_fetches(spark.read.schema(TRADE_FEED).parquet(f"{small_dir}/trade_feed.parquet"))
+    results = []
+    for _ in range(2):
+        live.merge_first_fetches(changed, workdir)
+        results.append(rows_of_spark(DatedTable(spark, workdir, live.DEDUP_SCHEMA).read(), live.DEDUP_SCHEMA.fieldNames()))
+    assert "Join" not in plans[0] and "InMemoryRelation" not in plans[0]
+    assert "Join" in plans[1] and "InMemoryRelation" in plans[1]
+    assert len(results[0]) == changed.count() > 0
+    assert_same_rows(*results, "a repeated batch")
+
+
 def test_minute_bars_count_each_trade_once_over_several_files(spark, sf_dir, workdir):
     from tickflow.operators.changes import decode_trade_changes
     from tickflow.operators.ranking import latest_per_key

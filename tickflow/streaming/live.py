@@ -56,10 +56,14 @@ def merge_first_fetches(changed: DataFrame, out_dir: str) -> None:
     holds. Merging a batch again changes nothing, so a restart may repeat it.
     """
     table = DatedTable(changed.sparkSession, out_dir, DEDUP_SCHEMA)
-    changed = changed.persist()
+    rows = changed.select("first.*").withColumn("time", epoch_nanos_to_timestamp("time"))
+    if not table.next_version():
+        # Nothing is stored yet, so the first batch, often the whole backlog, is only written.
+        table.replace(rows)
+        return
+    changed.persist()
     try:
         days = {r.day for r in changed.select(F.explode("days").alias("day")).distinct().collect()}
-        rows = changed.select("first.*").withColumn("time", epoch_nanos_to_timestamp("time"))
         table.replace(table.read(days).join(changed.select("id"), "id", "left_anti").unionByName(rows), days)
     finally:
         changed.unpersist()
